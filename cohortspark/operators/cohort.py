@@ -56,6 +56,12 @@ class CohortParts:
     def history_dx(self) -> DataFrame:
         return diagnoses.history_diagnoses(self.history, self.tables["document_data"])
 
+    @cached_property
+    def history_codes(self) -> DataFrame:
+        """Distinct non-null (patient_id, concept_code) of history diagnoses: the input of every
+        per-patient diagnosis feature, defined once so that its scan and shuffle are shared."""
+        return self.history_dx.where(F.col("concept_code").isNotNull()).select(*scores.CODE_COLUMNS).distinct()
+
     @cached_property
     def code_rules(self) -> DataFrame:
         return diagnoses.disease_code_rules(self.tables["disease_codes"])
@@ -63,11 +69,11 @@ class CohortParts:
     @cached_property
     def comorbidity_flags(self) -> DataFrame:
         """Disease flags of patients with history (absent patients have all flags 0)."""
-        return diagnoses.disease_flags(self.history_dx, self.code_rules, ["patient_id"])
+        return diagnoses.disease_flags(self.history_codes, self.code_rules, ["patient_id"])
 
     @cached_property
     def comorbidities(self) -> DataFrame:
-        return diagnoses.patient_comorbidities(self.history_dx, self.code_rules, self.included)
+        return diagnoses.patient_comorbidities(self.history_codes, self.code_rules, self.included)
 
     @cached_property
     def drug_flags(self) -> DataFrame:
@@ -88,7 +94,7 @@ class CohortParts:
 
     @cached_property
     def score_codes_input(self) -> DataFrame:
-        return scores.score_input_codes(self.history_dx, self.ages)
+        return self.history_codes.join(self.ages.select("patient_id", "age_at_admission"), "patient_id", "left")
 
     @cached_property
     def charlson(self) -> DataFrame:
@@ -114,7 +120,7 @@ def build_cohort_from_parts(parts: CohortParts) -> DataFrame:
     the joins add no shuffle of their own. Scores are computed from codes alone; age comes from the
     joined birth date.
     """
-    history_codes = parts.history_dx.where(F.col("concept_code").isNotNull()).select(*scores.CODE_COLUMNS).distinct()
+    history_codes = parts.history_codes
     charlson = scores.charlson_by_patient(history_codes, parts.tables["score_codes"]).select(
         "patient_id", F.col("charlson_1987").alias("charlson_score")
     )

@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark import rules
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = rules.RULE_BROADCAST_ROWS) -> DataFrame:
-    """Mark a rule table for broadcast after checking its size; a larger table is left to a shuffle join.
-
-    Only used for rule and lookup tables, whose row count is one cheap scan of a small file.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def flag(condition: Column) -> Column:

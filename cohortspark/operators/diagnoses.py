@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark import rules
-from cohortspark.operators.common import checked_broadcast, fill_flags, max_flag
+from cohortspark.operators.common import fill_flags, max_flag
 from cohortspark.operators.episodes import HOSP_KEYS
 
 
@@ -57,10 +57,11 @@ def disease_flags(dx: DataFrame, code_rules: DataFrame, keys, diseases=rules.DIS
     """One row per ``keys`` group of ``dx`` with a 0/1 column per disease.
 
     A code matches a disease when it equals one of its listed codes exactly (case-sensitive, no
-    prefix matching); ``active_cancer`` also matches by its range rule. The rules are a broadcast
-    lookup on the code, so the aggregation needs one shuffle on ``keys``.
+    prefix matching); ``active_cancer`` also matches by its range rule. The rules are an equi-join
+    lookup on the code, which Spark broadcasts while the rule table is under its broadcast size
+    threshold (and shuffles otherwise), so the aggregation needs one shuffle on ``keys``.
     """
-    lookup = checked_broadcast(code_rules.select(F.col("code").alias("concept_code"), F.col("disease").alias("__disease")))
+    lookup = code_rules.select(F.col("code").alias("concept_code"), F.col("disease").alias("__disease"))
     matched = dx.select(*keys, "concept_code").join(lookup, "concept_code", "left")
     aggs = []
     for disease in diseases:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark import rules
-from cohortspark.operators.common import any_of, checked_broadcast
+from cohortspark.operators.common import any_of
 
 CODE_COLUMNS = ["patient_id", "concept_code"]
 
@@ -33,10 +33,11 @@ def charlson_conditions(codes: DataFrame, score_codes: DataFrame) -> DataFrame:
     """Distinct (patient_id, condition) whose Charlson prefixes start one of the patient's codes.
 
     Each code is expanded into its own prefixes, up to the longest rule prefix, so the prefix test
-    becomes a broadcast equi-join instead of a nested loop over all rules.
+    becomes an equi-join (broadcast while the rule table is small) instead of a nested loop over
+    all rules.
     """
     charlson = score_codes.where(F.col("score") == "charlson")
-    prefixes = checked_broadcast(charlson.select("code_prefix", "condition").distinct())
+    prefixes = charlson.select("code_prefix", "condition").distinct()
     longest = charlson.select(F.max(F.length("code_prefix"))).scalar()
     expanded = codes.where(F.col("concept_code").isNotNull()).select(
         "patient_id",
@@ -54,7 +55,7 @@ def charlson_by_patient(codes: DataFrame, score_codes: DataFrame) -> DataFrame:
     ``overrides`` is dropped. Per patient the set of conditions is bounded by the rule table.
     """
     charlson = score_codes.where(F.col("score") == "charlson")
-    weights = checked_broadcast(
+    weights = (
         charlson.groupBy("condition").agg(
             F.max("weight").alias("w1987"),
             F.max("weight_2011").alias("w2011"),
@@ -110,7 +111,7 @@ def frailty_by_patient(codes: DataFrame, score_codes: DataFrame) -> DataFrame:
 
     Points are summed as integer tenths, so the total does not depend on row order.
     """
-    points = checked_broadcast(
+    points = (
         score_codes.where(F.col("score") == "hfrs")
         .select(F.col("code_prefix").alias("__code3"), F.round(F.col("weight") * 10).cast("long").alias("__tenths"))
         .distinct()

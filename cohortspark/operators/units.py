@@ -1,8 +1,8 @@
 """Care units: adult intensive-care classification and its attachment to unit stays.
 
 The classification runs on the small unit table, never on stays: stays only receive a 0/1 flag
-through a broadcast equi-join on (centre, unit_code), because a unit code means different units at
-different centres.
+through an equi-join on (centre, unit_code), because a unit code means different units at
+different centres. Spark broadcasts the unit side while it is under its broadcast size threshold.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark import rules
 from cohortspark.functions.text import matches_vocabulary, normalize_text
-from cohortspark.operators.common import checked_broadcast, flag
+from cohortspark.operators.common import flag
 
 
 def unit_icu_flags(
@@ -50,7 +50,7 @@ def unit_icu_flags(
 
 def attach_unit_flags(stay: DataFrame, unit_flags: DataFrame) -> DataFrame:
     """Add ``icu_stay`` to stay rows: the unit's flag at the same centre and exact code, else 0."""
-    units = checked_broadcast(unit_flags.select("centre", "unit_code", "icu_unit"))
+    units = (unit_flags.select("centre", "unit_code", "icu_unit"))
     joined = stay.join(units, ["centre", "unit_code"], "left")
     return joined.withColumn("icu_stay", F.coalesce(F.col("icu_unit"), F.lit(0)).cast("tinyint")).drop("icu_unit")
 
@@ -65,7 +65,7 @@ def stay_icu_flags(stay: DataFrame, unit_flags: DataFrame) -> DataFrame:
 
 def unmapped_stays(stay: DataFrame, unit_mapping: DataFrame) -> DataFrame:
     """Per (centre, unit_code) of stays without a mapping at their centre: stays and patients."""
-    units = checked_broadcast(unit_mapping.select("centre", "unit_code").distinct())
+    units = (unit_mapping.select("centre", "unit_code").distinct())
     stays = stay.select("stay_id", "patient_id", "centre", "unit_code").dropDuplicates(["stay_id"])
     orphans = stays.join(units, ["centre", "unit_code"], "left_anti")
     return orphans.groupBy("centre", "unit_code").agg(

@@ -98,6 +98,3 @@ HISTOGRAM_BINS = 20
 
 # Two-sided 95% normal quantile used by confidence bands and intervals.
 Z_95 = 1.959964
-
-# Largest rule table broadcast to every task; larger tables are joined by shuffle.
-RULE_BROADCAST_ROWS = 100_000
