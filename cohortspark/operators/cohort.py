@@ -16,6 +16,7 @@ from cohortspark import rules
 from cohortspark.operators import diagnoses, episodes, patients, scores, treatments, units
 from cohortspark.operators.common import fill_flags
 from cohortspark.operators.episodes import HOSP_COLUMNS
+from cohortspark.session import checkpoint_dir
 
 COHORT_COLUMNS = (
     HOSP_COLUMNS
@@ -40,9 +41,20 @@ class CohortParts:
         stays = units.attach_unit_flags(self.tables["stay"], self.unit_flags)
         return episodes.hospitalisations(stays)
 
+    @cached_property
+    def episode_roles(self) -> DataFrame:
+        """Hospitalisations with their index and history roles, checkpointed.
+
+        The index, the history and everything derived from them read this one materialised
+        table from the shared checkpoint folder, instead of each re-scanning and re-aggregating
+        the stays.
+        """
+        checkpoint_dir(self.tables["stay"].sparkSession)
+        return episodes.episode_roles(self.hospitalisations).checkpoint(eager=True)
+
     @cached_property
     def index(self) -> DataFrame:
-        return episodes.index_hospitalisations(self.hospitalisations)
+        return self.episode_roles.where(F.col("__index")).select(*HOSP_COLUMNS)
 
     @cached_property
     def included(self) -> DataFrame:
@@ -50,7 +62,7 @@ class CohortParts:
 
     @cached_property
     def history(self) -> DataFrame:
-        return episodes.history_hospitalisations(self.hospitalisations, self.included)
+        return self.episode_roles.where(F.col("__history")).select(*HOSP_COLUMNS)
 
     @cached_property
     def history_dx(self) -> DataFrame:
@@ -58,8 +70,7 @@ class CohortParts:
 
     @cached_property
     def history_codes(self) -> DataFrame:
-        """Distinct non-null (patient_id, concept_code) of history diagnoses: the input of every
-        per-patient diagnosis feature, defined once so that its scan and shuffle are shared."""
+        """Distinct non-null (patient_id, concept_code) of history diagnoses."""
         return self.history_dx.where(F.col("concept_code").isNotNull()).select(*scores.CODE_COLUMNS).distinct()
 
     @cached_property
@@ -67,13 +78,15 @@ class CohortParts:
         return diagnoses.disease_code_rules(self.tables["disease_codes"])
 
     @cached_property
-    def comorbidity_flags(self) -> DataFrame:
-        """Disease flags of patients with history (absent patients have all flags 0)."""
-        return diagnoses.disease_flags(self.history_codes, self.code_rules, ["patient_id"])
+    def diagnosis_features(self) -> DataFrame:
+        """Disease flags and both scores of patients with history diagnoses, in one aggregation."""
+        facts = diagnoses.history_facts(self.history, self.tables["document_data"])
+        return scores.patient_diagnosis_features(facts, self.code_rules, self.tables["score_codes"])
 
     @cached_property
     def comorbidities(self) -> DataFrame:
-        return diagnoses.patient_comorbidities(self.history_codes, self.code_rules, self.included)
+        flags = self.diagnosis_features.select("patient_id", *rules.DISEASES)
+        return fill_flags(self.included.join(flags, "patient_id", "left"), rules.DISEASES)
 
     @cached_property
     def drug_flags(self) -> DataFrame:
@@ -82,7 +95,7 @@ class CohortParts:
 
     @cached_property
     def treatments(self) -> DataFrame:
-        return treatments.patient_treatments(self.tables["traitement"], self.included)
+        return fill_flags(self.included.join(self.drug_flags, "patient_id", "left"), rules.DRUGS)
 
     @cached_property
     def vital_status(self) -> DataFrame:
@@ -98,11 +111,11 @@ class CohortParts:
 
     @cached_property
     def charlson(self) -> DataFrame:
-        return scores.charlson_index(self.score_codes_input, self.tables["score_codes"], self.included, self.ages)
+        return scores.charlson_index(self.diagnosis_features, self.included, self.ages)
 
     @cached_property
     def frailty(self) -> DataFrame:
-        return scores.frailty_score(self.score_codes_input, self.tables["score_codes"], self.included)
+        return scores.frailty_score(self.diagnosis_features, self.included)
 
     @cached_property
     def therapy(self) -> DataFrame:
@@ -116,21 +129,16 @@ class CohortParts:
 def build_cohort_from_parts(parts: CohortParts) -> DataFrame:
     """Index rows joined, on patient_id only, to per-patient aggregates of every feature.
 
-    Every right side is already reduced to one row per patient and partitioned by patient_id, so
-    the joins add no shuffle of their own. Scores are computed from codes alone; age comes from the
-    joined birth date.
+    Every right side is already reduced to one row per patient and hash-partitioned by
+    patient_id, so the joins add no shuffle of their own; age comes from the joined birth date.
     """
-    history_codes = parts.history_codes
-    charlson = scores.charlson_by_patient(history_codes, parts.tables["score_codes"]).select(
-        "patient_id", F.col("charlson_1987").alias("charlson_score")
+    features = parts.diagnosis_features.select(
+        "patient_id", *rules.DISEASES, F.col("charlson_1987").alias("charlson_score"), "hfrs_score"
     )
-    frailty = scores.frailty_by_patient(history_codes, parts.tables["score_codes"])
     joined = (
-        parts.index.join(parts.comorbidity_flags, "patient_id", "left")
+        parts.index.join(features, "patient_id", "left")
         .join(parts.drug_flags, "patient_id", "left")
         .join(parts.vital_status, "patient_id", "left")
-        .join(charlson, "patient_id", "left")
-        .join(frailty, "patient_id", "left")
     )
     filled = fill_flags(joined, rules.DISEASES + rules.DRUGS)
     return filled.select(

@@ -89,6 +89,16 @@ def patient_comorbidities(
     return fill_flags(included.select("patient_id").join(flags, "patient_id", "left"), diseases)
 
 
+def history_facts(history: DataFrame, document_data: DataFrame) -> DataFrame:
+    """(patient_id, concept_code) of every diagnosis fact of a history hospitalisation.
+
+    Repeats are kept: every consumer aggregates with maxima or sets, which ignore them, so no
+    separate de-duplication shuffle is needed.
+    """
+    facts = diagnosis_facts(document_data).where(F.col("concept_code").isNotNull())
+    return facts.join(history.select(*HOSP_KEYS), HOSP_KEYS).select("patient_id", "concept_code")
+
+
 def diagnosis_code_frequency(document_data: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per diagnosis code over all hospitalisations: exact fact count and approximate patient count.
 

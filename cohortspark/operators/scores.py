@@ -1,7 +1,9 @@
 """Risk scores from history diagnoses: Charlson comorbidity index and Hospital Frailty Risk Score.
 
-Both read the score rules from the ``score_codes`` table: Charlson conditions match by code
-prefix, HFRS points by the first three characters of a code.
+Both read the score rules from the ``score_codes`` table: a Charlson condition is present when a
+code starts with one of its prefixes (a condition counts once, and a more severe condition cancels
+the one it overrides); HFRS adds the points of each distinct three-character code once. Points are
+summed as integer tenths so the total does not depend on row order.
 """
 
 from __future__ import annotations
@@ -29,59 +31,14 @@ def charlson_age_points(age: Column) -> Column:
     return F.when(age.isNull(), 0).otherwise(expr).cast("int")
 
 
-def charlson_conditions(codes: DataFrame, score_codes: DataFrame) -> DataFrame:
-    """Distinct (patient_id, condition) whose Charlson prefixes start one of the patient's codes.
+def charlson_index(features: DataFrame, included: DataFrame, ages: DataFrame) -> DataFrame:
+    """Charlson 1987, 2011 and age-adjusted scores per included patient (0 without conditions).
 
-    Each code is expanded into its own prefixes, up to the longest rule prefix, so the prefix test
-    becomes an equi-join (broadcast while the rule table is small) instead of a nested loop over
-    all rules.
+    ``features`` is the output of ``patient_diagnosis_features``.
     """
-    charlson = score_codes.where(F.col("score") == "charlson")
-    prefixes = charlson.select("code_prefix", "condition").distinct()
-    longest = charlson.select(F.max(F.length("code_prefix"))).scalar()
-    expanded = codes.where(F.col("concept_code").isNotNull()).select(
-        "patient_id",
-        F.explode(F.sequence(F.lit(1), F.least(F.length("concept_code"), longest))).alias("__n"),
-        "concept_code",
-    )
-    candidate = expanded.select("patient_id", F.expr("substring(concept_code, 1, __n)").alias("code_prefix"))
-    return candidate.join(prefixes, "code_prefix").select("patient_id", "condition").distinct()
-
-
-def charlson_by_patient(codes: DataFrame, score_codes: DataFrame) -> DataFrame:
-    """``charlson_1987`` and ``charlson_2011`` per patient having at least one condition.
-
-    A condition counts once; a present condition named in another present condition's
-    ``overrides`` is dropped. Per patient the set of conditions is bounded by the rule table.
-    """
-    charlson = score_codes.where(F.col("score") == "charlson")
-    weights = (
-        charlson.groupBy("condition").agg(
-            F.max("weight").alias("w1987"),
-            F.max("weight_2011").alias("w2011"),
-            F.max("overrides").alias("overrides"),
-        )
-    )
-    present = charlson_conditions(codes, score_codes).join(weights, "condition")
-    grouped = present.groupBy("patient_id").agg(
-        F.collect_set(F.struct("condition", "w1987", "w2011")).alias("__conds"),
-        F.collect_set("overrides").alias("__cancelled"),
-    )
-    kept = F.filter("__conds", lambda c: ~F.array_contains(F.col("__cancelled"), c["condition"]))
-    total = lambda field: F.aggregate(kept, F.lit(0.0), lambda acc, c: acc + F.coalesce(c[field], F.lit(0.0)))
-    return grouped.select(
-        "patient_id",
-        F.round(total("w1987")).cast("int").alias("charlson_1987"),
-        F.round(total("w2011")).cast("int").alias("charlson_2011"),
-    )
-
-
-def charlson_index(codes: DataFrame, score_codes: DataFrame, included: DataFrame, ages: DataFrame) -> DataFrame:
-    """Charlson 1987, 2011 and age-adjusted scores per included patient (0 without conditions)."""
-    scores = charlson_by_patient(codes, score_codes)
     joined = (
         included.select("patient_id")
-        .join(scores, "patient_id", "left")
+        .join(features.select("patient_id", "charlson_1987", "charlson_2011"), "patient_id", "left")
         .join(ages.select("patient_id", "age_at_admission"), "patient_id", "left")
     )
     c1987 = F.coalesce(F.col("charlson_1987"), F.lit(0))
@@ -106,27 +63,87 @@ def charlson_age_contribution(index_scores: DataFrame) -> DataFrame:
     )
 
 
-def frailty_by_patient(codes: DataFrame, score_codes: DataFrame) -> DataFrame:
-    """HFRS per patient with a matching code: points of each distinct three-character code, once.
+def _charlson_rule_rows(score_codes: DataFrame) -> DataFrame:
+    """Charlson prefix rules joined to their condition's weights and overrides."""
+    charlson = score_codes.where(F.col("score") == "charlson")
+    weights = charlson.groupBy("condition").agg(
+        F.max("weight").alias("w1987"), F.max("weight_2011").alias("w2011"), F.max("overrides").alias("overrides")
+    )
+    return charlson.select("code_prefix", "condition").distinct().join(weights, "condition")
+
+
+def patient_diagnosis_features(codes: DataFrame, code_rules: DataFrame, score_codes: DataFrame, diseases=rules.DISEASES) -> DataFrame:
+    """Disease flags, Charlson 1987 and 2011 and HFRS per patient, in one aggregation.
 
-    Points are summed as integer tenths, so the total does not depend on row order.
+    ``codes`` holds (patient_id, concept_code) rows, repeats allowed. Three lookups on the rule
+    tables (exact disease codes, Charlson prefixes, HFRS three-character codes) each tag the
+    rows, their union is grouped once by patient_id, and maxima and sets make repeats harmless.
+    The sets per patient are bounded by the rule tables (conditions and scored codes).
     """
+    from cohortspark.operators.diagnoses import cancer_range_rule
+
+    empty_str = F.lit(None).cast("string")
+    empty_dbl = F.lit(None).cast("double")
+    empty_long = F.lit(None).cast("long")
+
+    lookup = code_rules.select(F.col("code").alias("concept_code"), "disease")
+    disease_rows = codes.join(lookup, "concept_code", "left").select(
+        "patient_id", "concept_code", "disease",
+        empty_str.alias("condition"), empty_dbl.alias("w1987"), empty_dbl.alias("w2011"), empty_str.alias("overrides"),
+        empty_str.alias("code3"), empty_long.alias("tenths"),
+    )
+
+    charlson = score_codes.where(F.col("score") == "charlson")
+    longest = charlson.select(F.max(F.length("code_prefix"))).scalar()
+    prefixes = codes.select(
+        "patient_id",
+        F.explode(F.sequence(F.lit(1), F.least(F.length("concept_code"), longest))).alias("__n"),
+        "concept_code",
+    ).select("patient_id", F.expr("substring(concept_code, 1, __n)").alias("code_prefix"))
+    charlson_rows = prefixes.join(_charlson_rule_rows(score_codes), "code_prefix").select(
+        "patient_id", empty_str.alias("concept_code"), empty_str.alias("disease"),
+        "condition", "w1987", "w2011", "overrides", empty_str.alias("code3"), empty_long.alias("tenths"),
+    )
+
     points = (
         score_codes.where(F.col("score") == "hfrs")
-        .select(F.col("code_prefix").alias("__code3"), F.round(F.col("weight") * 10).cast("long").alias("__tenths"))
+        .select(F.col("code_prefix").alias("code3"), F.round(F.col("weight") * 10).cast("long").alias("tenths"))
         .distinct()
     )
-    code3 = codes.select("patient_id", F.substring("concept_code", 1, 3).alias("__code3")).distinct()
-    return (
-        code3.join(points, "__code3")
-        .groupBy("patient_id")
-        .agg((F.sum("__tenths") / F.lit(10.0)).alias("hfrs_score"))
+    hfrs_rows = codes.select("patient_id", F.substring("concept_code", 1, 3).alias("code3")).join(points, "code3").select(
+        "patient_id", empty_str.alias("concept_code"), empty_str.alias("disease"),
+        empty_str.alias("condition"), empty_dbl.alias("w1987"), empty_dbl.alias("w2011"), empty_str.alias("overrides"),
+        "code3", "tenths",
+    )
+
+    tagged = disease_rows.unionByName(charlson_rows).unionByName(hfrs_rows)
+    flags = []
+    for disease in diseases:
+        condition = F.col("disease") == disease
+        if disease == rules.CANCER_DISEASE:
+            condition = condition | cancer_range_rule(F.col("concept_code"))
+        flags.append(F.max(F.when(condition, 1).otherwise(0)).cast("tinyint").alias(disease))
+    grouped = tagged.groupBy("patient_id").agg(
+        *flags,
+        F.collect_set(F.when(F.col("condition").isNotNull(), F.struct("condition", "w1987", "w2011"))).alias("__conds"),
+        F.collect_set("overrides").alias("__cancelled"),
+        F.collect_set(F.when(F.col("code3").isNotNull(), F.struct("code3", "tenths"))).alias("__points"),
+    )
+    kept = F.filter("__conds", lambda c: ~F.array_contains(F.col("__cancelled"), c["condition"]))
+    total = lambda field: F.aggregate(kept, F.lit(0.0), lambda acc, c: acc + F.coalesce(c[field], F.lit(0.0)))
+    tenths = F.aggregate("__points", F.lit(0).cast("long"), lambda acc, p: acc + p["tenths"])
+    return grouped.select(
+        "patient_id",
+        *diseases,
+        F.round(total("w1987")).cast("int").alias("charlson_1987"),
+        F.round(total("w2011")).cast("int").alias("charlson_2011"),
+        (tenths / F.lit(10.0)).alias("hfrs_score"),
     )
 
 
-def frailty_score(codes: DataFrame, score_codes: DataFrame, included: DataFrame) -> DataFrame:
+def frailty_score(features: DataFrame, included: DataFrame) -> DataFrame:
     """HFRS per included patient, 0 when no code matches."""
-    joined = included.select("patient_id").join(frailty_by_patient(codes, score_codes), "patient_id", "left")
+    joined = included.select("patient_id").join(features.select("patient_id", "hfrs_score"), "patient_id", "left")
     return joined.select("patient_id", F.coalesce(F.col("hfrs_score"), F.lit(0.0)).cast("double").alias("hfrs_score"))
 
 

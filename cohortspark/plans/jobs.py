@@ -336,22 +336,17 @@ def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cox_rows(spark: SparkSession, folder: str, cv_only: bool) -> DataFrame:
-    cohort = store.saved_cohort(spark, folder)
-    rows = fu.followup(cohort, None, "calendar", carry=["cv_history"])
+    cohort = store.saved_cohort(spark, folder).withColumns(
+        {
+            "omt_furosemide": (F.col("omt_score") * F.col("furosemide")).cast("int"),
+            "gender_code": F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0).cast("int"),
+        }
+    )
+    carried = ["cv_history", "omt_score", "furosemide", "omt_furosemide", "gender_code", "age_at_admission", "charlson_score", "hfrs_score"]
+    rows = fu.followup(cohort, None, "calendar", carry=carried)
     if cv_only:
         rows = rows.where(F.col("cv_history") == 1)
-    covariates = cohort.select(
-        "patient_id",
-        "omt_score",
-        "furosemide",
-        (F.col("omt_score") * F.col("furosemide")).cast("int").alias("omt_furosemide"),
-        F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0).cast("int").alias("gender_code"),
-        "age_at_admission",
-        "charlson_score",
-        "hfrs_score",
-    )
-    joined = rows.select("patient_id", "time", "event").join(covariates, "patient_id")
-    return joined.na.drop(subset=["time", "event", "omt_score", "furosemide"]).select(
+    return rows.na.drop(subset=["time", "event", "omt_score", "furosemide"]).select(
         "patient_id", "time", "event", "omt_score", "furosemide", "omt_furosemide",
         "gender_code", "age_at_admission", "charlson_score", "hfrs_score",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortspark import rules
 from cohortspark.operators import describe, followup as fu, inference, survival
-from cohortspark.session import work_path
+from cohortspark.session import checkpoint_dir, work_path
 
 
 @dataclass
@@ -53,8 +53,14 @@ def survival_study(
     two_group_tests: bool = True,
     life_table: bool = False,
 ) -> StudyReport:
-    """Curves with bands by ``group`` within ``population``, with risk table, outcomes and tests."""
+    """Curves with bands by ``group`` within ``population``, with risk table, outcomes and tests.
+
+    The population's follow-up rows are checkpointed once, so every output reads one small
+    materialised table instead of re-deriving it from the cohort.
+    """
     rows = followup_rows if population is None else followup_rows.where(population)
+    checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
     report = StudyReport(name, curves_by_group(rows, group, include_all))
     report.outputs["risk_table"] = survival.risk_table(rows, group, ticks)
     if life_table:
