@@ -24,6 +24,12 @@ def diagnosis_terminologies(
     return sorted(casings | {exact})
 
 
+def recode_terminology(document_data: DataFrame, exact: str = rules.DIAGNOSIS_TERMINOLOGY, lower: str = rules.DIAGNOSIS_TERMINOLOGY_LOWER) -> DataFrame:
+    """Rewrite the terminology value ``exact`` (``CIM-10``) to ``lower`` (``cim10``); others pass through."""
+    t = F.col("terminology_code")
+    return document_data.withColumn("terminology_code", F.when(t == exact, F.lit(lower)).otherwise(t))
+
+
 def diagnosis_facts(document_data: DataFrame) -> DataFrame:
     """Coded facts that are diagnoses, projected to the hospitalisation key and the code."""
     return document_data.where(F.col("terminology_code").isin(diagnosis_terminologies())).select(

@@ -39,3 +39,17 @@ def key_distinct_counts(tables: dict[str, DataFrame], checked=CHECKED_KEYS) -> D
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def step_counts(steps) -> DataFrame:
+    """One row per (ordinal, step, rows) from ``(name, DataFrame)`` steps, each counted by one aggregate."""
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(i).cast("int").alias("ordinal"), F.lit(name).alias("step"), "rows"
+        )
+        for i, (name, df) in enumerate(steps, start=1)
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -211,6 +211,22 @@ def key_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.key_distinct_counts(store.load_tables(spark, folder, sources.CLINICAL_INPUTS))
 
 
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept at each step of the cohort build, from unit stays to usable one-year follow-up."""
+    parts = store.cohort_parts(spark, folder)
+    cohort = store.saved_cohort(spark, folder)
+    steps = [
+        ("unit_stays", parts.tables["stay"].select("stay_id").distinct()),
+        ("hospitalisations", parts.hospitalisations),
+        ("inclusion_hospitalisations", parts.hospitalisations.where(F.col("inclusion_flag") == 1)),
+        ("included_patients", parts.index),
+        ("history_hospitalisations", parts.history),
+        ("cohort_patients", cohort),
+        ("calendar_followup_kept", fu.followup(cohort, None, "calendar", carry=[])),
+    ]
+    return quality.step_counts(steps)
+
+
 def orphan_drug_records(spark: SparkSession, folder: str) -> DataFrame:
     """Drug mentions of unknown patients."""
     t = store.load_tables(spark, folder, ["traitement", "patient"])

@@ -84,8 +84,28 @@ def file_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
     return spark.read.parquet(table_path(folder, name)).schema
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
+_TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def usable_type(stored: T.DataType, declared: T.DataType) -> bool:
+    """True when a stored column can be cast to its declared type without losing its meaning."""
+    if stored == declared:
+        return True
+    if isinstance(declared, T.StringType):
+        return isinstance(stored, _NUMERIC + (T.StringType,))
+    if isinstance(declared, T.LongType):
+        return isinstance(stored, _INTEGRAL)
+    if isinstance(declared, T.DoubleType):
+        return isinstance(stored, _NUMERIC)
+    if isinstance(declared, _TEMPORAL):
+        return isinstance(stored, _TEMPORAL)
+    return False
+
+
 def check_required_columns(spark: SparkSession, folder: str, tables=None) -> None:
-    """Raise MissingColumnsError when a required column is missing or has the wrong type."""
+    """Raise MissingColumnsError when a required column is missing or has an unusable type."""
     problems = []
     for name in tables or CLINICAL_INPUTS:
         found = {f.name: f.dataType for f in file_schema(spark, folder, name)}
@@ -93,7 +113,7 @@ def check_required_columns(spark: SparkSession, folder: str, tables=None) -> Non
         for column in REQUIRED_COLUMNS.get(name, []):
             if column not in found:
                 problems.append(f"{name}.{column} is missing")
-            elif found[column] != declared[column]:
+            elif not usable_type(found[column], declared[column]):
                 problems.append(
                     f"{name}.{column} is {found[column].simpleString()}, "
                     f"expected {declared[column].simpleString()}"
@@ -103,8 +123,28 @@ def check_required_columns(spark: SparkSession, folder: str, tables=None) -> Non
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input with its declared schema; columns absent from the files read as null."""
-    return spark.read.schema(_declared(name)).parquet(table_path(folder, name))
+    """Read one input with its declared schema; columns absent from the files read as null.
+
+    When a delivery stores a column with another type (a unit code written as a number, say),
+    the column is cast to its declared type, so join keys agree on both sides.
+    """
+    path = table_path(folder, name)
+    declared = _declared(name)
+    stored = {f.name: f.dataType for f in file_schema(spark, folder, name)}
+    if all(stored.get(f.name, f.dataType) == f.dataType for f in declared):
+        return spark.read.schema(declared).parquet(path)
+    return conform_columns(spark.read.parquet(path), declared)
+
+
+def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Project ``df`` onto ``schema``: cast each column to its declared type, absent ones as null."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema
+        ]
+    )
 
 
 def read_inputs(spark: SparkSession, folder: str, names=None, check: bool = True) -> dict[str, DataFrame]:

@@ -218,3 +218,30 @@ def test_empty_cohort_reports(spark):
     assert len(meds) == 6 and all(r.patients == 0 and r.omt_min is None for r in meds)
     share = describe.subpopulation_share(empty).collect()
     assert [(r.cohort_size, r.pct) for r in share] == [(0, 0.0), (0, 0.0)]
+
+
+def test_numeric_unit_codes_are_conformed(spark, tmp_path):
+    from cohortspark.sources.tables import MissingColumnsError, check_required_columns, read_input
+
+    tables = fixture_tables(spark)
+    folder = str(tmp_path)
+    for name, df in tables.items():
+        if name == "unit_mapping":
+            df = df.withColumn("unit_code", df["unit_code"].cast("int"))
+        df.write.parquet(f"{folder}/{name}.parquet")
+    check_required_columns(spark, folder)
+    units_df = read_input(spark, folder, "unit_mapping")
+    assert dict(units_df.dtypes)["unit_code"] == "string"
+    assert CohortParts({n: read_input(spark, folder, n) for n in tables}).index.where("icu_stay_flag = 1").count() == 2
+    spark.createDataFrame([("x",)], "patient_id STRING").write.parquet(f"{folder}/broken/traitement.parquet")
+    for name in ("patient", "stay", "unit_mapping", "document_data"):
+        tables[name].write.parquet(f"{folder}/broken/{name}.parquet")
+    with pytest.raises(MissingColumnsError, match="traitement.code_atc is missing"):
+        check_required_columns(spark, f"{folder}/broken")
+
+
+def test_terminology_recode(spark):
+    rows = [("P1", "a", 1, None, i, s, "I21", None, None, None, None, None) for i, s in enumerate(["CIM-10", "CIM10", "LOINC", None])]
+    df = diagnoses.recode_terminology(spark.createDataFrame(rows, INPUT_SCHEMAS["document_data"]))
+    assert [r.terminology_code for r in df.orderBy("document_data_id").collect()] == ["cim10", "CIM10", "LOINC", None]
+    assert diagnoses.diagnosis_facts(df).count() == 2
