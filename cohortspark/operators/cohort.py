@@ -42,27 +42,28 @@ class CohortParts:
         return episodes.hospitalisations(stays)
 
     @cached_property
-    def episode_roles(self) -> DataFrame:
-        """Hospitalisations with their index and history roles, checkpointed.
+    def saved_hospitalisations(self) -> DataFrame:
+        """Hospitalisations checkpointed to the shared folder.
 
         The index, the history and everything derived from them read this one materialised
-        table from the shared checkpoint folder, instead of each re-scanning and re-aggregating
-        the stays.
+        table, instead of each re-scanning and re-aggregating the stays.
         """
         checkpoint_dir(self.tables["stay"].sparkSession)
-        return episodes.episode_roles(self.hospitalisations).checkpoint(eager=True)
+        return self.hospitalisations.checkpoint(eager=True)
 
     @cached_property
     def index(self) -> DataFrame:
-        return self.episode_roles.where(F.col("__index")).select(*HOSP_COLUMNS)
+        return episodes.index_hospitalisations(self.saved_hospitalisations)
 
     @cached_property
     def included(self) -> DataFrame:
-        return self.index.select("patient_id")
+        """Patients with an inclusion hospitalisation, that is, exactly the patients of the index."""
+        inclusions = episodes.inclusion_hospitalisations(self.saved_hospitalisations)
+        return inclusions.select("patient_id").distinct()
 
     @cached_property
     def history(self) -> DataFrame:
-        return self.episode_roles.where(F.col("__history")).select(*HOSP_COLUMNS)
+        return episodes.history_hospitalisations(self.saved_hospitalisations, self.included)
 
     @cached_property
     def history_dx(self) -> DataFrame:

@@ -39,7 +39,9 @@ def inclusion_hospitalisations(hosps: DataFrame) -> DataFrame:
 def index_hospitalisations(hosps: DataFrame) -> DataFrame:
     """Each patient's earliest inclusion; a null admission counts as earliest, ties by hosp_id, centre.
 
-    A top-1 row_number filter, which Spark runs as a group limit on each side of the shuffle.
+    A top-1 row_number filter, which Spark runs as a group limit on each side of the shuffle:
+    every map task keeps one row per patient before the exchange, so a patient with very many
+    hospitalisations never lands whole in one task.
     """
     order = Window.partitionBy("patient_id").orderBy(
         F.col("hosp_admission_datetime").asc_nulls_first(),
@@ -50,35 +52,6 @@ def index_hospitalisations(hosps: DataFrame) -> DataFrame:
     return ranked.where(F.col("__rank") == 1).select(*HOSP_COLUMNS)
 
 
-def episode_roles(hosps: DataFrame) -> DataFrame:
-    """Hospitalisations with ``__index`` (the patient's index) and ``__history`` (a history stay).
-
-    One window over each patient's hospitalisations answers both questions, so the index and the
-    history come from a single shuffle by patient_id instead of a window plus a semi-join.
-    Inclusions sort first, then admission (null first), hosp_id and centre.
-    """
-    inclusion = F.col("inclusion_flag") == 1
-    ordered = Window.partitionBy("patient_id").orderBy(
-        F.coalesce(inclusion, F.lit(False)).desc(),
-        F.col("hosp_admission_datetime").asc_nulls_first(),
-        F.col("hosp_id").asc_nulls_first(),
-        F.col("centre").asc_nulls_first(),
-    )
-    whole = Window.partitionBy("patient_id")
-    roles = hosps.withColumns(
-        {
-            "__rank": F.row_number().over(ordered),
-            "__included": F.coalesce(F.max(inclusion).over(whole), F.lit(False)),
-        }
-    )
-    return roles.withColumns(
-        {
-            "__index": (F.col("__rank") == 1) & F.coalesce(inclusion, F.lit(False)),
-            "__history": (F.col("inclusion_flag") == 0) & F.col("__included"),
-        }
-    )
-
-
 def included_patient_ids(stay: DataFrame) -> DataFrame:
     """Distinct patients with at least one hospitalisation whose maximum inclusion flag is 1."""
     per_hosp = stay.groupBy(*HOSP_KEYS).agg(F.max("inclusion_flag").alias("inclusion_flag"))
