@@ -104,11 +104,15 @@ def usable_type(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-def check_required_columns(spark: SparkSession, folder: str, tables=None) -> None:
-    """Raise MissingColumnsError when a required column is missing or has an unusable type."""
+def check_required_columns(spark: SparkSession, folder: str, tables=None, stored: dict | None = None) -> None:
+    """Raise MissingColumnsError when a required column is missing or has an unusable type.
+
+    ``stored`` may hold footer schemas already read, by table name.
+    """
     problems = []
     for name in tables or CLINICAL_INPUTS:
-        found = {f.name: f.dataType for f in file_schema(spark, folder, name)}
+        schema = (stored or {}).get(name) or file_schema(spark, folder, name)
+        found = {f.name: f.dataType for f in schema}
         declared = {f.name: f.dataType for f in _declared(name)}
         for column in REQUIRED_COLUMNS.get(name, []):
             if column not in found:
@@ -122,7 +126,7 @@ def check_required_columns(spark: SparkSession, folder: str, tables=None) -> Non
         raise MissingColumnsError("; ".join(problems))
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, stored_schema: T.StructType | None = None) -> DataFrame:
     """Read one input with its declared schema; columns absent from the files read as null.
 
     When a delivery stores a column with another type (a unit code written as a number, say),
@@ -130,7 +134,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = table_path(folder, name)
     declared = _declared(name)
-    stored = {f.name: f.dataType for f in file_schema(spark, folder, name)}
+    stored = {f.name: f.dataType for f in (stored_schema or file_schema(spark, folder, name))}
     if all(stored.get(f.name, f.dataType) == f.dataType for f in declared):
         return spark.read.schema(declared).parquet(path)
     return conform_columns(spark.read.parquet(path), declared)
@@ -150,9 +154,10 @@ def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_inputs(spark: SparkSession, folder: str, names=None, check: bool = True) -> dict[str, DataFrame]:
     """Read several inputs, checking the clinical ones' required columns first."""
     names = list(names or INPUT_SCHEMAS)
+    stored = {name: file_schema(spark, folder, name) for name in names}
     if check:
-        check_required_columns(spark, folder, [n for n in names if n in REQUIRED_COLUMNS])
-    return {name: read_input(spark, folder, name) for name in names}
+        check_required_columns(spark, folder, [n for n in names if n in REQUIRED_COLUMNS], stored)
+    return {name: read_input(spark, folder, name, stored[name]) for name in names}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -245,3 +245,15 @@ def test_terminology_recode(spark):
     df = diagnoses.recode_terminology(spark.createDataFrame(rows, INPUT_SCHEMAS["document_data"]))
     assert [r.terminology_code for r in df.orderBy("document_data_id").collect()] == ["cim10", "CIM10", "LOINC", None]
     assert diagnoses.diagnosis_facts(df).count() == 2
+
+
+def test_code_dictionary_json_with_repeated_and_empty_codes(spark, tmp_path):
+    from cohortspark.sources.tables import read_code_dictionary_json
+
+    path = tmp_path / "codes.json"
+    path.write_text(
+        '{"stroke_history": {"Z867": "a", "I61": "b", "I61": "b"},\n "active_cancer": {"": "range rule"},\n "diabetes": {"E10": "x"}}',
+        encoding="utf-8",
+    )
+    rules = diagnoses.disease_code_rules(read_code_dictionary_json(spark, str(path)))
+    assert sorted((r.disease, r.code) for r in rules.collect()) == [("diabetes", "E10"), ("stroke_history", "I61"), ("stroke_history", "Z867")]
