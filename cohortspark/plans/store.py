@@ -8,7 +8,6 @@ of a file, not a rebuild.
 
 from __future__ import annotations
 
-import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,6 @@ from cohortspark.session import work_path
 from cohortspark.sources.tables import CLINICAL_INPUTS, INPUT_SCHEMAS, read_input, read_inputs
 
 _saved: dict[tuple[str, str], str] = {}
-_versions = itertools.count(1)
 
 
 def load_tables(spark: SparkSession, folder: str, names=None, check: bool = True) -> dict[str, DataFrame]:
@@ -40,13 +38,15 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def write_cohort(spark: SparkSession, folder: str) -> str:
-    """Build the cohort from ``folder`` and write it as a new Parquet version; returns its path.
+    """Build the cohort from ``folder`` and write it as Parquet, replacing this session's earlier
+    version; returns its path.
 
-    Required columns are checked before any work. Each build writes a fresh version folder and
-    becomes the version that later reads use.
+    Required columns are checked before any work. The table lives in a folder of this
+    application under the shared work folder, so a rebuild only ever replaces what this session
+    wrote itself.
     """
     cohort = cohort_parts(spark, folder).cohort
-    out = f"{work_path(spark, 'cohort', folder)}/{spark.sparkContext.applicationId}-{next(_versions)}"
+    out = f"{work_path(spark, 'cohort', folder)}/{spark.sparkContext.applicationId}"
     cohort.write.mode("overwrite").parquet(out)
     _saved[_key(spark, folder)] = out
     return out
