@@ -95,8 +95,7 @@ def drug_record_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_treatments(spark: SparkSession, folder: str) -> DataFrame:
     """Five drug-class flags per included patient."""
-    t = store.load_tables(spark, folder, ["stay", "traitement"])
-    return treatments.patient_treatments(t["traitement"], episodes.included_patient_ids(t["stay"]))
+    return store.cohort_parts(spark, folder).treatments
 
 
 def patient_vital_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from cohortspark.session import work_path
 from cohortspark.sources.tables import CLINICAL_INPUTS, INPUT_SCHEMAS, read_input, read_inputs
 
 _saved: dict[tuple[str, str], str] = {}
+_parts: dict[tuple[str, str], CohortParts] = {}
 
 
 def load_tables(spark: SparkSession, folder: str, names=None, check: bool = True) -> dict[str, DataFrame]:
@@ -28,13 +29,28 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_input(spark, folder, name)
 
 
+def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, os.path.abspath(folder)
+
+
 def cohort_parts(spark: SparkSession, folder: str) -> CohortParts:
-    """All intermediate relations of the cohort build over the inputs at ``folder``."""
-    return CohortParts(load_tables(spark, folder))
+    """All intermediate relations of the cohort build over the inputs at ``folder``.
 
+    One set per session and folder, so that jobs run one after another share the checkpointed
+    hospitalisations and every relation defined from them. Inputs are treated as fixed for the
+    session; call ``forget`` after changing them.
+    """
+    key = _key(spark, folder)
+    if key not in _parts:
+        _parts[key] = CohortParts(load_tables(spark, folder))
+    return _parts[key]
 
-def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(folder)
+
+def forget(spark: SparkSession, folder: str) -> None:
+    """Drop this session's relations and saved cohort for ``folder`` (after its inputs changed)."""
+    key = _key(spark, folder)
+    _parts.pop(key, None)
+    _saved.pop(key, None)
 
 
 def write_cohort(spark: SparkSession, folder: str) -> str:
@@ -60,4 +76,4 @@ def saved_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-__all__ = ["CLINICAL_INPUTS", "cohort_parts", "load_table", "load_tables", "saved_cohort", "write_cohort"]
+__all__ = ["CLINICAL_INPUTS", "cohort_parts", "forget", "load_table", "load_tables", "saved_cohort", "write_cohort"]
