@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,30 +175,88 @@ def cox_summary(spark: SparkSession, fit: CoxFit, z: float = rules.Z_95) -> Data
     )
 
 
-def concordance(fit: CoxFit) -> float:
-    """Harrell's C over comparable pairs, from counts per (time, linear predictor).
+def _within_chunk_pairs(cells: pd.DataFrame) -> pd.DataFrame:
+    """Concordant and tied comparable pairs inside one chunk of (time, predictor) cells.
 
-    Patients collapse to cells of equal time and predictor; the pair count joins death cells to
-    the cells with a later time, so its size depends on distinct cells, not on patients.
+    Times are visited from the latest down; a Fenwick tree over predictor ranks holds the rows
+    already seen (all later), so each death cell asks how many later rows have a lower predictor.
     """
+    levels = np.unique(cells["eta"].to_numpy())
+    rank = np.searchsorted(levels, cells["eta"].to_numpy()) + 1
+    tree = np.zeros(len(levels) + 1)
+
+    def prefix(i: int) -> float:
+        total = 0.0
+        while i > 0:
+            total += tree[i]
+            i -= i & -i
+        return total
+
+    def add(i: int, value: float) -> None:
+        while i < len(tree):
+            tree[i] += value
+            i += i & -i
+
+    times = cells["time"].to_numpy()
+    deaths = cells["deaths"].to_numpy()
+    rows = cells["n"].to_numpy()
+    order = np.argsort(-times, kind="stable")
+    concordant = tied = 0.0
+    i = 0
+    while i < len(order):
+        j = i
+        while j < len(order) and times[order[j]] == times[order[i]]:
+            j += 1
+        group = order[i:j]
+        for k in group:
+            if deaths[k] > 0:
+                below = prefix(rank[k] - 1)
+                concordant += deaths[k] * below
+                tied += deaths[k] * (prefix(rank[k]) - below)
+        for k in group:
+            add(rank[k], rows[k])
+        i = j
+    return pd.DataFrame({"concordant": [concordant], "tied": [tied]})
+
+
+def concordance(fit: CoxFit, chunk_cells: int = 50_000) -> float:
+    """Harrell's C over comparable pairs (the shorter time is a death, times differ), exactly.
+
+    Patients collapse to cells of equal (time, linear predictor); no pair of cells is formed.
+    Cells are range-partitioned by predictor into ordered chunks, equal predictors always in one
+    chunk. Pairs across chunks are always concordant and are counted on a dense chunk x day
+    grid with two windows (partitions of one day or one chunk); pairs inside a chunk are counted
+    with a Fenwick tree over the chunk's cells.
+    """
+    spark = fit.patterns.sparkSession
     p = len(fit.terms)
     eta = sum((F.lit(float(fit.coef[i])) * (F.col(f"x{i}") - F.lit(float(fit.means[i]))) for i in range(p)), F.lit(0.0))
     cells = fit.patterns.groupBy("time", eta.alias("eta")).agg(
         F.sum(F.col("w") * F.col("event")).alias("deaths"), F.sum("w").alias("n")
     )
-    dead = cells.where(F.col("deaths") > 0).select(F.col("time").alias("t"), F.col("eta").alias("v"), "deaths")
-    later = cells.select(F.col("time").alias("s"), F.col("eta").alias("u"), "n")
-    pairs = dead.join(later, F.col("s") > F.col("t"))
-    weight = F.col("deaths") * F.col("n")
-    row = pairs.agg(
-        F.sum(weight).alias("comparable"),
-        F.sum(F.when(F.col("u") < F.col("v"), weight).otherwise(0.0)).alias("concordant"),
-        F.sum(F.when(F.col("u") == F.col("v"), weight).otherwise(0.0)).alias("tied"),
-    ).first()
-    comparable = row["comparable"] or 0.0
+    checkpoint_dir(spark)
+    cells = cells.checkpoint(eager=True)
+    chunks = max(1, min(4096, -(-cells.count() // chunk_cells)))
+    chunked = cells.repartitionByRange(chunks, "eta").withColumn("chunk", F.spark_partition_id()).checkpoint(eager=True)
+
+    later = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_time = chunked.groupBy("time").agg(F.sum("deaths").alias("d"), F.sum("n").alias("n"))
+    comparable = per_time.select((F.col("d") * F.coalesce(F.sum("n").over(later), F.lit(0.0))).alias("c")).agg(F.sum("c")).first()[0] or 0.0
     if comparable == 0:
         return float("nan")
-    return ((row["concordant"] or 0.0) + 0.5 * (row["tied"] or 0.0)) / comparable
+
+    hist = chunked.groupBy("chunk", "time").agg(F.sum("n").alias("h"), F.sum("deaths").alias("q"))
+    grid = chunked.select("time").distinct().select("time", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+    dense = grid.join(hist, ["chunk", "time"], "left").na.fill(0.0, ["h", "q"])
+    lower_chunks = Window.partitionBy("time").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    later_times = Window.partitionBy("chunk").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    below = dense.withColumn("below", F.coalesce(F.sum("h").over(lower_chunks), F.lit(0.0)))
+    ahead = below.withColumn("ahead", F.coalesce(F.sum("below").over(later_times), F.lit(0.0)))
+    across = ahead.agg(F.sum(F.col("q") * F.col("ahead"))).first()[0] or 0.0
+
+    within = chunked.groupBy("chunk").applyInPandas(_within_chunk_pairs, "concordant DOUBLE, tied DOUBLE")
+    inside = within.agg(F.sum("concordant").alias("c"), F.sum("tied").alias("t")).first()
+    return (across + (inside["c"] or 0.0) + 0.5 * (inside["t"] or 0.0)) / comparable
 
 
 def cox_model_fit(spark: SparkSession, fit: CoxFit) -> DataFrame:

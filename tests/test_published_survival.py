@@ -89,3 +89,29 @@ def test_curve_without_deaths_stays_at_one(spark):
     rows = spark.createDataFrame([(5, 0, 1), (9, 0, 1)], "time INT, event TINYINT, g INT")
     band = survival.kaplan_meier_ci(rows, "g").orderBy("time").collect()
     assert [(r["time"], r["survival"], r["lower"], r["upper"]) for r in band] == [(0, 1.0, 1.0, 1.0), (5, 1.0, 1.0, 1.0), (9, 1.0, 1.0, 1.0)]
+
+
+def test_concordance_with_many_chunks_matches_brute_force(spark):
+    import random
+
+    from cohortspark.operators.cox import concordance
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        x = rng.choice([0.0, 0.5, 1.0, rng.random()])
+        rows.append((f"p{i}", rng.randint(0, 40), rng.randint(0, 1), x))
+    df = spark.createDataFrame(rows, "patient_id STRING, time INT, event TINYINT, x DOUBLE")
+    fit = cox_fit(df, ["x"])
+    eta = {x: fit.coef[0] * (x - fit.means[0]) for _, _, _, x in rows}
+    comparable = concordant = 0.0
+    for _, ti, ei, xi in rows:
+        for _, tj, _, xj in rows:
+            if ei == 1 and ti < tj:
+                comparable += 1
+                if eta[xi] > eta[xj]:
+                    concordant += 1
+                elif eta[xi] == eta[xj]:
+                    concordant += 0.5
+    assert concordance(fit, chunk_cells=7) == pytest.approx(concordant / comparable, abs=1e-12)
+    assert concordance(fit) == pytest.approx(concordant / comparable, abs=1e-12)
