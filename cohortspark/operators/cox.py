@@ -175,50 +175,6 @@ def cox_summary(spark: SparkSession, fit: CoxFit, z: float = rules.Z_95) -> Data
     )
 
 
-def _within_chunk_pairs(cells: pd.DataFrame) -> pd.DataFrame:
-    """Concordant and tied comparable pairs inside one chunk of (time, predictor) cells.
-
-    Times are visited from the latest down; a Fenwick tree over predictor ranks holds the rows
-    already seen (all later), so each death cell asks how many later rows have a lower predictor.
-    """
-    levels = np.unique(cells["eta"].to_numpy())
-    rank = np.searchsorted(levels, cells["eta"].to_numpy()) + 1
-    tree = np.zeros(len(levels) + 1)
-
-    def prefix(i: int) -> float:
-        total = 0.0
-        while i > 0:
-            total += tree[i]
-            i -= i & -i
-        return total
-
-    def add(i: int, value: float) -> None:
-        while i < len(tree):
-            tree[i] += value
-            i += i & -i
-
-    times = cells["time"].to_numpy()
-    deaths = cells["deaths"].to_numpy()
-    rows = cells["n"].to_numpy()
-    order = np.argsort(-times, kind="stable")
-    concordant = tied = 0.0
-    i = 0
-    while i < len(order):
-        j = i
-        while j < len(order) and times[order[j]] == times[order[i]]:
-            j += 1
-        group = order[i:j]
-        for k in group:
-            if deaths[k] > 0:
-                below = prefix(rank[k] - 1)
-                concordant += deaths[k] * below
-                tied += deaths[k] * (prefix(rank[k]) - below)
-        for k in group:
-            add(rank[k], rows[k])
-        i = j
-    return pd.DataFrame({"concordant": [concordant], "tied": [tied]})
-
-
 def concordance(fit: CoxFit, chunk_cells: int = 50_000) -> float:
     """Harrell's C over comparable pairs (the shorter time is a death, times differ), exactly.
 
@@ -229,6 +185,51 @@ def concordance(fit: CoxFit, chunk_cells: int = 50_000) -> float:
     with a Fenwick tree over the chunk's cells.
     """
     spark = fit.patterns.sparkSession
+
+    # Defined here so that it is shipped to the executors by value, with no import of this package.
+    def _within_chunk_pairs(cells: pd.DataFrame) -> pd.DataFrame:
+        """Concordant and tied comparable pairs inside one chunk of (time, predictor) cells.
+
+        Times are visited from the latest down; a Fenwick tree over predictor ranks holds the rows
+        already seen (all later), so each death cell asks how many later rows have a lower predictor.
+        """
+        levels = np.unique(cells["eta"].to_numpy())
+        rank = np.searchsorted(levels, cells["eta"].to_numpy()) + 1
+        tree = np.zeros(len(levels) + 1)
+
+        def prefix(i: int) -> float:
+            total = 0.0
+            while i > 0:
+                total += tree[i]
+                i -= i & -i
+            return total
+
+        def add(i: int, value: float) -> None:
+            while i < len(tree):
+                tree[i] += value
+                i += i & -i
+
+        times = cells["time"].to_numpy()
+        deaths = cells["deaths"].to_numpy()
+        rows = cells["n"].to_numpy()
+        order = np.argsort(-times, kind="stable")
+        concordant = tied = 0.0
+        i = 0
+        while i < len(order):
+            j = i
+            while j < len(order) and times[order[j]] == times[order[i]]:
+                j += 1
+            group = order[i:j]
+            for k in group:
+                if deaths[k] > 0:
+                    below = prefix(rank[k] - 1)
+                    concordant += deaths[k] * below
+                    tied += deaths[k] * (prefix(rank[k]) - below)
+            for k in group:
+                add(rank[k], rows[k])
+            i = j
+        return pd.DataFrame({"concordant": [concordant], "tied": [tied]})
+
     p = len(fit.terms)
     eta = sum((F.lit(float(fit.coef[i])) * (F.col(f"x{i}") - F.lit(float(fit.means[i]))) for i in range(p)), F.lit(0.0))
     cells = fit.patterns.groupBy("time", eta.alias("eta")).agg(
