@@ -174,3 +174,18 @@ def test_score_tables_repeat_safely(parts, tables):
     assert by_patient(again.charlson.select("patient_id", "charlson_1987")) == by_patient(parts.charlson.select("patient_id", "charlson_1987"))
     codes = scores.score_input_codes(parts.history_dx, parts.ages)
     assert codes.count() == 10
+
+
+def test_results_ignore_session_time_zone(spark, tables):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = {}
+    try:
+        for zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            cohort = CohortParts(tables).cohort
+            follow = {rule: sorted((r.patient_id, r.time, r.event) for r in fu.followup(cohort, tables["patient"], rule).collect()) for rule in fu.RULES}
+            ages = sorted((r.patient_id, r.age_at_admission) for r in cohort.collect())
+            rows[zone] = (follow, ages)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows["UTC"] == rows["Pacific/Kiritimati"] == rows["America/Los_Angeles"]
