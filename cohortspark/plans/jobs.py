@@ -316,6 +316,12 @@ def icu_one_year_survival(spark: SparkSession, folder: str) -> DataFrame:
     return survival.survival_at_end(rows, "icu_stay_flag")
 
 
+def survival_by_cv_and_omt(spark: SparkSession, folder: str) -> DataFrame:
+    """One-year survival per cell of cardiovascular history by therapy score."""
+    rows = _followup(spark, folder, "calendar").where(F.col("cv_history").isNotNull() & F.col("omt_score").isNotNull())
+    return survival.survival_at_end(rows, ["cv_history", "omt_score"])
+
+
 def survival_by_centre(spark: SparkSession, folder: str) -> DataFrame:
     """One-year survival per centre of the index hospitalisation."""
     rows = fu.followup(store.saved_cohort(spark, folder), None, "calendar", carry=["centre"])
