@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 
 
 
+def count_where(condition: Column, weight: str | None = None) -> Column:
+    """Aggregate: rows where ``condition`` holds, or the sum of ``weight`` over them.
+
+    ``weight`` names a count column when the input rows are already counted (one row per
+    distinct combination), so the same operator runs on raw rows and on their counts.
+    """
+    if weight is None:
+        return F.count_if(F.coalesce(condition, F.lit(False)))
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0)).cast("long")
+
+
+def count_rows(weight: str | None = None) -> Column:
+    """Aggregate: number of rows, or the sum of ``weight`` for counted rows."""
+    return F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(F.col(weight)), F.lit(0)).cast("long")
+
+
 def flag(condition: Column) -> Column:
     """A 0/1 TINYINT from a condition; null conditions give 0."""
     return F.when(condition, 1).otherwise(0).cast("tinyint")

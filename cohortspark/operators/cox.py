@@ -235,25 +235,28 @@ def concordance(fit: CoxFit, chunk_cells: int = 50_000) -> float:
     cells = fit.patterns.groupBy("time", eta.alias("eta")).agg(
         F.sum(F.col("w") * F.col("event")).alias("deaths"), F.sum("w").alias("n")
     )
-    checkpoint_dir(spark)
-    cells = cells.checkpoint(eager=True)
     chunks = max(1, min(4096, -(-cells.count() // chunk_cells)))
-    chunked = cells.repartitionByRange(chunks, "eta").withColumn("chunk", F.spark_partition_id()).checkpoint(eager=True)
 
     later = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_time = chunked.groupBy("time").agg(F.sum("deaths").alias("d"), F.sum("n").alias("n"))
+    per_time = cells.groupBy("time").agg(F.sum("deaths").alias("d"), F.sum("n").alias("n"))
     comparable = per_time.select((F.col("d") * F.coalesce(F.sum("n").over(later), F.lit(0.0))).alias("c")).agg(F.sum("c")).first()[0] or 0.0
     if comparable == 0:
         return float("nan")
 
-    hist = chunked.groupBy("chunk", "time").agg(F.sum("n").alias("h"), F.sum("deaths").alias("q"))
-    grid = chunked.select("time").distinct().select("time", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-    dense = grid.join(hist, ["chunk", "time"], "left").na.fill(0.0, ["h", "q"])
-    lower_chunks = Window.partitionBy("time").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    later_times = Window.partitionBy("chunk").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    below = dense.withColumn("below", F.coalesce(F.sum("h").over(lower_chunks), F.lit(0.0)))
-    ahead = below.withColumn("ahead", F.coalesce(F.sum("below").over(later_times), F.lit(0.0)))
-    across = ahead.agg(F.sum(F.col("q") * F.col("ahead"))).first()[0] or 0.0
+    if chunks == 1:
+        chunked = cells.withColumn("chunk", F.lit(0))
+        across = 0.0
+    else:
+        checkpoint_dir(spark)
+        chunked = cells.repartitionByRange(chunks, "eta").withColumn("chunk", F.spark_partition_id()).checkpoint(eager=True)
+        hist = chunked.groupBy("chunk", "time").agg(F.sum("n").alias("h"), F.sum("deaths").alias("q"))
+        grid = chunked.select("time").distinct().select("time", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+        dense = grid.join(hist, ["chunk", "time"], "left").na.fill(0.0, ["h", "q"])
+        lower_chunks = Window.partitionBy("time").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        later_times = Window.partitionBy("chunk").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        below = dense.withColumn("below", F.coalesce(F.sum("h").over(lower_chunks), F.lit(0.0)))
+        ahead = below.withColumn("ahead", F.coalesce(F.sum("below").over(later_times), F.lit(0.0)))
+        across = ahead.agg(F.sum(F.col("q") * F.col("ahead"))).first()[0] or 0.0
 
     within = chunked.groupBy("chunk").applyInPandas(_within_chunk_pairs, "concordant DOUBLE, tied DOUBLE")
     inside = within.agg(F.sum("concordant").alias("c"), F.sum("tied").alias("t")).first()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortspark import rules
 from cohortspark.functions.formatting import count_and_percent, one_decimal, percent_half_even
-from cohortspark.operators.common import any_of
+from cohortspark.operators.common import any_of, count_where
 
 STRATUM_NAMES = ["whole", "non_icu", "icu"]
 
@@ -335,11 +335,11 @@ def null_counts(df: DataFrame, columns=None) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def outcome_table(followup: DataFrame, group: str = "icu_stay_flag") -> DataFrame:
+def outcome_table(followup: DataFrame, group: str = "icu_stay_flag", weight: str | None = None) -> DataFrame:
     """Events, censored, total and death % per group value (null as 'null') plus a 'total' row."""
     label = F.coalesce(F.col(group).cast("string"), F.lit("null"))
     per_group = followup.groupBy(label.alias("group_value")).agg(
-        F.count_if(F.col("event") == 1).alias("events"), F.count_if(F.col("event") == 0).alias("censored")
+        count_where(F.col("event") == 1, weight).alias("events"), count_where(F.col("event") == 0, weight).alias("censored")
     )
     total = per_group.agg(
         F.lit("total").alias("group_value"),
@@ -357,13 +357,15 @@ def outcome_table(followup: DataFrame, group: str = "icu_stay_flag") -> DataFram
     )
 
 
-def outcome_crosstab(followup: DataFrame, group: str = "icu_stay_flag", group_values=("0", "1"), group_name: str = "icu_group") -> DataFrame:
+def outcome_crosstab(
+    followup: DataFrame, group: str = "icu_stay_flag", group_values=("0", "1"), group_name: str = "icu_group", weight: str | None = None
+) -> DataFrame:
     """Group by outcome counts with 'All' margins, every cell present."""
     g = F.col(group).cast("string")
     outcomes = [("censored", F.col("event") == 0), ("death", F.col("event") == 1), ("All", F.lit(True))]
     groups = [(v, g == v) for v in group_values] + [("All", F.lit(True))]
     structs = [
-        F.struct(F.lit(gv).alias(group_name), F.lit(ov).alias("outcome"), F.count_if(_in(gp & op)).cast("bigint").alias("count"))
+        F.struct(F.lit(gv).alias(group_name), F.lit(ov).alias("outcome"), count_where(_in(gp & op), weight).cast("bigint").alias("count"))
         for gv, gp in groups
         for ov, op in outcomes
     ]

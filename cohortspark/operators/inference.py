@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions.stats import chi2_sf
+from cohortspark.operators.common import count_rows, count_where
 
 LOGRANK_SCHEMA = "grouping STRING, groups INT, statistic DOUBLE, dof INT"
 
@@ -22,7 +23,7 @@ def _group_values(followup: DataFrame, group: str) -> list:
     return [r[0] for r in rows]
 
 
-def logrank_sums(followup: DataFrame, group: str, values: list) -> tuple[np.ndarray, np.ndarray]:
+def logrank_sums(followup: DataFrame, group: str, values: list, weight: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Observed-minus-expected vector Z and covariance V over all pooled death times.
 
     Per time the rows are pivoted to one column pair (deaths, rows) per group; a reverse cumulative
@@ -34,7 +35,7 @@ def logrank_sums(followup: DataFrame, group: str, values: list) -> tuple[np.ndar
     wide = (
         rows.groupBy("time")
         .pivot(group, values)
-        .agg(F.sum(F.col("event").cast("long")).alias("d"), F.count(F.lit(1)).alias("n"))
+        .agg(count_where(F.col("event") == 1, weight).alias("d"), count_rows(weight).alias("n"))
         .na.fill(0)
     )
     names = [str(v) for v in values]
@@ -71,27 +72,27 @@ def logrank_statistic(z: np.ndarray, v: np.ndarray) -> tuple[float, int]:
     return float(zk @ np.linalg.pinv(vk) @ zk), k - 1
 
 
-def logrank(spark: SparkSession, followup: DataFrame, group: str, label: str | None = None) -> DataFrame:
+def logrank(spark: SparkSession, followup: DataFrame, group: str, label: str | None = None, weight: str | None = None) -> DataFrame:
     """One-row log-rank test across the present values of ``group``: statistic, dof, p-value."""
     values = _group_values(followup, group)
     if len(values) < 2:
         statistic, dof = 0.0, 0
     else:
-        statistic, dof = logrank_statistic(*logrank_sums(followup, group, values))
+        statistic, dof = logrank_statistic(*logrank_sums(followup, group, values, weight))
     row = spark.createDataFrame([(label or group, len(values), statistic, dof)], LOGRANK_SCHEMA)
     return row.withColumn("p_value", chi2_sf("statistic", "dof"))
 
 
-def logrank_test(spark: SparkSession, followup: DataFrame, groupings) -> DataFrame:
+def logrank_test(spark: SparkSession, followup: DataFrame, groupings, weight: str | None = None) -> DataFrame:
     """Log-rank tests for several groupings, one row each, with a significance flag at 5%."""
-    parts = [logrank(spark, followup, g) for g in groupings]
+    parts = [logrank(spark, followup, g, weight=weight) for g in groupings]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
     return result.select("grouping", "statistic", "dof", "p_value", (F.col("p_value") < 0.05).alias("significant"))
 
 
-def chi_square(followup: DataFrame, group: str, outcome: str = "event", label: str | None = None) -> DataFrame:
+def chi_square(followup: DataFrame, group: str, outcome: str = "event", label: str | None = None, weight: str | None = None) -> DataFrame:
     """Chi-square test of independence between ``group`` and a 0/1 ``outcome``.
 
     The contingency table holds the present group values by the present outcome values, empty
@@ -99,8 +100,8 @@ def chi_square(followup: DataFrame, group: str, outcome: str = "event", label: s
     """
     rows = followup.where(F.col(group).isNotNull())
     cells = rows.groupBy(group).agg(
-        F.count_if(F.col(outcome) == 0).cast("double").alias("o0"),
-        F.count_if(F.col(outcome) == 1).cast("double").alias("o1"),
+        count_where(F.col(outcome) == 0, weight).cast("double").alias("o0"),
+        count_where(F.col(outcome) == 1, weight).cast("double").alias("o1"),
     )
     whole = Window.partitionBy()
     table = cells.withColumns(

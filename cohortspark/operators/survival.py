@@ -11,24 +11,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark import rules
+from cohortspark.operators.common import count_rows, count_where
 
 
 def _cols(groups) -> list[str]:
     return [groups] if isinstance(groups, str) else list(groups or [])
 
 
-def event_counts(followup: DataFrame, groups=()) -> DataFrame:
-    """Deaths and rows per (groups, time): the one shuffle of every survival computation."""
+def event_counts(followup: DataFrame, groups=(), weight: str | None = None) -> DataFrame:
+    """Deaths and rows per (groups, time): the one shuffle of every survival computation.
+
+    With ``weight``, input rows are already counted and their weights are summed.
+    """
     return followup.groupBy(*_cols(groups), "time").agg(
-        F.sum(F.col("event").cast("long")).alias("deaths"),
-        F.count(F.lit(1)).alias("rows"),
+        count_where(F.col("event") == 1, weight).alias("deaths"),
+        count_rows(weight).alias("rows"),
     )
 
 
-def event_table(followup: DataFrame, groups=()) -> DataFrame:
+def event_table(followup: DataFrame, groups=(), weight: str | None = None) -> DataFrame:
     """Per (groups, time): deaths, censored and at risk (rows of the group with time >= t)."""
     g = _cols(groups)
-    counts = event_counts(followup, g)
+    counts = event_counts(followup, g, weight)
     later_first = Window.partitionBy(*g).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.select(
         *g,
@@ -45,20 +49,20 @@ def _survival(table: DataFrame, g) -> DataFrame:
     return table.withColumn("survival", F.product(factor).over(running))
 
 
-def kaplan_meier(followup: DataFrame, groups=()) -> DataFrame:
+def kaplan_meier(followup: DataFrame, groups=(), weight: str | None = None) -> DataFrame:
     """Product-limit survival at every observed time of each group."""
     g = _cols(groups)
-    return _survival(event_table(followup, g), g).select(*g, "time", "survival")
+    return _survival(event_table(followup, g, weight), g).select(*g, "time", "survival")
 
 
-def kaplan_meier_ci(followup: DataFrame, groups=(), z: float = rules.Z_95) -> DataFrame:
+def kaplan_meier_ci(followup: DataFrame, groups=(), z: float = rules.Z_95, weight: str | None = None) -> DataFrame:
     """Survival with risk counts and a log-log Greenwood band, with a time-0 row per group.
 
     The time-0 row is a zero-count row added before the windows, so it carries the group size as
     its risk set and leaves the product and the variance sum unchanged.
     """
     g = _cols(groups)
-    counts = event_counts(followup, g)
+    counts = event_counts(followup, g, weight)
     starts = counts.groupBy(*g).agg(F.min("time").alias("__first")).where(F.col("__first") > 0)
     zero_rows = starts.select(*g, F.lit(0).cast("int").alias("time"), F.lit(0).cast("long").alias("deaths"), F.lit(0).cast("long").alias("rows"))
     counts = counts.unionByName(zero_rows)
@@ -93,10 +97,10 @@ def kaplan_meier_ci(followup: DataFrame, groups=(), z: float = rules.Z_95) -> Da
     )
 
 
-def survival_at_end(followup: DataFrame, groups) -> DataFrame:
+def survival_at_end(followup: DataFrame, groups, weight: str | None = None) -> DataFrame:
     """Per group: patients, deaths and survival after all observed times (1.0 without deaths)."""
     g = _cols(groups)
-    table = event_table(followup, g)
+    table = event_table(followup, g, weight)
     return table.groupBy(*g).agg(
         (F.sum("deaths") + F.sum("censored")).cast("bigint").alias("patients"),
         F.sum("deaths").cast("bigint").alias("deaths"),
@@ -104,7 +108,7 @@ def survival_at_end(followup: DataFrame, groups) -> DataFrame:
     )
 
 
-def risk_table(followup: DataFrame, group: str, ticks=rules.RISK_TICKS, group_values=None) -> DataFrame:
+def risk_table(followup: DataFrame, group: str, ticks=rules.RISK_TICKS, group_values=None, weight: str | None = None) -> DataFrame:
     """At risk (time > k), events and censored (time <= k) per group and tick, every tick present.
 
     One aggregate computes every (tick, count) cell; with ``group_values`` the listed groups are
@@ -117,9 +121,9 @@ def risk_table(followup: DataFrame, group: str, ticks=rules.RISK_TICKS, group_va
         return [
             F.struct(
                 F.lit(k).cast("int").alias("tick"),
-                F.count_if(pred & (time > k)).cast("bigint").alias("at_risk"),
-                F.count_if(pred & (time <= k) & (event == 1)).cast("bigint").alias("events"),
-                F.count_if(pred & (time <= k) & (event == 0)).cast("bigint").alias("censored"),
+                count_where(pred & (time > k), weight).cast("bigint").alias("at_risk"),
+                count_where(pred & (time <= k) & (event == 1), weight).cast("bigint").alias("events"),
+                count_where(pred & (time <= k) & (event == 0), weight).cast("bigint").alias("censored"),
             )
             for k in ticks
         ]
@@ -137,20 +141,22 @@ def risk_table(followup: DataFrame, group: str, ticks=rules.RISK_TICKS, group_va
     return wide.select(F.inline("__cells")).select(group, "c.*")
 
 
-def life_table(followup: DataFrame, intervals: int = rules.LIFE_TABLE_INTERVALS, horizon: int = rules.HORIZON_DAYS) -> DataFrame:
+def life_table(
+    followup: DataFrame, intervals: int = rules.LIFE_TABLE_INTERVALS, horizon: int = rules.HORIZON_DAYS, weight: str | None = None
+) -> DataFrame:
     """Equal intervals over the horizon, right-closed, day 0 in the first: entering, deaths, censored.
 
     The interval is ceil(intervals * time / horizon), at least 1, computed in integers.
     """
     month = F.greatest(F.lit(1), F.expr(f"(time * {intervals} + {horizon - 1}) div {horizon}"))
-    rows = followup.select(month.alias("month"), "event")
+    rows = followup.select(month.alias("month"), "event", *([weight] if weight else []))
     m, event = F.col("month"), F.col("event")
     cells = [
         F.struct(
             F.lit(i).cast("int").alias("month"),
-            F.count_if(m >= i).cast("bigint").alias("at_risk"),
-            F.count_if((m == i) & (event == 1)).cast("bigint").alias("observed"),
-            F.count_if((m == i) & (event == 0)).cast("bigint").alias("censored"),
+            count_where(m >= i, weight).cast("bigint").alias("at_risk"),
+            count_where((m == i) & (event == 1), weight).cast("bigint").alias("observed"),
+            count_where((m == i) & (event == 0), weight).cast("bigint").alias("censored"),
         )
         for i in range(1, intervals + 1)
     ]

@@ -30,16 +30,17 @@ class StudyReport:
         return folder
 
 
-def curves_by_group(rows: DataFrame, group: str, include_all: bool = False) -> DataFrame:
+def curves_by_group(rows: DataFrame, group: str, include_all: bool = False, weight: str | None = None) -> DataFrame:
     """``kaplan_meier_ci`` per value of ``group`` (as text), optionally with an 'all' group.
 
-    Each row is exploded into its groups before the one reducing shuffle, so the whole population
-    and its subgroups are computed together.
+    Each row is exploded into its groups before the reducing shuffle, so the whole population and
+    its subgroups are computed together.
     """
     label = F.col(group).cast("string")
     labels = F.array(F.lit("all"), label) if include_all else F.array(label)
-    exploded = rows.select(F.explode(labels).alias("group_value"), "time", "event").where(F.col("group_value").isNotNull())
-    return survival.kaplan_meier_ci(exploded, "group_value")
+    carried = ["time", "event"] + ([weight] if weight else [])
+    exploded = rows.select(F.explode(labels).alias("group_value"), *carried).where(F.col("group_value").isNotNull())
+    return survival.kaplan_meier_ci(exploded, "group_value", weight=weight)
 
 
 def survival_study(
@@ -55,23 +56,25 @@ def survival_study(
 ) -> StudyReport:
     """Curves with bands by ``group`` within ``population``, with risk table, outcomes and tests.
 
-    The population's follow-up rows are checkpointed once, so every output reads one small
-    materialised table instead of re-deriving it from the cohort.
+    The population's patients are reduced once to counts per (group, day, event), at most a few
+    hundred rows per group, and checkpointed; every curve, table and test then reads those counts
+    instead of the patient rows.
     """
     rows = followup_rows if population is None else followup_rows.where(population)
     checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    report = StudyReport(name, curves_by_group(rows, group, include_all))
-    report.outputs["risk_table"] = survival.risk_table(rows, group, ticks)
+    counts = rows.groupBy(group, "time", "event").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    w = "w"
+    report = StudyReport(name, curves_by_group(counts, group, include_all, weight=w))
+    report.outputs["risk_table"] = survival.risk_table(counts, group, ticks, weight=w)
     if life_table:
-        report.outputs["life_table"] = survival.life_table(rows)
+        report.outputs["life_table"] = survival.life_table(counts, weight=w)
     if two_group_tests:
-        report.outputs["outcome_table"] = describe.outcome_table(rows, group)
-        report.outputs["outcome_crosstab"] = describe.outcome_crosstab(rows, group, group_name=group)
-        report.outputs["chi_square_test"] = inference.chi_square(rows, group)
-        report.outputs["logrank_test"] = inference.logrank_test(spark, rows, [group])
+        report.outputs["outcome_table"] = describe.outcome_table(counts, group, weight=w)
+        report.outputs["outcome_crosstab"] = describe.outcome_crosstab(counts, group, group_name=group, weight=w)
+        report.outputs["chi_square_test"] = inference.chi_square(counts, group, weight=w)
+        report.outputs["logrank_test"] = inference.logrank_test(spark, counts, [group], weight=w)
     else:
-        report.outputs["multigroup_logrank"] = inference.logrank(spark, rows, group)
+        report.outputs["multigroup_logrank"] = inference.logrank(spark, counts, group, weight=w)
     return report
 
 

@@ -107,3 +107,23 @@ def test_chi_square_against_hand_formula(spark):
     assert result.dof == 2
     assert result.statistic == pytest.approx(stat, abs=1e-9)
     assert result.statistic_uncorrected == pytest.approx(stat, abs=1e-9)
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_counted_rows_give_the_same_results(spark, rows):
+    raw = frame(spark, rows)
+    counted = raw.groupBy("g", "time", "event").count().withColumnRenamed("count", "w")
+    a = sorted(tuple(r) for r in survival.kaplan_meier_ci(raw, "g").collect())
+    b = sorted(tuple(r) for r in survival.kaplan_meier_ci(counted, "g", weight="w").collect())
+    assert a == b
+    assert sorted(map(tuple, survival.risk_table(raw, "g", [0, 10, 30]).collect())) == sorted(
+        map(tuple, survival.risk_table(counted, "g", [0, 10, 30], weight="w").collect())
+    )
+    assert survival.life_table(raw).collect() == survival.life_table(counted, weight="w").collect()
+    one = inference.logrank(spark, raw, "g").first()
+    two = inference.logrank(spark, counted, "g", weight="w").first()
+    assert one.statistic == pytest.approx(two.statistic, abs=1e-9)
+    c1 = inference.chi_square(raw, "g").first()
+    c2 = inference.chi_square(counted, "g", weight="w").first()
+    assert (c1.statistic, c1.dof) == pytest.approx((c2.statistic, c2.dof), abs=1e-9)
