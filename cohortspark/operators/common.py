@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: size-checked broadcasts, flag maxima and long layouts."""
+"""Helpers shared by the operators: 0/1 flags, flag maxima and (weighted) conditional counts."""
 
 from __future__ import annotations
 
@@ -42,8 +42,3 @@ def any_of(columns) -> Column:
     """1 when the listed 0/1 columns sum to at least 1 (nulls count as 0)."""
     total = sum((F.coalesce(F.col(c), F.lit(0)) for c in columns), F.lit(0))
     return flag(total >= 1)
-
-
-def rows_from_structs(df: DataFrame, structs, keep=()) -> DataFrame:
-    """Turn one wide row into several rows: ``structs`` are Column structs with equal fields."""
-    return df.select(*keep, F.inline(F.array(*structs)))

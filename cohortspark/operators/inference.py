@@ -157,3 +157,65 @@ def chi_square_test(followup: DataFrame, groupings) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+STRATIFIED_SCHEMA = "stratum STRING, groups INT, statistic DOUBLE, dof INT"
+
+
+def stratified_logrank(
+    spark: SparkSession, followup: DataFrame, group: str, stratum: str, weight: str | None = None
+) -> DataFrame:
+    """Log-rank across ``group`` within each value of ``stratum``, and the stratified test.
+
+    Risk sets are pooled within a stratum only. One job pivots the rows to (stratum, time) by
+    group, builds risk sets with a reverse cumulative window per stratum and sums Z and V per
+    stratum; the stratified statistic uses the sums of Z and V over strata. Within a stratum only
+    the groups present there count; the stratified test uses every group present anywhere.
+    """
+    rows = followup.where(F.col(group).isNotNull() & F.col(stratum).isNotNull())
+    values = _group_values(rows, group)
+    k = len(values)
+    names = [str(v) for v in values]
+    if k == 0:
+        return spark.createDataFrame([], STRATIFIED_SCHEMA).withColumn("p_value", F.lit(None).cast("double"))
+    wide = (
+        rows.groupBy(stratum, "time")
+        .pivot(group, values)
+        .agg(count_where(F.col("event") == 1, weight).alias("d"), count_rows(weight).alias("n"))
+        .na.fill(0)
+    )
+    later_first = Window.partitionBy(stratum).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = wide.select(
+        stratum,
+        "time",
+        *[F.col(f"`{v}_d`").cast("double").alias(f"d{i}") for i, v in enumerate(names)],
+        *[F.col(f"`{v}_n`").cast("double").alias(f"m{i}") for i, v in enumerate(names)],
+        *[F.sum(F.col(f"`{v}_n`")).over(later_first).cast("double").alias(f"n{i}") for i, v in enumerate(names)],
+    )
+    N = sum((F.col(f"n{i}") for i in range(k)), F.lit(0.0))
+    D = sum((F.col(f"d{i}") for i in range(k)), F.lit(0.0))
+    pooled = at_risk.withColumns({"N": N, "D": D})
+    N, D = F.col("N"), F.col("D")
+    death_time = D > 0
+    scale = F.when(N > 1, D * (N - D) / (N - F.lit(1.0))).otherwise(F.lit(0.0))
+    aggs = [F.sum(F.col(f"m{i}")).alias(f"size{i}") for i in range(k)]
+    aggs += [F.sum(F.when(death_time, F.col(f"d{i}") - D * F.col(f"n{i}") / N).otherwise(0.0)).alias(f"z{i}") for i in range(k)]
+    for i in range(k):
+        for j in range(k):
+            kron = F.lit(1.0 if i == j else 0.0)
+            term = scale * (F.col(f"n{i}") / N) * (kron - F.col(f"n{j}") / N)
+            aggs.append(F.sum(F.when(death_time, term).otherwise(0.0)).alias(f"v{i}_{j}"))
+    per_stratum = pooled.groupBy(stratum).agg(*aggs).collect()
+
+    results = []
+    z_all, v_all = np.zeros(k), np.zeros((k, k))
+    for row in sorted(per_stratum, key=lambda r: r[stratum]):
+        z = np.array([row[f"z{i}"] or 0.0 for i in range(k)])
+        v = np.array([[row[f"v{i}_{j}"] or 0.0 for j in range(k)] for i in range(k)])
+        z_all, v_all = z_all + z, v_all + v
+        present = [i for i in range(k) if (row[f"size{i}"] or 0) > 0]
+        statistic, dof = logrank_statistic(z[present], v[np.ix_(present, present)])
+        results.append((str(row[stratum]), len(present), statistic, dof))
+    statistic, dof = logrank_statistic(z_all, v_all)
+    results.append(("stratified", k, statistic, dof))
+    return spark.createDataFrame(results, STRATIFIED_SCHEMA).withColumn("p_value", chi2_sf("statistic", "dof"))

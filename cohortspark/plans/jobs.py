@@ -348,6 +348,12 @@ def multigroup_logrank(spark: SparkSession, folder: str) -> DataFrame:
     return inference.logrank(spark, _followup(spark, folder, "calendar"), "omt_score").select("groups", "statistic", "dof", "p_value")
 
 
+def logrank_by_cv_stratum(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-rank across therapy scores within each cardiovascular-history stratum, and stratified."""
+    rows = _followup(spark, folder, "calendar")
+    return inference.stratified_logrank(spark, rows, "omt_score", "cv_history")
+
+
 def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square tests of one-year death against ICU exposure and cardiovascular history."""
     return inference.chi_square_test(_followup(spark, folder, "calendar"), ["icu_stay_flag", "cv_history"])

@@ -127,3 +127,42 @@ def test_counted_rows_give_the_same_results(spark, rows):
     c1 = inference.chi_square(raw, "g").first()
     c2 = inference.chi_square(counted, "g", weight="w").first()
     assert (c1.statistic, c1.dof) == pytest.approx((c2.statistic, c2.dof), abs=1e-9)
+
+
+def brute_logrank_sums(rows, groups):
+    k = len(groups)
+    z, v = [0.0] * k, [[0.0] * k for _ in range(k)]
+    for t in sorted({r[0] for r in rows}):
+        n = [sum(1 for r in rows if r[2] == g and r[0] >= t) for g in groups]
+        d = [sum(1 for r in rows if r[2] == g and r[0] == t and r[1] == 1) for g in groups]
+        N, D = sum(n), sum(d)
+        if D == 0:
+            continue
+        for i in range(k):
+            z[i] += d[i] - D * n[i] / N
+            for j in range(k):
+                if N > 1:
+                    v[i][j] += D * (N - D) / (N - 1) * (n[i] / N) * ((1.0 if i == j else 0.0) - n[j] / N)
+    return z, v
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 30), st.integers(0, 1), st.integers(0, 2), st.integers(0, 1)), min_size=2, max_size=60))
+def test_stratified_logrank_matches_brute_force(spark, rows):
+    import numpy as np
+
+    df = spark.createDataFrame(rows, "time INT, event TINYINT, g INT, s INT")
+    got = {r.stratum: r for r in inference.stratified_logrank(spark, df, "g", "s").collect()}
+    groups = sorted({r[2] for r in rows})
+    z_all, v_all = np.zeros(len(groups)), np.zeros((len(groups), len(groups)))
+    for s in sorted({r[3] for r in rows}):
+        mine = [(t, e, g) for t, e, g, q in rows if q == s]
+        z, v = brute_logrank_sums(mine, groups)
+        z_all, v_all = z_all + np.array(z), v_all + np.array(v)
+        single = inference.logrank(spark, df.where(f"s = {s}"), "g").first()
+        assert got[str(s)].statistic == pytest.approx(single.statistic, abs=1e-9)
+        assert got[str(s)].dof == single.dof
+    k = len(groups)
+    expected = 0.0 if k < 2 else float(z_all[: k - 1] @ np.linalg.pinv(v_all[: k - 1, : k - 1]) @ z_all[: k - 1])
+    assert got["stratified"].statistic == pytest.approx(expected, abs=1e-9)
+    assert got["stratified"].dof == max(k - 1, 0)
