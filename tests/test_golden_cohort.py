@@ -189,3 +189,29 @@ def test_results_ignore_session_time_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows["UTC"] == rows["Pacific/Kiritimati"] == rows["America/Los_Angeles"]
+
+
+def test_icu_study_outputs_are_saved(spark, calendar, tmp_path):
+    from cohortspark.plans import studies
+
+    report = studies.icu_study(spark, calendar)
+    assert set(report.outputs) == {"risk_table", "life_table", "outcome_table", "outcome_crosstab", "chi_square_test", "logrank_test"}
+    folder = report.save(spark, str(tmp_path))
+    saved = {name: spark.read.parquet(f"{folder}/{name}") for name in report.outputs}
+    assert saved["logrank_test"].first()["statistic"] == pytest.approx(0.002442, abs=1e-6)
+    assert [r["at_risk"] for r in saved["life_table"].orderBy("month").collect()] == [10, 9, 8, 7, 7, 7, 7, 6, 6, 6, 6, 6]
+    outcomes = {r["group_value"]: (r["events"], r["censored"]) for r in saved["outcome_table"].collect()}
+    assert outcomes == {"0": (3, 5), "1": (1, 1), "total": (4, 6)}
+    curves = {(r["group_value"], r["time"]): r["survival"] for r in report.curves.collect()}
+    assert curves[("all", 209)] == pytest.approx(0.6)
+    assert {g for g, _ in curves} == {"all", "0", "1"}
+
+
+def test_omt_study_runs_multigroup_test(spark, calendar):
+    from cohortspark.plans import studies
+
+    report = studies.omt_study(spark, calendar, "study_omt")
+    multi = report.outputs["multigroup_logrank"].first()
+    assert (multi["statistic"], multi["dof"]) == pytest.approx((0.554560, 2), abs=1e-6)
+    ticks = sorted({r["tick"] for r in report.outputs["risk_table"].collect()})
+    assert ticks == [0, 50, 100, 150, 200, 250, 300, 350, 365]
