@@ -257,3 +257,14 @@ def test_code_dictionary_json_with_repeated_and_empty_codes(spark, tmp_path):
     )
     rules = diagnoses.disease_code_rules(read_code_dictionary_json(spark, str(path)))
     assert sorted((r.disease, r.code) for r in rules.collect()) == [("diabetes", "E10"), ("stroke_history", "I61"), ("stroke_history", "Z867")]
+
+
+def test_command_line_lists_and_runs_jobs(spark, tables_small, tmp_path, capsys):
+    from cohortspark.__main__ import available_jobs, main
+
+    assert {"build_cohort", "study_icu", "cox_regression", "streaming_patient_comorbidities"} <= set(available_jobs())
+    assert main(["--list"]) == 0
+    assert "baseline_table" in capsys.readouterr().out
+    out = str(tmp_path / "units")
+    assert main(["unit_icu_flags", tables_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 54
