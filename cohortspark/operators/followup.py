@@ -61,11 +61,12 @@ def followup_raw(cohort: DataFrame, patient: DataFrame | None, rule: str, horizo
     return rows.select("patient_id", time.cast("int").alias("time"), event.cast("tinyint").alias("event"), *carry)
 
 
-def valid_time(rule: str, horizon: int = rules.HORIZON_DAYS) -> Column:
+def valid_time(rule: str, horizon: int = rules.HORIZON_DAYS, time: str = "time") -> Column:
     """The rule's filter: non-null, non-negative times, and at most the horizon for ``last_seen``."""
-    ok = F.col("time").isNotNull() & (F.col("time") >= 0)
+    t = F.col(time)
+    ok = t.isNotNull() & (t >= 0)
     if rule == "last_seen":
-        ok = ok & (F.col("time") <= horizon)
+        ok = ok & (t <= horizon)
     return ok
 
 
@@ -75,22 +76,32 @@ def followup(cohort: DataFrame, patient: DataFrame | None, rule: str, horizon: i
 
 
 def followup_audit(cohort: DataFrame, patient: DataFrame, horizon: int = rules.HORIZON_DAYS) -> DataFrame:
-    """Per rule: cohort rows, missing, negative and zero times, and rows kept by the rule's filter."""
-    parts = []
+    """Per rule: cohort rows, missing, negative and zero times, and rows kept by the rule's filter.
+
+    The three rules' times are computed side by side in one projection and counted in one
+    aggregate, so the cohort is read once.
+    """
+    rows = _last_seen(cohort, patient)
+    times = rows.select(*[_time_event(rule, horizon)[0].cast("int").alias(rule) for rule in RULES])
+    aggs = [F.count(F.lit(1)).alias("rows_before")]
     for rule in RULES:
-        raw = followup_raw(cohort, patient, rule, horizon, carry=[])
-        time = F.col("time")
-        parts.append(
-            raw.agg(
-                F.count(F.lit(1)).alias("rows_before"),
-                F.count_if(time.isNull()).alias("missing_time"),
-                F.count_if(time < 0).alias("negative_time"),
-                F.count_if(time == 0).alias("zero_time"),
-                F.count_if(valid_time(rule, horizon)).alias("rows_after"),
-            ).select(F.lit(rule).alias("rule"), *[F.col(c).cast("bigint").alias(c) for c in
-                                                 ["rows_before", "missing_time", "negative_time", "zero_time", "rows_after"]])
+        t = F.col(rule)
+        aggs += [
+            F.count_if(t.isNull()).alias(f"{rule}__missing"),
+            F.count_if(t < 0).alias(f"{rule}__negative"),
+            F.count_if(t == 0).alias(f"{rule}__zero"),
+            F.count_if(valid_time(rule, horizon, rule)).alias(f"{rule}__kept"),
+        ]
+    wide = times.agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.col("rows_before").cast("bigint").alias("rows_before"),
+            F.col(f"{rule}__missing").cast("bigint").alias("missing_time"),
+            F.col(f"{rule}__negative").cast("bigint").alias("negative_time"),
+            F.col(f"{rule}__zero").cast("bigint").alias("zero_time"),
+            F.col(f"{rule}__kept").cast("bigint").alias("rows_after"),
         )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        for rule in RULES
+    ]
+    return wide.select(F.inline(F.array(*structs)))
