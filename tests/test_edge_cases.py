@@ -268,3 +268,20 @@ def test_command_line_lists_and_runs_jobs(spark, tables_small, tmp_path, capsys)
     out = str(tmp_path / "units")
     assert main(["unit_icu_flags", tables_small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 54
+
+
+def test_saved_cohort_is_reused_until_forgotten(spark, tmp_path):
+    from cohortspark.plans import store
+
+    tables = fixture_tables(spark)
+    folder = str(tmp_path)
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    first = store.saved_cohort(spark, folder)
+    assert first.count() == 10
+    assert store.cohort_parts(spark, folder) is store.cohort_parts(spark, folder)
+    assert store.saved_cohort(spark, folder).inputFiles() == first.inputFiles()
+    parts = store.cohort_parts(spark, folder)
+    store.forget(spark, folder)
+    assert store.cohort_parts(spark, folder) is not parts
+    assert store.saved_cohort(spark, folder).count() == 10
