@@ -159,7 +159,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     paths = _paths(texts, kind, span_words, anchor_words)
-    several = (
+    several = saved(
         paths.groupBy("anchor")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("path").alias("low"), F.max("path").alias("high"))
         .where(F.col("first") < F.col("last"))
@@ -174,7 +174,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     branching = marks.where(F.size("branching") > 0).select("id", "branching")
     edges = saved(_branching_edges(texts.join(branching, "id"), kind, span_words, anchor_words))
-    first = edges.groupBy("edge", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last"))
+    first = saved(
+        edges.groupBy("edge", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last"))
+    )
     late = edges.join(first, ["edge", "check"]).where(F.col("id") > F.col("first")).groupBy("id").agg(F.collect_set("edge").alias("edges"))
     removed = saved(marks.select("id", "repeated").join(late, "id", "left"))
     return _remove(texts.join(removed, "id", "left"), kind, span_words, anchor_words).withColumnRenamed("id", id_col)

@@ -17,7 +17,9 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under the cluster's shared checkpoint folder, and read back.
 
     Cuts the lineage, so a lost executor costs a re-read and not a recomputation, and gives the
-    planner the true size of what follows. The files stay until that folder is cleaned.
+    planner the true size of what follows. A join with a saved table has a shuffle of its own on
+    both sides, which lets adaptive execution split the partition of a frequent key. The files stay
+    until that folder is cleaned.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
