@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     documents = saved(measured.join(classes, same, "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
 
     prefixes = _prefixes(texts, kind, shingle_words, percent, frequency)
-    several = prefixes.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") < F.col("high"))
+    several = saved(prefixes.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") < F.col("high")))
     firsts = documents.where(F.col("id") == F.col("first")).select("id", "n_shingles")
     repeated = saved(prefixes.join(several.select("gram"), "gram", "left_semi").join(firsts, "id"))
     shared = repeated.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") < F.col("high"))
