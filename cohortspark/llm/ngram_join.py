@@ -6,8 +6,8 @@ costs more rows and asks for more shared n-grams, so it lets fewer wrong pairs t
 document picks the ``l`` that promises the least work.
 
 Groups of copies would give a pair for any two members. Instead, documents that share an n-gram are
-compared with one of them at a time, and only pairs that are still in different groups are looked
-at again.
+compared with one of them at a time; of the pairs that are still in different groups after that, only
+those are listed whose digests differ little enough.
 """
 
 from __future__ import annotations
@@ -21,40 +21,46 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.components import components
 from cohortspark.llm.tables import saved
-from cohortspark.llm.words import NON_SPACE, run_hashes, split_words, text_blocks, window_hashes
+from cohortspark.llm.words import NON_SPACE, Words, run_hashes, split_words, text_blocks, window_hashes
 
-#: Counters for the frequency of n-grams, shared by hash; their number bounds what is broadcast.
-COUNTER_BITS = 17
+#: Counters for the frequency of words, shared by hash; their number bounds what is broadcast. An
+#: n-gram is at most as frequent as its rarest word.
+COUNTER_BITS = 18
 MOST_MATCHES = 4
 #: Comparing two documents costs about as much as reading this many prefix rows.
 _COMPARISON_COST = 8.0
-#: Rounds of comparing documents with one other per n-gram, before all pairs left are compared.
-_LEADER_ROUNDS = 5
+#: Rounds of comparing documents with one other per n-gram, before all pairs left are tested.
+_LEADER_ROUNDS = 2
+_DIGEST_WORDS = 8
+_DIGEST = [f"digest_{i}" for i in range(_DIGEST_WORDS)]
 
 
-def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Sorted distinct n-gram hashes of each text; a shorter text is one n-gram, an empty one none."""
-    words = split_words(texts, NON_SPACE)
-    hashes = words.hashes(fold_case=True)
+def _sets(words: Words, hashes: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct n-gram hashes of each text, and the word where each starts first.
+
+    A shorter text is one n-gram, an empty one none.
+    """
     grams = window_hashes(hashes, size)
     whole = run_hashes(hashes, words.first[:-1], words.first[1:])
     for i, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
         if end - first >= size:
-            yield np.unique(grams[first : end - size + 1])
+            found, places = np.unique(grams[first : end - size + 1], return_index=True)
+            yield found, places + first
         else:
-            yield whole[i : i + 1] if end > first else whole[:0]
+            one = slice(i, i + 1 if end > first else i)
+            yield whole[one], words.first[:-1][one]
 
 
 def _signed(values: list | np.ndarray) -> pa.Array:
     return pa.array(np.asarray(values, dtype=np.uint64).view(np.int64))
 
 
-def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def _counter(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
 def _summaries(texts: DataFrame, kind: str, size: int) -> DataFrame:
-    """Per document the size and two checksums of its set; per partition the n-gram counters."""
+    """Per document the size and two checksums of its set; per partition the word counters."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
@@ -62,9 +68,11 @@ def _summaries(texts: DataFrame, kind: str, size: int) -> DataFrame:
         for batch in batches:
             id_type = batch.schema.field("id").type
             for block in text_blocks(batch, "text"):
-                sets = list(_sets(block.column("text"), size))
+                words = split_words(block.column("text"), NON_SPACE)
+                hashes = words.hashes(fold_case=True)
+                counts += np.bincount(_counter(hashes), minlength=len(counts))
+                sets = [grams for grams, _ in _sets(words, hashes, size)]
                 every = np.concatenate(sets)
-                counts += np.bincount(_counter(every), minlength=len(counts))
                 lengths = np.array([len(s) for s in sets])
                 ends = np.cumsum(lengths)
                 sums = []
@@ -85,8 +93,7 @@ def _prefixes(texts: DataFrame, kind: str, size: int, percent: int, frequency: n
     """The prefix of every document: ``gram``, ``id`` and the shared n-grams it ``needs``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequency)
 
-    def prefix(grams: np.ndarray) -> tuple[np.ndarray, int]:
-        weight = shared.value[_counter(grams)]
+    def prefix(grams: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, int]:
         order = np.lexsort((grams, weight))
         common = -(-percent * len(grams) // 100)  # any match shares this many, rounded up
         most = min(MOST_MATCHES, common)
@@ -97,7 +104,12 @@ def _prefixes(texts: DataFrame, kind: str, size: int, percent: int, frequency: n
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
-                found = [prefix(s) if len(s) else (s, 0) for s in _sets(block.column("text"), size)]
+                words = split_words(block.column("text"), NON_SPACE)
+                hashes = words.hashes(fold_case=True)
+                rarest = shared.value[_counter(hashes)]
+                for _ in range(size - 1):
+                    rarest = np.minimum(rarest, np.append(rarest[1:], rarest[-1:]))
+                found = [prefix(grams, rarest[at]) if len(grams) else (grams, 0) for grams, at in _sets(words, hashes, size)]
                 lengths = np.array([len(grams) for grams, _ in found])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -112,14 +124,23 @@ def _prefixes(texts: DataFrame, kind: str, size: int, percent: int, frequency: n
 
 
 def _full_sets(texts: DataFrame, kind: str, size: int) -> DataFrame:
+    """``grams`` of every document, and ``digest_0`` and on: which hash bins hold an odd number of
+    them."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
-                sets = list(_sets(block.column("text"), size))
+                words = split_words(block.column("text"), NON_SPACE)
+                sets = [grams for grams, _ in _sets(words, words.hashes(fold_case=True), size)]
                 offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([block.column("id"), pa.ListArray.from_arrays(offsets, _signed(np.concatenate(sets)))], names=["id", "grams"])
+                bins = np.array([np.bincount((s % np.uint64(64 * _DIGEST_WORDS)).astype(np.int64), minlength=64 * _DIGEST_WORDS) & 1 for s in sets])
+                digests = np.packbits(bins.astype(bool), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("id"), pa.ListArray.from_arrays(offsets, _signed(np.concatenate(sets))), *map(pa.array, digests.T.copy())],
+                    names=["id", "grams", *_DIGEST],
+                )
 
-    return texts.mapInArrow(emit, f"id {kind}, grams array<bigint>")
+    return texts.mapInArrow(emit, f"id {kind}, grams array<bigint>, " + ", ".join(f"{d} bigint" for d in _DIGEST))
 
 
 def _linked(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,7 +152,7 @@ def _linked(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
     def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
         return df.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
-    near = (
+    near = saved(
         pairs.join(side(members, "a", "n_shingles", "needs", "prefix"), "a")
         .join(side(members, "b", "n_shingles", "needs", "prefix"), "b")
         .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
@@ -139,7 +160,7 @@ def _linked(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
         .select("a", "b")
     )
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    compared = near.join(side(sets, "a", "grams"), "a").join(side(sets, "b", "grams"), "b")
+    compared = near.join(side(sets, "a", "grams"), "a").join(near.join(side(sets, "b", "grams"), "b"), ["a", "b"])
     return compared.where(100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b")
 
 
@@ -147,34 +168,46 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _may_be_similar(percent: int) -> Column:
+    """A test of sizes and digests that no similar pair fails.
+
+    Every bin that differs holds an n-gram of only one of the two documents.
+    """
+    differing = sum(F.bit_count(F.col(d).bitwiseXOR(F.col(f"other_{d}"))) for d in _DIGEST)
+    both = F.col("n_shingles") + F.col("other_n_shingles")
+    close = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
+    return close & (differing * (100 + percent) <= both * (100 - percent))
+
+
 def _link_groups(places: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents, though not one for every similar pair.
 
-    ``places`` holds (gram, id, weight) for n-grams that several documents have in their prefix.
+    ``places`` holds (gram, id, weight) for n-grams that several documents have in their prefix. In
+    the first rounds every document meets one other per n-gram, which joins most groups of copies.
+    Then all pairs still in different groups are tested; the join lists only those that pass.
     """
     links = None
     open_places = places.withColumn("component", F.col("id"))
-    for turn in range(_LEADER_ROUNDS + 1):
-        last = turn == _LEADER_ROUNDS
-        if last:
-            other = open_places.select("gram", F.col("id").alias("other"), F.col("component").alias("other_component"))
-            pairs = open_places.join(other, "gram").where((F.col("component") < F.col("other_component")))
-        else:
-            rank = F.struct(F.col("weight") if turn == 0 else F.lit(0), F.xxhash64("id", F.lit(turn)))
-            leaders = open_places.groupBy("gram").agg(F.max_by(F.struct("id", "component"), rank).alias("leader"))
-            pairs = open_places.join(leaders, "gram").select(
-                "id", "component", F.col("leader.id").alias("other"), F.col("leader.component").alias("other_component")
-            ).where(F.col("component") != F.col("other_component"))
-        found = saved(_linked(pairs.select(*_ordered(F.col("id"), F.col("other"))).distinct(), members, sets, percent))
+    for turn in range(_LEADER_ROUNDS):
+        rank = F.struct(F.col("weight") if turn == 0 else F.lit(0), F.xxhash64("id", F.lit(turn)))
+        leaders = open_places.groupBy("gram").agg(F.max_by(F.struct("id", "component"), rank).alias("leader"))
+        pairs = (
+            open_places.join(leaders, "gram")
+            .where(F.col("component") != F.col("leader.component"))
+            .select(*_ordered(F.col("id"), F.col("leader.id")))
+            .distinct()
+        )
+        found = saved(_linked(pairs, members, sets, percent))
         links = found if links is None else links.unionByName(found)
-        if last:
-            return links
-        if turn and found.isEmpty():
-            continue
         groups = components(links)
         labelled = places.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
         split = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") < F.col("high"))
         open_places = saved(labelled.join(split.select("gram"), "gram", "left_semi"))
+    digests = members.select("id", "n_shingles").join(sets.drop("grams"), "id")
+    one = saved(open_places.drop("weight").join(digests, "id"))
+    other = one.select("gram", *[F.col(c).alias(f"other_{c}") for c in one.columns if c != "gram"])
+    apart = one.join(other, (one["gram"] == other["gram"]) & (F.col("component") < F.col("other_component")) & _may_be_similar(percent))
+    return links.unionByName(_linked(apart.select(*_ordered(F.col("id"), F.col("other_id"))).distinct(), members, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,7 +224,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequency = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     for row in summaries.where(F.col("counter").isNotNull()).groupBy("counter").agg(F.sum("count").alias("count")).collect():
         frequency[row["counter"]] = row["count"]
-    frequency = np.maximum(frequency - int(np.median(frequency)), 1)
 
     measured = summaries.where(F.col("n_shingles").isNotNull()).select("id", "n_shingles", "sum_a", "sum_b")
     same = ["n_shingles", "sum_a", "sum_b"]
