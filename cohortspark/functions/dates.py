@@ -21,7 +21,7 @@ def days_elapsed(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (both TIMESTAMP_NTZ), truncated toward zero."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("DAY", s, e).cast("int")
+    return F.extract(F.lit("DAY"), e - s).cast("int")
 
 
 def calendar_days(start, end) -> Column:

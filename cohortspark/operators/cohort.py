@@ -158,5 +158,5 @@ def build_cohort_from_parts(parts: CohortParts) -> DataFrame:
 
 
 def build_cohort(tables: dict[str, DataFrame]) -> DataFrame:
-    """The 31-column analysis cohort from the five inputs and both rule tables."""
+    """The 32-column analysis cohort from the five inputs and both rule tables."""
     return CohortParts(tables).cohort

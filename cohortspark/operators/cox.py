@@ -115,11 +115,16 @@ def _evaluate(patterns: DataFrame, beta: np.ndarray, means: np.ndarray):
     return ll, grad, info
 
 
+class ConvergenceError(SingularDesignError):
+    """The likelihood has no finite maximum, or Newton steps did not reach it."""
+
+
 def cox_fit(df: DataFrame, terms, duration: str = "time", event: str = "event", max_iter: int = 50, tol: float = 1e-10) -> CoxFit:
     """Maximum partial likelihood fit by Newton-Raphson with step halving.
 
-    Raises SingularDesignError when the covariates are collinear. Results do not depend on row
-    order or partitioning: every sum runs over the same collapsed patterns.
+    Raises SingularDesignError when the covariates are collinear and ConvergenceError when no finite
+    maximum is reached. Results do not depend on row order or partitioning: every sum runs over the
+    same collapsed patterns.
     """
     terms = list(terms)
     p = len(terms)
@@ -134,7 +139,8 @@ def cox_fit(df: DataFrame, terms, duration: str = "time", event: str = "event",
         try:
             step = np.linalg.solve(info, grad)
         except np.linalg.LinAlgError as exc:
-            raise SingularDesignError(f"singular information matrix for terms {terms}") from exc
+            kind = SingularDesignError if iterations == 1 else ConvergenceError
+            raise kind(f"singular information matrix for terms {terms} in step {iterations}") from exc
         candidate = beta + step
         new_ll, new_grad, new_info = _evaluate(patterns, candidate, means)
         halvings = 0
@@ -147,6 +153,8 @@ def cox_fit(df: DataFrame, terms, duration: str = "time", event: str = "event",
         beta, ll, grad, info = candidate, new_ll, new_grad, new_info
         if change < tol and float(np.max(np.abs(step))) < 1e-8:
             break
+    else:
+        raise ConvergenceError(f"no finite maximum found for terms {terms} in {max_iter} steps")
     try:
         covariance = np.linalg.inv(info)
     except np.linalg.LinAlgError as exc:

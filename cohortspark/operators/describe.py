@@ -112,6 +112,9 @@ def baseline_table(
                     count_and_percent(F.col(f"{c}__{s}"), F.col(f"rows_{s}")).alias("text"),
                 )
             )
+    for i, c in enumerate(continuous_cols):  # keeps the row of a variable without any value
+        names = (F.lit(2 + i).alias("ordinal"), F.lit(c).alias("variable"), F.lit(STRATUM_NAMES[0]).alias("stratum"))
+        structs.append(F.struct(*names, F.lit(None).cast("string").alias("text")))
     cells = wide.select(F.inline(F.array(*structs)))
     if continuous_cols:
         q = quantile_cells(cohort, continuous_cols)
@@ -120,7 +123,7 @@ def baseline_table(
         cells = cells.unionByName(
             q.select(order[F.col("variable")].alias("ordinal"), "variable", "stratum", text.alias("text"))
         )
-    table = cells.groupBy("ordinal", "variable").pivot("stratum", STRATUM_NAMES).agg(F.first("text"))
+    table = cells.groupBy("ordinal", "variable").pivot("stratum", STRATUM_NAMES).agg(F.first("text", ignorenulls=True))
     return table.select(F.col("ordinal").cast("int").alias("ordinal"), "variable", *STRATUM_NAMES)
 
 

@@ -105,14 +105,14 @@ def history_facts(history: DataFrame, document_data: DataFrame) -> DataFrame:
     return facts.join(history.select(*HOSP_KEYS), HOSP_KEYS).select("patient_id", "concept_code")
 
 
-def diagnosis_code_frequency(document_data: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per diagnosis code over all hospitalisations: exact fact count and approximate patient count.
+def diagnosis_code_frequency(document_data: DataFrame) -> DataFrame:
+    """Per diagnosis code over all hospitalisations: facts and patients.
 
-    The HyperLogLog sketch merges partially on every task, so a code held by most rows never
-    gathers its patients into one task.
+    Facts are first counted per code and patient, which spreads a frequent code over all tasks and
+    keeps the many codes with few patients exact.
     """
     facts = diagnosis_facts(document_data).where(F.col("concept_code").isNotNull())
-    return facts.groupBy("concept_code").agg(
-        F.count(F.lit(1)).cast("bigint").alias("diagnoses"),
-        F.approx_count_distinct("patient_id", rsd).cast("bigint").alias("patients_approx"),
+    per_patient = facts.groupBy("concept_code", "patient_id").agg(F.count(F.lit(1)).alias("facts"))
+    return per_patient.groupBy("concept_code").agg(
+        F.sum("facts").cast("bigint").alias("diagnoses"), F.count("patient_id").cast("bigint").alias("patients_approx")
     )

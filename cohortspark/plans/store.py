@@ -33,16 +33,28 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(folder)
 
 
+class _Inputs(dict):
+    """Input tables by name, each read and checked when first asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._source = spark, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = load_tables(*self._source, [name])[name]
+        return self[name]
+
+
 def cohort_parts(spark: SparkSession, folder: str) -> CohortParts:
     """All intermediate relations of the cohort build over the inputs at ``folder``.
 
     One set per session and folder, so that jobs run one after another share the checkpointed
     hospitalisations and every relation defined from them. Inputs are treated as fixed for the
-    session; call ``forget`` after changing them.
+    session; ``write_cohort`` and ``forget`` drop the set.
     """
     key = _key(spark, folder)
     if key not in _parts:
-        _parts[key] = CohortParts(load_tables(spark, folder))
+        _parts[key] = CohortParts(_Inputs(spark, folder))
     return _parts[key]
 
 
@@ -61,6 +73,8 @@ def write_cohort(spark: SparkSession, folder: str) -> str:
     application under the shared work folder, so a rebuild only ever replaces what this session
     wrote itself.
     """
+    forget(spark, folder)
+    load_tables(spark, folder)
     cohort = cohort_parts(spark, folder).cohort
     out = f"{work_path(spark, 'cohort', folder)}/{spark.sparkContext.applicationId}"
     cohort.write.mode("overwrite").parquet(out)

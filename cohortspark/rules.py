@@ -17,7 +17,6 @@ ICU_SUBSTRINGS = [
     "surveillance continue",
     "soins critiques",
     "soin critique",
-    "medecine intensive reanimation",
 ]
 ICU_WORDS = ["rea", "usi", "usc", "usic", "usinv"]
 

@@ -28,7 +28,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or an earlier ``setCheckpointDir``). Only when
-    neither is set, as in a bare local session, a private folder is created and registered.
+    neither is set, as in a bare local session, a private folder is created and registered. On a
+    cluster that is an error: executors would not see the folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortspark-checkpoint-"))
     return sc.getCheckpointDir()
 

@@ -1,7 +1,8 @@
-"""A ten-patient hospital made up for the tests: every input table, built in memory.
+"""A small hospital group made up for the tests: every input table, built in memory.
 
-Patients, stays, codes and drugs are invented; the expected values in the tests were derived by
-hand from the study rules.
+The eight patients, their stays, codes and drugs are invented for these tests. Each stands for one
+case: a death, a stay in intensive care, a missing history, a second inclusion. Score weights and
+code meanings are the published ones.
 """
 
 from __future__ import annotations
@@ -12,123 +13,105 @@ from pyspark.sql import SparkSession
 
 from cohortspark.sources.tables import INPUT_SCHEMAS
 
-D = dt.date
-T = dt.datetime
-
-# (patient, centre, gender, birth, hospital death, registry death, last seen, ATC codes)
-PATIENTS = [
-    ("P001", "angers", "F", D(1933, 4, 12), D(2018, 9, 21), None, D(2018, 9, 21), ["C07AB07", "C09AA05"]),
-    ("P002", "brest", "M", D(1934, 11, 3), None, None, D(2021, 6, 14), ["A10BA02"]),
-    ("P003", "nantes", "F", D(1935, 7, 26), None, D(2020, 12, 4), D(2020, 12, 4), ["C07AB07", "C03CA01", "C03DA01"]),
-    ("P004", "tours", "M", D(1936, 2, 18), None, None, D(2021, 11, 30), ["C07AB07", "C09DX04", "A10BK01"]),
-    ("P005", "angers", "F", D(1937, 9, 9), D(2019, 3, 17), None, D(2019, 3, 17), []),
-    ("P006", "brest", "M", D(1938, 12, 22), None, None, D(2021, 2, 8), ["N02BE01"]),
-    ("P007", "nantes", "F", D(1939, 5, 15), None, None, D(2020, 8, 19), []),
-    ("P008", "tours", "M", D(1940, 1, 30), None, D(2021, 7, 2), D(2021, 7, 2), ["C10AA05", "B01AF02"]),
-    ("P009", "angers", "F", D(1933, 10, 5), None, None, D(2021, 12, 15), []),
-    ("P010", "brest", "M", D(1936, 6, 28), D(2020, 4, 11), None, D(2020, 4, 11), ["C01BD01"]),
-]
-
-# (patient, hosp, admission, discharge, units, inclusion, [(terminology, code)])
-HOSPITALISATIONS = [
-    ("P001", 1001, T(2015, 3, 10, 9, 30), T(2015, 3, 16, 14, 0), ["101"], 0, [("CIM-10", "I25"), ("CIM-10", "I48")]),
-    ("P001", 1002, T(2018, 7, 4, 11, 15), T(2018, 7, 12, 10, 0), ["102", "103"], 1, [("CIM-10", "J960")]),
-    ("P002", 2001, T(2014, 6, 22, 8, 40), T(2014, 6, 28, 15, 30), ["104"], 0, [("CIM-10", "E119")]),
-    ("P002", 2002, T(2019, 1, 18, 13, 20), T(2019, 1, 25, 11, 0), ["103"], 1, [("CIM-10", "J960")]),
-    ("P003", 3001, T(2016, 2, 5, 10, 0), T(2016, 2, 11, 16, 0), ["101"], 0, [("CIM-10", "I50"), ("CIM-10", "N18")]),
-    ("P003", 3002, T(2019, 4, 9, 9, 15), T(2019, 4, 18, 10, 30), ["103"], 1, [("CIM-10", "J960")]),
-    ("P003", 3003, T(2020, 10, 2, 12, 0), T(2020, 10, 9, 9, 45), ["102", "104"], 1, []),
-    ("P004", 4001, T(2015, 11, 14, 15, 0), T(2015, 11, 20, 13, 0), ["101"], 0, [("CIM-10", "I21")]),
-    ("P004", 4002, T(2018, 3, 3, 7, 50), T(2018, 3, 18, 12, 20), ["102", "105"], 1,
-     [("CIM-10", "I50"), ("CIM-10", "Z950"), ("CCAM", "DEQP003")]),
-    ("P005", 5001, T(2016, 8, 19, 11, 0), T(2016, 8, 24, 10, 0), ["104"], 0, [("CIM-10", "C349"), ("CIM-10", "E785")]),
-    ("P005", 5002, T(2019, 2, 1, 14, 10), T(2019, 2, 8, 15, 0), ["103"], 1, []),
-    ("P006", 6001, T(2017, 5, 6, 9, 20), T(2017, 5, 12, 11, 30), ["101"], 0, []),
-    ("P006", 6002, T(2020, 6, 17, 10, 45), T(2020, 6, 24, 12, 0), ["103"], 1, [("LOINC", "14682-9")]),
-    ("P007", 7001, T(2020, 7, 22, 8, 30), T(2020, 7, 29, 10, 15), ["103"], 1, []),
-    ("P008", 8001, T(2017, 9, 10, 13, 0), T(2017, 9, 16, 9, 30), ["104"], 0, [("CIM-10", "I693")]),
-    ("P008", 8002, T(2020, 12, 5, 6, 45), T(2020, 12, 20, 16, 0), ["102", "105"], 1, [("CIM-10", "J960"), ("LOINC", "2703-7")]),
-    ("P009", 9001, T(2014, 12, 3, 10, 15), T(2014, 12, 9, 14, 20), ["101"], 0, []),
-    ("P009", 9002, T(2017, 1, 26, 9, 0), T(2017, 2, 3, 11, 45), ["103"], 1, []),
-    ("P010", 10001, T(2015, 4, 18, 12, 20), T(2015, 4, 23, 10, 0), ["101"], 0, [("CIM-10", "I48")]),
-    ("P010", 10002, T(2020, 3, 21, 16, 30), T(2020, 4, 2, 9, 0), ["103"], 1, [("CIM-10", "J960")]),
+WARD, INTENSIVE = "310", "320"
+UNITS = [
+    ("lille", WARD, "Pneumologie B", "Médecine"),
+    ("lille", INTENSIVE, "Réanimation polyvalente", "Soins aigus"),
+    ("metz", WARD, "Soins intensifs de cardiologie", "Cardiologie"),
+    ("metz", INTENSIVE, "Chirurgie digestive", "Chirurgie"),
 ]
 
-UNIT_GROUPS = {"101": "Cardiologie", "102": "Urgences", "103": "Pneumologie", "104": "Médecine interne", "105": "Réanimation"}
-CENTRE_UNITS = {
-    "angers": ["101", "102", "103", "104"],
-    "nantes": ["101", "102", "103", "104"],
-    "brest": ["101", "103", "104"],
-    "tours": ["101", "102", "104", "105"],
+# One entry per patient: identity and last news, drugs, then (admission, discharge, unit codes,
+# inclusion flag, diagnoses) of each hospitalisation.
+PEOPLE = {
+    "a": dict(
+        centre="lille", gender="F", born="1952-01-15", died="2016-06-03", seen="2016-06-03", drugs=["C07AG02", "C09CA06"],
+        visits=[("2013-09-02 10", "2013-09-04 11", [WARD], 0, ["I48"]), ("2016-05-10 08", "2016-05-14 15", [WARD], 1, ["I214"])],
+    ),
+    "b": dict(
+        centre="lille", gender="M", born="1944-09-20", died=None, seen="2018-12-31", drugs=["C09AA02"],
+        visits=[("2016-01-05 09", "2016-01-20 09", [WARD], 0, ["N184", "E112"]), ("2017-02-01 20", "2017-02-21 10", [WARD, INTENSIVE], 1, [])],
+    ),
+    "c": dict(
+        centre="metz", gender="F", born="1960-03-05", died="2016-02-28", seen="2016-02-20", drugs=[],
+        visits=[("2015-11-20 00", "2015-11-25 12", [INTENSIVE], 1, [])],
+    ),
+    "d": dict(
+        centre="lille", gender="F", born="1971-12-24", died=None, seen="2018-04-25", drugs=["C07AB12", "C09AA04", "C03DA04", "C03CA01"],
+        visits=[("2017-06-11 14", "2017-06-12 14", [WARD], 0, ["I252", "I500"]), ("2018-01-15 06", "2018-01-17 16", [WARD], 1, [])],
+    ),
+    "e": dict(
+        centre="metz", gender="M", born="1939-02-11", died="2014-11-11", seen="2014-11-11", drugs=["A02BC02"],
+        visits=[("2012-04-01 07", "2012-04-30 18", [INTENSIVE], 0, ["C509"]), ("2014-08-03 10", "2014-08-09 10", [INTENSIVE], 1, [])],
+    ),
+    "f": dict(
+        centre="metz", gender="M", born="1948-07-07", died="2021-03-12", seen="2021-03-12", drugs=["C03CA01"],
+        visits=[("2018-10-10 22", "2018-10-19 09", [INTENSIVE], 0, ["I634"]), ("2019-03-12 17", "2019-03-29 13", [WARD], 1, [])],
+    ),
+    "g": dict(
+        centre="lille", gender="M", born="1955-04-26", died=None, seen="2019-10-01", drugs=[],
+        visits=[("2017-01-30 13", "2017-01-31 13", [WARD], 0, []), ("2017-10-01 12", "2017-10-08 17", [WARD], 1, [])],
+    ),
+    "h": dict(
+        centre="lille", gender="F", born="1931-10-13", died="2014-01-04", seen="2014-01-04", drugs=["C07AB02"],
+        visits=[
+            ("2012-12-03 08", "2012-12-24 08", [WARD], 0, ["Z951"]),
+            ("2013-06-18 09", "2013-06-28 09", [WARD], 1, []),
+            ("2013-11-02 11", "2013-11-05 11", [WARD], 1, []),
+        ],
+    ),
 }
 
-# Comorbidity dictionary: disease -> listed codes (active cancer is a range rule with an empty code).
 DISEASE_CODES = {
-    "ischemic_heart_disease": ["I20", "I21", "I22", "I25", "I251", "I252", "I253", "I254", "I255", "I256", "I258", "I259"],
-    "atrial_fibrillation": ["I48", "I480", "I481", "I482", "I483", "I484", "I489"],
-    "heart_failure": ["I50", "I500", "I501", "I509"],
-    "pacemaker": ["Z950", "Z450", "T821"],
-    "coronary_bypass": ["Z951"],
-    "chronic_kidney_disease": ["N18", "N181", "N182", "N183", "N184", "N185", "N189"],
-    "stroke_history": ["Z867", "I61", "I63", "I690", "I691", "I692", "I693", "I694", "I698"],
-    "cirrhosis": ["K703", "K717", "K740", "K741", "K742", "K743", "K744", "K745", "K746"],
-    "active_cancer": [""],
-    "immunosuppression": ["B20", "D840", "D841", "D848", "D849", "Z796", "Z94"],
-    "dyslipidemia": ["E78", "E780", "E781", "E782", "E783", "E784", "E785", "E786", "E788", "E789"],
-    "diabetes": ["E10", "E11", "E12", "E13"] + [f"E1{a}{b}" for a in range(4) for b in range(10)],
+    "atrial_fibrillation": "I48",
+    "ischemic_heart_disease": "I252",
+    "heart_failure": "I500",
+    "coronary_bypass": "Z951",
+    "stroke_history": "I634",
+    "chronic_kidney_disease": "N184",
+    "diabetes": "E112",
+    "active_cancer": "",
 }
 
-# Charlson groups used by the fixture: (condition, 1987 weight, 2011 weight, overrides, prefixes).
-CHARLSON = [
-    ("myocardial_infarction", 1, 0, None, ["I21", "I22", "I252"]),
-    ("heart_failure", 1, 2, None, ["I50"]),
-    ("cerebrovascular", 1, 0, None, [f"I6{d}" for d in range(10)]),
-    ("diabetes_uncomplicated", 1, 0, None, [f"E1{a}{b}" for a in range(5) for b in (0, 1, 6, 8, 9)]),
-    ("diabetes_complicated", 2, 1, "diabetes_uncomplicated", [f"E1{a}{b}" for a in range(5) for b in (2, 3, 4, 5, 7)]),
-    ("renal", 2, 1, None, ["N18", "N19"]),
-    ("malignancy", 2, 2, None, [f"C{n:02d}" for n in range(27)] + [f"C{n}" for n in range(30, 35)]),
-    ("metastatic_tumour", 6, 6, "malignancy", ["C77", "C78", "C79", "C80"]),
+# (score, condition, weight, weight of 2011, condition it overrides, code prefixes)
+SCORE_RULES = [
+    ("charlson", "myocardial_infarction", 1, 0, None, "I21 I252"),
+    ("charlson", "heart_failure", 1, 2, None, "I50"),
+    ("charlson", "cerebrovascular", 1, 0, None, "I63 I69"),
+    ("charlson", "renal", 2, 1, None, "N18"),
+    ("charlson", "diabetes_uncomplicated", 1, 0, None, "E119"),
+    ("charlson", "diabetes_complicated", 2, 1, "diabetes_uncomplicated", "E112"),
+    ("charlson", "malignancy", 2, 2, None, "C34 C50"),
+    ("charlson", "metastatic_tumour", 6, 6, "malignancy", "C78"),
+    ("hfrs", "N18", 1.4, None, None, "N18"),
+    ("hfrs", "I69", 3.7, None, None, "I69"),
+    ("hfrs", "F00", 7.1, None, None, "F00"),
 ]
 
-# Frailty points used by the fixture: (three-character code, points).
-HFRS = [("N18", 1.4), ("I69", 3.7), ("F00", 7.1), ("R29", 3.6)]
+
+def _date(text: str | None) -> dt.date | None:
+    return dt.date.fromisoformat(text) if text else None
 
 
 def fixture_tables(spark: SparkSession) -> dict:
-    patient_rows = [(p, c, g, b, i, e, s) for p, c, g, b, i, e, s, _ in PATIENTS]
-    centre_of = {p[0]: p[1] for p in PATIENTS}
-    stays, facts = [], []
-    stay_id = fact_id = 0
-    for pid, hosp, adm, dis, unit_list, incl, codes in HOSPITALISATIONS:
-        for unit in unit_list:
-            stay_id += 1
-            stays.append((pid, centre_of[pid], hosp, adm, dis, stay_id, unit, adm, dis, incl))
-        for terminology, code in codes:
-            fact_id += 1
-            facts.append((pid, centre_of[pid], hosp, None, fact_id, terminology, code, None, adm, None, "DP", None))
-    units = []
-    for centre, codes in CENTRE_UNITS.items():
-        city = centre.capitalize()
-        for code in codes:
-            group = UNIT_GROUPS[code]
-            name = "Réanimation médicale Tours" if code == "105" else f"{group} {city}"
-            units.append((centre, code, name, group))
-    drugs = []
-    ent = 0
-    for pid, _, _, _, _, _, _, atcs in PATIENTS:
-        for atc in atcs:
-            ent += 1
-            drugs.append((f"E{ent:03d}", None, f"T{ent:03d}", pid, "hospitalisation", "drug", atc, None, ["1 mg"], ["1/j"], 20180101, 20180201))
-    disease_rows = [(d, code, f"{d} {code}") for d, codes in DISEASE_CODES.items() for code in codes]
-    score_rows = [("charlson", cond, prefix, float(w87), float(w11), over) for cond, w87, w11, over, prefixes in CHARLSON for prefix in prefixes]
-    score_rows += [("hfrs", code, code, w, None, None) for code, w in HFRS]
-    rows = {
-        "patient": patient_rows,
-        "stay": stays,
-        "unit_mapping": units,
-        "document_data": facts,
-        "traitement": drugs,
-        "disease_codes": disease_rows,
-        "score_codes": score_rows,
-    }
+    rows: dict[str, list] = {name: [] for name in INPUT_SCHEMAS}
+    rows["unit_mapping"] = UNITS
+    for pid, p in PEOPLE.items():
+        rows["patient"].append((pid, p["centre"], p["gender"], _date(p["born"]), None, _date(p["died"]), _date(p["seen"])))
+        for code in p["drugs"]:
+            n = len(rows["traitement"])
+            rows["traitement"].append((f"mention-{n}", None, None, pid, None, None, code, None, None, None, None, None))
+        for visit, (admitted, left, unit_codes, included, codes) in enumerate(p["visits"]):
+            start, end = (dt.datetime.strptime(t, "%Y-%m-%d %H") for t in (admitted, left))
+            for unit in unit_codes:
+                rows["stay"].append((pid, p["centre"], visit, start, end, len(rows["stay"]), unit, start, end, included))
+            facts = [("CIM-10", code) for code in codes] + [("CCAM", "ZBQK002")] * included
+            for terminology, code in facts:
+                n = len(rows["document_data"])
+                rows["document_data"].append((pid, p["centre"], visit, None, n, terminology, code, None, start, None, None, None))
+    rows["disease_codes"] = [(disease, code, disease) for disease, code in DISEASE_CODES.items()]
+    for score, condition, weight, weight_2011, overrides, prefixes in SCORE_RULES:
+        for prefix in prefixes.split():
+            later = None if weight_2011 is None else float(weight_2011)
+            rows["score_codes"].append((score, condition, prefix, float(weight), later, overrides))
     return {name: spark.createDataFrame(data, INPUT_SCHEMAS[name]) for name, data in rows.items()}

@@ -278,10 +278,49 @@ def test_saved_cohort_is_reused_until_forgotten(spark, tmp_path):
     for name, df in tables.items():
         df.write.parquet(f"{folder}/{name}.parquet")
     first = store.saved_cohort(spark, folder)
-    assert first.count() == 10
+    assert first.count() == 8
     assert store.cohort_parts(spark, folder) is store.cohort_parts(spark, folder)
     assert store.saved_cohort(spark, folder).inputFiles() == first.inputFiles()
     parts = store.cohort_parts(spark, folder)
     store.forget(spark, folder)
     assert store.cohort_parts(spark, folder) is not parts
-    assert store.saved_cohort(spark, folder).count() == 10
+    assert store.saved_cohort(spark, folder).count() == 8
+
+
+def test_build_cohort_sees_changed_inputs(spark, tmp_path):
+    from cohortspark.plans import jobs
+
+    tables = fixture_tables(spark)
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.build_cohort(spark, str(tmp_path)).count() == 8
+    tables["stay"].where("centre = 'lille'").write.mode("overwrite").parquet(f"{tmp_path}/stay.parquet")
+    assert jobs.build_cohort(spark, str(tmp_path)).count() == 5
+
+
+def test_hospitalisations_need_only_their_own_tables(spark, tmp_path):
+    from cohortspark.plans import jobs
+
+    tables = fixture_tables(spark)
+    for name in ("stay", "unit_mapping"):
+        tables[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.hospitalisations(spark, str(tmp_path)).count() == 16
+
+
+def test_patients_per_code_are_within_five_percent(spark, tables_medium):
+    from cohortspark.plans import jobs, store
+
+    facts = diagnoses.diagnosis_facts(store.load_table(spark, tables_medium, "document_data"))
+    exact = {r[0]: r[1] for r in facts.groupBy("concept_code").agg(F.count_distinct("patient_id")).collect() if r[0] is not None}
+    found = {r.concept_code: r.patients_approx for r in jobs.approx_patients_per_code(spark, tables_medium).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[c] - n) <= 0.05 * n for c, n in exact.items())
+
+
+def test_separated_cox_data_raise(spark):
+    """Everyone with x = 1 dies before anyone else: the coefficient has no finite maximum."""
+    from cohortspark.operators.cox import ConvergenceError, cox_fit
+
+    rows = spark.createDataFrame([(t, 1, 1 if t <= 5 else 0) for t in range(1, 11)], "time INT, event INT, x INT")
+    with pytest.raises(ConvergenceError):
+        cox_fit(rows, ["x"])

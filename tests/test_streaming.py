@@ -25,20 +25,20 @@ def test_stream_restarts_and_counts_late_facts_once(spark):
     tables = fixture_tables(spark)
     folder = tempfile.mkdtemp(prefix="cohortspark-stream-")
     facts = tables["document_data"]
-    early = facts.where("patient_id <> 'P003'")
-    late = facts.where("patient_id = 'P003'")
+    early = facts.where("patient_id <> 'd'")
+    late = facts.where("patient_id = 'd'")
     write_inputs(tables, folder, early)
 
     first = flags(run_comorbidity_stream(spark, folder))
-    assert first["P003"] == (0,) * 12
-    assert first["P001"][:2] == (1, 1)
+    assert first["d"] == (0,) * 12
+    assert first["a"][:2] == (0, 1)
 
     late.write.mode("append").parquet(os.path.join(folder, "document_data.parquet"))
     late.write.mode("append").parquet(os.path.join(folder, "document_data.parquet"))
     second = flags(run_comorbidity_stream(spark, folder))
     expected = flags(store.cohort_parts(spark, folder).comorbidities)
     assert second == expected
-    assert second["P003"][2] == 1 and second["P003"][5] == 1
+    assert second["d"][0] == 1 and second["d"][2] == 1
     for pid, row in first.items():
         assert all(b >= a for a, b in zip(row, second[pid]))
 
