@@ -126,7 +126,7 @@ def find_overlaps(
     shared = counted.select("id", F.explode("fingerprints").alias("hash")).join(index.select("hash").distinct(), "hash", "left_semi")
     suspects = saved(shared.groupBy("id").agg(F.collect_set("hash").alias("hashes")))
 
-    suspected = texts.join(suspects, "id")
+    suspected = texts.join(suspects.hint("merge"), "id")  # grows with the corpus, so it is never sent to all tasks
     spans = None
     for size in sorted({row["gram"] for row in windows}):
         reach = span_words - size
