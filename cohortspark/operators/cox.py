@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +20,10 @@ from cohortspark.functions.stats import chi2_sf, normal_two_sided_p
 from cohortspark.session import checkpoint_dir
 
 
+#: Deaths of one day that are weighed together; a day with more is spread over several tasks.
+TIED_DEATHS = 10_000
+
+
 class SingularDesignError(ValueError):
     """A covariate is constant or a linear combination of the others."""
 
@@ -96,7 +99,10 @@ def _evaluate(patterns: DataFrame, beta: np.ndarray, means: np.ndarray):
     later_first = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     risk_cols = ["s0"] + [f"s1_{i}" for i in range(p)] + [f"s2_{i}_{j}" for i, j in _pairs(p)]
     risk = per_time.withColumns({f"R{name}": F.sum(name).over(later_first) for name in risk_cols})
-    deaths = risk.where(F.col("d") > 0).withColumn("j", F.explode(F.sequence(F.lit(0), F.round(F.col("d")).cast("int") - 1)))
+    last = F.round(F.col("d")).cast("bigint") - 1
+    slices = risk.where(F.col("d") > 0).withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(TIED_DEATHS).cast("bigint"))))
+    spread = slices.repartition(patterns.sparkSession.sparkContext.defaultParallelism, "time", "start")
+    deaths = spread.withColumn("j", F.explode(F.sequence("start", F.least(last, F.col("start") + (TIED_DEATHS - 1)))))
     frac = F.col("j") / F.col("d")
     den = F.col("Rs0") - frac * F.col("e0")
     n1 = [F.col(f"Rs1_{i}") - frac * F.col(f"e1_{i}") for i in range(p)]
@@ -183,92 +189,43 @@ def cox_summary(spark: SparkSession, fit: CoxFit, z: float = rules.Z_95) -> Data
     )
 
 
-def concordance(fit: CoxFit, chunk_cells: int = 50_000) -> float:
+def concordance(fit: CoxFit) -> float:
     """Harrell's C over comparable pairs (the shorter time is a death, times differ), exactly.
 
-    Patients collapse to cells of equal (time, linear predictor); no pair of cells is formed.
-    Cells are range-partitioned by predictor into ordered chunks, equal predictors always in one
-    chunk. Pairs across chunks are always concordant and are counted on a dense chunk x day
-    grid with two windows (partitions of one day or one chunk); pairs inside a chunk are counted
-    with a Fenwick tree over the chunk's cells.
+    No pair is formed. Predictors get whole numbers in their order. Of two different numbers, the
+    lower one has a 0 where they first differ in binary, so every pair is counted once: at that bit,
+    among the rows that agree in all higher bits. There, rows are summed per day and the later days
+    are added up. A group holds one row per day at most, however many patients it covers.
     """
-    spark = fit.patterns.sparkSession
-
-    # Defined here so that it is shipped to the executors by value, with no import of this package.
-    def _within_chunk_pairs(cells: pd.DataFrame) -> pd.DataFrame:
-        """Concordant and tied comparable pairs inside one chunk of (time, predictor) cells.
-
-        Times are visited from the latest down; a Fenwick tree over predictor ranks holds the rows
-        already seen (all later), so each death cell asks how many later rows have a lower predictor.
-        """
-        levels = np.unique(cells["eta"].to_numpy())
-        rank = np.searchsorted(levels, cells["eta"].to_numpy()) + 1
-        tree = np.zeros(len(levels) + 1)
-
-        def prefix(i: int) -> float:
-            total = 0.0
-            while i > 0:
-                total += tree[i]
-                i -= i & -i
-            return total
-
-        def add(i: int, value: float) -> None:
-            while i < len(tree):
-                tree[i] += value
-                i += i & -i
-
-        times = cells["time"].to_numpy()
-        deaths = cells["deaths"].to_numpy()
-        rows = cells["n"].to_numpy()
-        order = np.argsort(-times, kind="stable")
-        concordant = tied = 0.0
-        i = 0
-        while i < len(order):
-            j = i
-            while j < len(order) and times[order[j]] == times[order[i]]:
-                j += 1
-            group = order[i:j]
-            for k in group:
-                if deaths[k] > 0:
-                    below = prefix(rank[k] - 1)
-                    concordant += deaths[k] * below
-                    tied += deaths[k] * (prefix(rank[k]) - below)
-            for k in group:
-                add(rank[k], rows[k])
-            i = j
-        return pd.DataFrame({"concordant": [concordant], "tied": [tied]})
-
-    p = len(fit.terms)
-    eta = sum((F.lit(float(fit.coef[i])) * (F.col(f"x{i}") - F.lit(float(fit.means[i]))) for i in range(p)), F.lit(0.0))
+    terms = range(len(fit.terms))
+    eta = sum((F.lit(float(fit.coef[i])) * (F.col(f"x{i}") - F.lit(float(fit.means[i]))) for i in terms), F.lit(0.0))
     cells = fit.patterns.groupBy("time", eta.alias("eta")).agg(
         F.sum(F.col("w") * F.col("event")).alias("deaths"), F.sum("w").alias("n")
     )
-    chunks = max(1, min(4096, -(-cells.count() // chunk_cells)))
-
-    later = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per_time = cells.groupBy("time").agg(F.sum("deaths").alias("d"), F.sum("n").alias("n"))
+    later = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
     comparable = per_time.select((F.col("d") * F.coalesce(F.sum("n").over(later), F.lit(0.0))).alias("c")).agg(F.sum("c")).first()[0] or 0.0
     if comparable == 0:
         return float("nan")
 
-    if chunks == 1:
-        chunked = cells.withColumn("chunk", F.lit(0))
-        across = 0.0
-    else:
-        checkpoint_dir(spark)
-        chunked = cells.repartitionByRange(chunks, "eta").withColumn("chunk", F.spark_partition_id()).checkpoint(eager=True)
-        hist = chunked.groupBy("chunk", "time").agg(F.sum("n").alias("h"), F.sum("deaths").alias("q"))
-        grid = chunked.select("time").distinct().select("time", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-        dense = grid.join(hist, ["chunk", "time"], "left").na.fill(0.0, ["h", "q"])
-        lower_chunks = Window.partitionBy("time").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        later_times = Window.partitionBy("chunk").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        below = dense.withColumn("below", F.coalesce(F.sum("h").over(lower_chunks), F.lit(0.0)))
-        ahead = below.withColumn("ahead", F.coalesce(F.sum("below").over(later_times), F.lit(0.0)))
-        across = ahead.agg(F.sum(F.col("q") * F.col("ahead"))).first()[0] or 0.0
-
-    within = chunked.groupBy("chunk").applyInPandas(_within_chunk_pairs, "concordant DOUBLE, tied DOUBLE")
-    inside = within.agg(F.sum("concordant").alias("c"), F.sum("tied").alias("t")).first()
-    return (across + (inside["c"] or 0.0) + 0.5 * (inside["t"] or 0.0)) / comparable
+    checkpoint_dir(fit.patterns.sparkSession)
+    ranks = cells.select("eta").distinct().orderBy("eta").withColumn("rank", F.monotonically_increasing_id()).checkpoint()
+    used = ranks.agg(F.bit_or("rank")).first()[0]
+    # Equal predictors form groups of their own, in which every later row is a tie.
+    places = [F.struct(F.col("rank").alias("group"), F.lit(-1).alias("bit"), F.lit(True).alias("lower"), F.lit(True).alias("upper"))]
+    for bit in range(used.bit_length()):
+        if used >> bit & 1:
+            upper = F.shiftright("rank", bit) % 2 == 1
+            places.append(F.struct(F.shiftright("rank", bit + 1).alias("group"), F.lit(bit).alias("bit"), (~upper).alias("lower"), upper.alias("upper")))
+    placed = cells.join(ranks, "eta").select("time", "deaths", "n", F.inline(F.array(*places)))
+    days = placed.groupBy("bit", "group", "time").agg(
+        F.sum(F.when(F.col("upper"), F.col("deaths")).otherwise(0.0)).alias("deaths"),
+        F.sum(F.when(F.col("lower"), F.col("n")).otherwise(0.0)).alias("n"),
+    )
+    later = Window.partitionBy("bit", "group").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    pairs = days.select("bit", (F.col("deaths") * F.coalesce(F.sum("n").over(later), F.lit(0.0))).alias("pairs"))
+    agreeing = pairs.agg(F.sum(F.when(F.col("bit") < 0, 0.5).otherwise(1.0) * F.col("pairs"))).first()[0]
+    return agreeing / comparable
 
 
 def cox_model_fit(spark: SparkSession, fit: CoxFit) -> DataFrame:

@@ -91,7 +91,7 @@ def test_curve_without_deaths_stays_at_one(spark):
     assert [(r["time"], r["survival"], r["lower"], r["upper"]) for r in band] == [(0, 1.0, 1.0, 1.0), (5, 1.0, 1.0, 1.0), (9, 1.0, 1.0, 1.0)]
 
 
-def test_concordance_with_many_chunks_matches_brute_force(spark):
+def test_concordance_over_many_partitions_matches_brute_force(spark):
     import random
 
     from cohortspark.operators.cox import concordance
@@ -113,5 +113,9 @@ def test_concordance_with_many_chunks_matches_brute_force(spark):
                     concordant += 1
                 elif eta[xi] == eta[xj]:
                     concordant += 0.5
-    assert concordance(fit, chunk_cells=7) == pytest.approx(concordant / comparable, abs=1e-12)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert concordance(fit) == pytest.approx(concordant / comparable, abs=1e-12)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert concordance(fit) == pytest.approx(concordant / comparable, abs=1e-12)
