@@ -159,6 +159,8 @@ def cox_fit(df: DataFrame, terms, duration: str = "time", event: str = "event",
         beta, ll, grad, info = candidate, new_ll, new_grad, new_info
         if change < tol and float(np.max(np.abs(step))) < 1e-8:
             break
+        if change < tol and float(np.max(np.abs(step) * np.sqrt(np.diag(cov)))) > 0.1:
+            raise ConvergenceError(f"no finite maximum for terms {terms}: coefficients grow while the likelihood stays the same")
     else:
         raise ConvergenceError(f"no finite maximum found for terms {terms} in {max_iter} steps")
     try:
