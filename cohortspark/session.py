@@ -46,6 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, kind: str, source: str) -> str:
-    """A folder under the shared checkpoint folder for tables derived from the inputs at ``source``."""
+    """A folder under the shared checkpoint folder for tables derived from the inputs at ``source``.
+
+    It is the same one for every application with this ``spark.checkpoint.dir``, so that a later one
+    can go on from what an earlier one left.
+    """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/cohortspark/{kind}/{digest}"
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/cohortspark/{kind}/{digest}"
