@@ -40,7 +40,7 @@ def comorbidity_stream(
     facts_path: str,
     history: DataFrame,
     code_rules: DataFrame,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Streaming per-patient disease flags from a file stream of coded facts."""
     reader = spark.readStream.schema(INPUT_SCHEMAS["document_data"]).option("maxFilesPerTrigger", max_files_per_trigger)
