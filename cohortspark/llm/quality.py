@@ -63,16 +63,15 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds[None, :])
 
 
-def fit_ordinal(texts: np.ndarray, features: np.ndarray, grades: np.ndarray, penalty: float = 1e-4, steps: int = 120) -> OrdinalModel:
+def fit_ordinal(texts: np.ndarray, features: np.ndarray, grades: np.ndarray, best_grade: int = 2, penalty: float = 1e-4, steps: int = 120) -> OrdinalModel:
     """Maximum penalised likelihood by gradient steps of adaptive size (Adam).
 
-    Every grade from 0 to the largest must occur; the gaps between thresholds are kept positive by
-    fitting their logarithms.
+    Grades run from 0 to ``best_grade``. One that no text has starts as if half a text had it, which
+    keeps its thresholds finite; the gaps between thresholds stay positive by fitting their logarithms.
     """
-    n, cuts = len(grades), int(grades.max())
-    if len(np.unique(grades)) != cuts + 1:
-        raise ValueError("the training documents lack a grade between 0 and the largest one")
-    tail = 1.0 - np.cumsum(np.bincount(grades))[:-1] / n
+    n, cuts = len(grades), best_grade
+    counts = np.maximum(np.bincount(grades, minlength=cuts + 1), 0.5)
+    tail = 1.0 - np.cumsum(counts)[:-1] / counts.sum()
     start = -np.log(tail / (1.0 - tail))
     params = np.concatenate((np.zeros(1 << FEATURE_BITS), start[:1], np.log(np.maximum(np.diff(start), 1e-3))))
     size = 1 << FEATURE_BITS
@@ -104,12 +103,13 @@ def fit_ordinal(texts: np.ndarray, features: np.ndarray, grades: np.ndarray, pen
     return OrdinalModel(params[:size].astype(np.float32), params[size] + np.concatenate(([0.0], np.cumsum(gaps))))
 
 
-def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_documents: int = MAX_TRAINING_DOCUMENTS) -> OrdinalModel:
-    """Fit the model on rated documents. ``ratings`` holds ``id_col`` and a whole-number ``grade``.
+def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_documents: int = MAX_TRAINING_DOCUMENTS, best_grade: int = 2) -> OrdinalModel:
+    """Fit the model on rated documents. ``ratings`` holds ``id_col`` and a ``grade`` from 0 to ``best_grade``.
 
     At most ``max_documents`` ratings are used, those with the smallest hash of their id; only their
     features come to the driver. Ratings that are null or have no document are ignored; of several
-    for one document, the lowest counts.
+    for one document, the lowest counts. Without any rated document nothing speaks against a text,
+    and the model gives every text the best grade.
     """
     rated = ratings.where(F.col("grade").isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min("grade").cast("int").alias("grade"))
     sample = rated.orderBy(F.xxhash64(id_col), id_col).limit(max_documents)
@@ -132,10 +132,10 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
         .combine_chunks()
     )
     if rows.num_rows == 0:
-        raise ValueError("no rated documents to learn from")
+        return OrdinalModel(np.zeros(1 << FEATURE_BITS, np.float32), np.full(best_grade, -np.inf))
     lists = pa.chunked_array(rows.column("features")).combine_chunks()
     texts = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-    return fit_ordinal(texts, lists.flatten().to_numpy(), rows.column("grade").to_numpy())
+    return fit_ordinal(texts, lists.flatten().to_numpy(), rows.column("grade").to_numpy(), best_grade)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text", accept_grade: int = 2, min_probability: float = 0.5) -> DataFrame:

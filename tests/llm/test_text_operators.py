@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortspark.llm.chat import format_conversations, learned_text, read_turns
 from cohortspark.llm.decontamination import find_overlaps
 from cohortspark.llm.edit_distance import within_edits
@@ -130,6 +131,20 @@ def test_quality_grades_of_unseen_texts(spark):
     assert rows[600]["accepted"]
 
 
+def test_quality_without_some_or_all_grades(spark, docs):
+    good = spark.createDataFrame([(0, 2), (9, 2), (4, None), (None, 0)], "doc_id BIGINT, grade INT")
+    for ratings in (good, good.limit(0)):
+        rows = by_id(grade_documents(docs, train(docs, ratings)))
+        assert len(rows) == len(TEXTS) and rows[0]["accepted"] and rows[9]["accepted"]
+
+
+def test_pipeline_mix_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a b c", "s"), (1, "a b c", "s"), (None, "d e f", "s"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert sorted(mixed.collect(), key=str) == sorted([(*row, 1) for row in rows], key=str)
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/x", "HTTP://WWW.Example.com/en/1?q", "http://example.com/en/", "http://example.com/english", "http://a.net/es", "x", None]
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
