@@ -29,3 +29,10 @@ def calendar_days(start, end) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.datediff(e, s)
+
+
+def hours_between(start: str, end: str) -> Column:
+    """Hours, with fraction, from ``start`` to ``end`` (both TIMESTAMP_NTZ), whatever the time zone."""
+    elapsed = F.col(end) - F.col(start)
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), elapsed).cast("double") for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (((days * 24 + hours) * 60 + minutes) * 60 + seconds) / 3600

@@ -81,8 +81,11 @@ def _check_rank(cov: np.ndarray, terms) -> None:
         )
 
 
-def _evaluate(patterns: DataFrame, beta: np.ndarray, means: np.ndarray):
-    """Efron partial log-likelihood, score and information at ``beta`` (centred covariates)."""
+def _weighed_deaths(patterns: DataFrame, beta: np.ndarray, means: np.ndarray) -> DataFrame:
+    """One row per death with the sums of its risk set at ``beta`` (centred covariates).
+
+    The ``j``-th of ``d`` deaths of a day takes j/d off the weights of that day's deaths (Efron).
+    """
     p = len(beta)
     xc = [F.col(f"x{i}") - F.lit(float(means[i])) for i in range(p)]
     eta = sum((F.lit(float(beta[i])) * xc[i] for i in range(p)), F.lit(0.0))
@@ -102,7 +105,13 @@ def _evaluate(patterns: DataFrame, beta: np.ndarray, means: np.ndarray):
     last = F.round(F.col("d")).cast("bigint") - 1
     slices = risk.where(F.col("d") > 0).withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(TIED_DEATHS).cast("bigint"))))
     spread = slices.repartition(patterns.sparkSession.sparkContext.defaultParallelism, "time", "start")
-    deaths = spread.withColumn("j", F.explode(F.sequence("start", F.least(last, F.col("start") + (TIED_DEATHS - 1)))))
+    return spread.withColumn("j", F.explode(F.sequence("start", F.least(last, F.col("start") + (TIED_DEATHS - 1)))))
+
+
+def _evaluate(patterns: DataFrame, beta: np.ndarray, means: np.ndarray):
+    """Efron partial log-likelihood, score and information at ``beta`` (centred covariates)."""
+    p = len(beta)
+    deaths = _weighed_deaths(patterns, beta, means)
     frac = F.col("j") / F.col("d")
     den = F.col("Rs0") - frac * F.col("e0")
     n1 = [F.col(f"Rs1_{i}") - frac * F.col(f"e1_{i}") for i in range(p)]
@@ -243,3 +252,46 @@ def cox_model_fit(spark: SparkSession, fit: CoxFit) -> DataFrame:
         "rows", "events", "log_likelihood", "aic", "lr_statistic", "lr_dof",
         chi2_sf("lr_statistic", "lr_dof").alias("lr_p_value"), "concordance",
     )
+
+
+def scaled_residuals(fit: CoxFit) -> DataFrame:
+    """Scaled Schoenfeld residuals ``s0``, ``s1``, ... of all deaths by ``time``.
+
+    Deaths of one day with equal covariates have equal residuals and are one row, ``w`` times.
+    """
+    p = len(fit.terms)
+    frac = F.col("j") / F.col("d")
+    weight = F.col("Rs0") - frac * F.col("e0")
+    expected = _weighed_deaths(fit.patterns, fit.coef, fit.means).groupBy("time").agg(
+        *[F.avg((F.col(f"Rs1_{i}") - frac * F.col(f"e1_{i}")) / weight).alias(f"mean{i}") for i in range(p)]
+    )
+    residual = [F.col(f"x{i}") - F.lit(float(fit.means[i])) - F.col(f"mean{i}") for i in range(p)]
+    scale = fit.events * fit.covariance
+    scaled = [sum((F.lit(float(scale[k, i])) * residual[i] for i in range(p)), F.lit(0.0)).alias(f"s{k}") for k in range(p)]
+    return fit.patterns.where("event = 1").join(expected, "time").select("time", "w", *scaled)
+
+
+def proportional_hazards_test(spark: SparkSession, fit: CoxFit) -> DataFrame:
+    """Per term, whether its effect changes with time: scaled residuals of all deaths against time.
+
+    Correlation, statistic and p-value are null when all deaths share one time.
+    """
+    residuals = scaled_residuals(fit)
+    terms = range(len(fit.terms))
+    mean_time = residuals.agg(F.sum(F.col("w") * F.col("time")) / F.sum("w")).first()[0]
+    w, late = F.col("w"), F.col("time") - F.lit(mean_time)
+    sums = [F.sum(w * late * late).alias("time")]
+    for k in terms:
+        s = F.col(f"s{k}")
+        sums += [F.sum(w * s).alias(f"sum{k}"), F.sum(w * s * s).alias(f"square{k}"), F.sum(w * late * s).alias(f"cross{k}")]
+    total = residuals.agg(*sums).first()
+    rows = []
+    for k in terms:
+        spread = total[f"square{k}"] - total[f"sum{k}"] ** 2 / fit.events
+        correlation = statistic = None
+        if total["time"] > 0:
+            correlation = float(total[f"cross{k}"] / np.sqrt(total["time"] * spread)) if spread > 0 else None
+            statistic = float(total[f"cross{k}"] ** 2 / (fit.events * fit.covariance[k, k] * total["time"]))
+        rows.append((fit.terms[k], fit.events, correlation, statistic))
+    df = spark.createDataFrame(rows, "term STRING, deaths BIGINT, correlation DOUBLE, statistic DOUBLE")
+    return df.withColumn("p_value", chi2_sf(F.col("statistic"), F.lit(1)))

@@ -12,6 +12,11 @@ from cohortspark.operators.common import fill_flags, max_flag
 from cohortspark.operators.episodes import HOSP_KEYS
 
 
+def casings(lower: str) -> list[str]:
+    """Every casing of an ASCII word, for an ``IN`` list that Spark pushes down to the scan."""
+    return sorted("".join(chars) for chars in itertools.product(*[{ch.lower(), ch.upper()} for ch in lower]))
+
+
 def diagnosis_terminologies(
     exact: str = rules.DIAGNOSIS_TERMINOLOGY, lower: str = rules.DIAGNOSIS_TERMINOLOGY_LOWER
 ) -> list[str]:
@@ -20,8 +25,7 @@ def diagnosis_terminologies(
     Listing every casing turns ``lower(t) = 'cim10'`` into an ``IN`` list, which Spark pushes down
     to the Parquet scan; the two tests are equivalent for ASCII letters.
     """
-    casings = {"".join(chars) for chars in itertools.product(*[{ch.lower(), ch.upper()} for ch in lower])}
-    return sorted(casings | {exact})
+    return sorted({*casings(lower), exact})
 
 
 def recode_terminology(document_data: DataFrame, exact: str = rules.DIAGNOSIS_TERMINOLOGY, lower: str = rules.DIAGNOSIS_TERMINOLOGY_LOWER) -> DataFrame:
@@ -116,3 +120,33 @@ def diagnosis_code_frequency(document_data: DataFrame) -> DataFrame:
     return per_patient.groupBy("concept_code").agg(
         F.sum("facts").cast("bigint").alias("diagnoses"), F.count("patient_id").cast("bigint").alias("patients_approx")
     )
+
+
+def missed_disease_codes(patient_codes: DataFrame, code_rules: DataFrame, comorbidities: DataFrame, diseases=rules.DISEASES) -> DataFrame:
+    """Codes that belong to a disease once cleaned and cut to a listed code, but do not set its flag.
+
+    ``patient_codes`` holds distinct (patient_id, concept_code). Cleaning upper-cases a code and
+    removes dots and white space. Per disease and code as written: the patients who have it, and
+    those of them whose flag for the disease is 0.
+    """
+    cleaned = F.regexp_replace(F.upper("concept_code"), r"(?U)[.\s]", "")
+    codes = patient_codes.select("concept_code").distinct().withColumn("cleaned", cleaned).where(F.length("cleaned") > 0)
+    starts = F.transform(F.sequence(F.lit(1), F.length("cleaned")), lambda n: F.substring(F.col("cleaned"), F.lit(1), n))
+    listed = codes.select("concept_code", F.explode(starts).alias("code")).join(code_rules, "code").select("disease", "concept_code")
+    low, high = rules.CANCER_RANGE
+    in_range = F.col("cleaned").rlike(f"^{rules.CANCER_LETTER}[0-9]{{2}}") & F.substring("cleaned", 2, 2).try_cast("int").between(low, high)
+    cancer = codes.where(in_range).select(F.lit(rules.CANCER_DISEASE).alias("disease"), "concept_code")
+    matched = code_rules.select("disease", F.col("code").alias("concept_code"))
+    missed = (
+        listed.unionByName(cancer)
+        .distinct()
+        .where((F.col("disease") != rules.CANCER_DISEASE) | ~F.coalesce(cancer_range_rule(F.col("concept_code")), F.lit(False)))
+        .join(matched, ["disease", "concept_code"], "left_anti")
+    )
+    flagged = F.coalesce(*[F.when(F.col("disease") == d, F.col(d)) for d in diseases])
+    return (
+        patient_codes.join(missed, "concept_code")
+        .join(comorbidities, "patient_id")
+        .groupBy("disease", "concept_code")
+        .agg(F.count(F.lit(1)).alias("patients"), F.count_if(flagged == 0).alias("unflagged_patients"))
+    )

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.dates import hours_between
+
 HOSP_KEYS = ["patient_id", "hosp_id", "centre"]
 HOSP_COLUMNS = HOSP_KEYS + [
     "hosp_admission_datetime",
@@ -62,3 +64,23 @@ def history_hospitalisations(hosps: DataFrame, included: DataFrame) -> DataFrame
     """Flag-0 hospitalisations of included patients; the flag alone defines history, not dates."""
     history = hosps.where(F.col("inclusion_flag") == 0)
     return history.join(included.select("patient_id"), "patient_id", "left_semi").select(*HOSP_COLUMNS)
+
+
+def icu_episodes(stays_with_icu: DataFrame) -> DataFrame:
+    """Continuous intensive-care episodes of each hospitalisation.
+
+    Unit stays that overlap or touch are one episode, also through a chain of stays. Stays without
+    both times, or that end before they start, do not count.
+    """
+    start, end = F.col("unit_admission_datetime"), F.col("unit_discharge_datetime")
+    stays = stays_with_icu.where((F.col("icu_stay") == 1) & (end >= start))
+    in_order = Window.partitionBy(*HOSP_KEYS).orderBy(start, end)
+    latest_end = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(start <= latest_end, 0).otherwise(1)
+    numbered = stays.withColumn("__opens", opens).withColumn(
+        "__episode", F.sum("__opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    episodes = numbered.groupBy(*HOSP_KEYS, "__episode").agg(
+        F.min(start).alias("episode_start"), F.max(end).alias("episode_end"), F.count(F.lit(1)).alias("stays")
+    )
+    return episodes.drop("__episode").withColumn("hours", hours_between("episode_start", "episode_end"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortspark import rules
 from cohortspark.functions.dates import at_midnight, calendar_days, days_elapsed
 from cohortspark.operators.common import any_of
+from cohortspark.operators.patients import patient_vital_status
 
 CARRIED = ["icu_stay_flag", "cv_history", "omt_score"]
 RULES = ["unbounded", "last_seen", "calendar"]
@@ -105,3 +106,19 @@ def followup_audit(cohort: DataFrame, patient: DataFrame, horizon: int = rules.H
         for rule in RULES
     ]
     return wide.select(F.inline(F.array(*structs)))
+
+
+def invalid_followups(index: DataFrame, patient: DataFrame, horizon: int = rules.HORIZON_DAYS) -> DataFrame:
+    """Index patients whose follow-up time is missing, negative or zero, one row per rule, with the
+    dates that cause it. ``followup_audit`` counts the same patients."""
+    deaths = patient_vital_status(patient).select("patient_id", "death_date")
+    rows = _last_seen(index.join(deaths, "patient_id", "left"), patient)
+    times = [F.struct(F.lit(rule).alias("rule"), _time_event(rule, horizon)[0].cast("int").alias("time")) for rule in RULES]
+    time = F.col("time")
+    problem = F.when(time.isNull(), "missing").when(time < 0, "negative").when(time == 0, "zero")
+    return (
+        rows.select("patient_id", "hosp_admission_datetime", "death_date", "last_seen_date", F.inline(F.array(*times)))
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+        .select("rule", "patient_id", "problem", "time", "hosp_admission_datetime", "death_date", "last_seen_date")
+    )

@@ -6,6 +6,8 @@ The patient rows are reduced on the executors; only a vector and a covariance ma
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -159,6 +161,24 @@ def chi_square_test(followup: DataFrame, groupings) -> DataFrame:
     return result
 
 
+def chi_square_expected(followup: DataFrame, groupings, outcome: str = "event") -> DataFrame:
+    """Observed and expected rows of every cell behind ``chi_square_test``, empty cells included."""
+    parts = []
+    for group in groupings:
+        cells = followup.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("group_value")).agg(
+            *[F.count_if(F.col(outcome) == value).alias(f"o{value}") for value in (0, 1)]
+        )
+        whole = Window.partitionBy()
+        totals = cells.withColumns({f"c{value}": F.sum(f"o{value}").over(whole) for value in (0, 1)})
+        row_share = (F.col("o0") + F.col("o1")) / (F.col("c0") + F.col("c1"))
+        cell = [
+            F.struct(F.lit(value).cast("tinyint").alias("event"), F.col(f"o{value}").alias("observed"), (row_share * F.col(f"c{value}")).alias("expected"))
+            for value in (0, 1)
+        ]
+        parts.append(totals.select(F.lit(group).alias("grouping"), F.col("group_value").cast("tinyint").alias("group_value"), F.inline(F.array(*cell))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 STRATIFIED_SCHEMA = "stratum STRING, groups INT, statistic DOUBLE, dof INT"
 
 

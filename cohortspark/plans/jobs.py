@@ -17,8 +17,10 @@ from cohortspark.operators import (
     episodes,
     followup as fu,
     inference,
+    labs,
     patients,
     quality,
+    readmission,
     scores,
     survival,
     treatments,
@@ -69,6 +71,18 @@ def history_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     return store.cohort_parts(spark, folder).history_dx
 
 
+def icu_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous intensive-care episodes of every hospitalisation, with their hours."""
+    t = store.load_tables(spark, folder, ["stay", "unit_mapping"])
+    return episodes.icu_episodes(units.attach_unit_flags(t["stay"].distinct(), units.unit_icu_flags(t["unit_mapping"])))
+
+
+def index_lab_results(spark: SparkSession, folder: str) -> DataFrame:
+    """First numeric result of every lab test of the index hospitalisation."""
+    parts = store.cohort_parts(spark, folder)
+    return labs.first_lab_results(parts.index, parts.tables["document_data"])
+
+
 # Rules, features and scores
 
 
@@ -83,6 +97,12 @@ def hospitalisation_comorbidities(spark: SparkSession, folder: str) -> DataFrame
     return diagnoses.hospitalisation_comorbidities(parts.history_dx, parts.code_rules)
 
 
+def missed_disease_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis codes that exact matching misses, with the patients left unflagged."""
+    parts = store.cohort_parts(spark, folder)
+    return diagnoses.missed_disease_codes(parts.history_codes, parts.code_rules, parts.comorbidities)
+
+
 def patient_comorbidities(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve disease flags per included patient."""
     return store.cohort_parts(spark, folder).comorbidities
@@ -254,6 +274,12 @@ def followup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return fu.followup_audit(store.saved_cohort(spark, folder), store.load_table(spark, folder, "patient"))
 
 
+def followup_invalid_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients behind missing, negative and zero follow-up times, with the dates that cause them."""
+    parts = store.cohort_parts(spark, folder)
+    return fu.invalid_followups(parts.index, parts.tables["patient"])
+
+
 # Follow-up and survival
 
 
@@ -359,6 +385,11 @@ def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     return inference.chi_square_test(_followup(spark, folder, "calendar"), ["icu_stay_flag", "cv_history"])
 
 
+def chi_square_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed and expected patients per cell of the chi-square tests."""
+    return inference.chi_square_expected(_followup(spark, folder, "calendar"), ["icu_stay_flag", "cv_history"])
+
+
 # Cox models
 
 
@@ -394,6 +425,11 @@ def cox_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     return cox.cox_model_fit(spark, cox.cox_fit(_cox_rows(spark, folder, cv_only=True), COX_TERMS))
 
 
+def cox_schoenfeld_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Test of proportional hazards for every term of the Cox study."""
+    return cox.proportional_hazards_test(spark, cox.cox_fit(_cox_rows(spark, folder, cv_only=True), COX_TERMS))
+
+
 def study_cox_omt_furosemide(spark: SparkSession, folder: str) -> DataFrame:
     """Cox study among patients with cardiovascular history; model statistics are saved alongside."""
     fit = cox.cox_fit(_cox_rows(spark, folder, cv_only=True), COX_TERMS)
@@ -462,6 +498,13 @@ def study_icu_cv_by_omt(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, report)
 
 
+def study_readmission(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidence of readmission within a year of discharge, death competing, by intensive-care exposure."""
+    parts = store.cohort_parts(spark, folder)
+    rows = readmission.readmission_followup(parts.index, parts.saved_hospitalisations, parts.vital_status)
+    return readmission.cumulative_incidence(rows)
+
+
 # Streaming
 
 

@@ -79,6 +79,9 @@ CHARLSON_AGE_POINTS = [(80, 4), (70, 3), (60, 2), (50, 1)]
 DIAGNOSIS_TERMINOLOGY = "CIM-10"
 DIAGNOSIS_TERMINOLOGY_LOWER = "cim10"
 
+# Terminology value of laboratory results, in any casing.
+LAB_TERMINOLOGY = "loinc"
+
 # Follow-up horizon of the one-year studies, in days.
 HORIZON_DAYS = 365
 
