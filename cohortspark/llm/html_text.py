@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 Every element of the page's tree gets a density: its characters per tag, lowered where many of them
-belong to links. The subtree whose children have the largest sum of densities holds the article.
-Parts whose density falls below the smallest one on the way from there to the page's body are left
-out, as are elements that by their name or class never hold article text.
+belong to links. The subtree whose children have the largest sum of densities holds the article;
+the title and further sections beside it belong to it too.
+Lists of links whose density falls below the smallest one on the way from there to the page's body
+are left out, as are elements that by their tag or class never hold article text.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _LEFT_OUT_NAMES = frozenset(
     "breadcrumbs footer header masthead notice notices cookie cookies consent popup modal newsletter subscribe comment "
     "comments disqus share sharing social related complementary contentinfo search".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE = frozenset(("body", "html", "#page"))
 _CLOSED_BY = {tag: frozenset({tag}) for tag in ("li", "option", "tr")} | {
     "dt": frozenset({"dt", "dd"}),
     "dd": frozenset({"dt", "dd"}),
@@ -119,6 +122,10 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _parts(element: Element) -> list[Element]:
+    return [child for child in element.children if isinstance(child, Element) and not child.left_out]
+
+
 def measure(elements: list[Element]) -> None:
     """Fill in the composite density of every element, and the sum over its children."""
     for element in reversed(elements):
@@ -141,7 +148,44 @@ def measure(elements: list[Element]) -> None:
             base = math.log(chars / plain * element.link_chars + page_share * chars + math.e)
             ratio = chars / links * tags / max(element.link_tags, 1)
             element.density = chars / tags * math.log(max(ratio, 1.0) + 1e-9) / math.log(base + 1.0)
-        element.density_sum = sum(c.density for c in element.children if isinstance(c, Element) and not c.left_out)
+        element.density_sum = sum(c.density for c in _parts(element) if c.name not in _INLINE)
+
+
+def _is_link_list(element: Element) -> bool:
+    """Whether a block holds several links and nothing else; a linked heading is no list."""
+    return element.name not in _INLINE and element.name not in _HEADINGS and element.link_tags > 1 and element.chars == element.link_chars
+
+
+def _has_title(element: Element) -> bool:
+    return any(e.name == "h1" and e.chars for e in _in_order(element))
+
+
+def _article(best: Element) -> list[Element]:
+    """``best`` and what belongs to it, in page order.
+
+    That is all of an ``article`` element around it. Without one, it is the headings before it, all
+    from the title on if that comes before, and blocks beside it that are about as dense:
+    paragraphs, and sections that are not much smaller.
+    """
+    node = best
+    while node is not None:
+        if node.name == "article":
+            return [node]
+        node = node.parent
+    found, node, titled = [best], best, _has_title(best)
+    while node.parent is not None and node.name not in _PAGE:
+        beside = _parts(node.parent)
+        at = next(i for i, part in enumerate(beside) if part is node)
+        like = [
+            part.density >= best.density / 2 and (part.name == "p" or part.density_sum >= best.density_sum / 4) and not _is_link_list(part)
+            for part in beside
+        ]
+        title = at if titled else next((i for i, part in enumerate(beside[:at]) if _has_title(part)), at)
+        titled = titled or title < at
+        before = [part for i, part in enumerate(beside[:at]) if i >= title or like[i] or part.name in _HEADINGS]
+        found = before + found + [part for part, alike in zip(beside[at + 1 :], like[at + 1 :]) if alike]
+        node = node.parent
+    return found
 
 
 def _blocks(element: Element, threshold: float) -> list[str]:
@@ -176,14 +220,11 @@ def main_text(page: str | None) -> str:
     """
     elements = _in_order(parse(page or ""))
     measure(elements)
-    articles = [e for e in elements if e.name == "article" and e.chars]
-    best = max(articles or elements, key=lambda e: e.density_sum)
-    if best.density_sum == 0.0:
-        best = articles[0] if articles else elements[0]
+    best = max(elements, key=lambda e: (e.density_sum, e.name == "article"))
     threshold, node = best.density, best.parent
-    while node is not None and node.name not in ("body", "html", "#page"):
+    while node is not None and node.name not in _PAGE:
         threshold, node = min(threshold, node.density), node.parent
-    return "\n\n".join(_blocks(best, threshold))
+    return "\n\n".join(block for part in _article(best) for block in _blocks(part, threshold))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

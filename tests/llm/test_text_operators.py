@@ -162,3 +162,12 @@ def test_page_text():
     assert main_text(page) == "Title & more\n\nFirst bold text of the article.\n\nSecond 1 < 2 line."
     assert [main_text(p) for p in (None, "", "<nav>menu</nav>", "<script>x")] == ["", "", "", ""]
     assert not re.search("Buy|Nice|Home", main_text(page))
+
+
+def test_article_is_found_by_density():
+    """Made-up pages with teasers marked as articles, and with an article in two sections."""
+    story = "".join(f"<p>Sentence {i} of the story, with a good many words in it." for i in range(5))
+    card = "<article><h2><a href=x>Teaser</a></h2><p>Read it.</p></article>"
+    lines = [f"Sentence {i} of the story, with a good many words in it." for i in range(5)]
+    assert main_text(f"<body>{card}<div>{card}<div><h1>Title</h1><p>By me</p><div>{story}</div></div></div>{card}").split("\n\n") == ["Title", "By me", *lines]
+    assert main_text(f"<body><div><div><h2>A</h2>{story}</div><div><h2>B</h2>{story}</div></div>").split("\n\n") == ["A", *lines, "B", *lines]
