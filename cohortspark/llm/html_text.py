@@ -23,7 +23,7 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*)(?:>|\Z)""",
     re.S,
 )
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![^\s"'/])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -32,10 +32,10 @@ _INLINE = frozenset(
     "time tt u var wbr".split()
 )
 _LEFT_OUT = frozenset("head nav footer aside form button select dialog menu svg object canvas audio video".split()) | _RAW
+#: Whole class names, roles and ids of page furniture. Longer names, such as entry-header, say nothing.
 _LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner sponsored promo sidebar menu nav navbar navigation breadcrumb "
-    "breadcrumbs footer header masthead notice notices cookie cookies consent popup modal newsletter subscribe comment "
-    "comments disqus share sharing social related complementary contentinfo search".split()
+    "ad ads advert adverts advertisement advertising sponsored promo sidebar menu nav navbar navigation breadcrumb breadcrumbs "
+    "footer masthead cookies popup modal newsletter comment comments disqus sharing complementary contentinfo".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PAGE = frozenset(("body", "html", "#page"))
@@ -62,12 +62,12 @@ class Element:
 
 
 def _is_left_out(name: str, attributes: str, parent: Element) -> bool:
-    if name in _LEFT_OUT or name == "header" and not _inside(parent, "article"):
+    if name in _LEFT_OUT or name == "header" and parent.name in _PAGE:
         return True
-    if name in ("html", "body", "article", "main") or not attributes:
+    if name in _PAGE or name in _HEADINGS or name in _INLINE or name in ("article", "main", "p") or not attributes:
         return False
-    words = {w for value in _CLASS.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    return not words.isdisjoint(_LEFT_OUT_NAMES)
+    named = [(kind.lower(), value.strip("\"'").lower().split()) for kind, value in _NAMES.findall(attributes)]
+    return any(not _LEFT_OUT_NAMES.isdisjoint(words) for kind, words in named if kind != "id" or name != "section")
 
 
 def _inside(element: Element | None, name: str) -> bool:

@@ -171,3 +171,9 @@ def test_article_is_found_by_density():
     lines = [f"Sentence {i} of the story, with a good many words in it." for i in range(5)]
     assert main_text(f"<body>{card}<div>{card}<div><h1>Title</h1><p>By me</p><div>{story}</div></div></div>{card}").split("\n\n") == ["Title", "By me", *lines]
     assert main_text(f"<body><div><div><h2>A</h2>{story}</div><div><h2>B</h2>{story}</div></div>").split("\n\n") == ["A", *lines, "B", *lines]
+
+
+def test_article_parts_with_telling_names_stay():
+    """A made-up article whose parts have names that also occur in names of page furniture."""
+    parts = "<div class='entry-header'><h1>Title</h1></div><section id='related-work'><h2 id='search-methods'>Search</h2><p>Text.</p></section>"
+    assert main_text(f"<article>{parts}<div class='box comments'><p>Nice</div></article>") == "Title\n\nSearch\n\nText."
