@@ -207,7 +207,7 @@ def _blocks(element: Element, threshold: float) -> list[str]:
             waiting.extend(
                 child
                 for child in reversed(node.children)
-                if isinstance(child, str) or child.name in _INLINE or child.density >= threshold or child.chars > child.link_chars
+                if isinstance(child, str) or not _is_link_list(child) or child.density >= threshold
             )
     joined = (" ".join("".join(block).split()) for block in blocks)
     return [block for block in joined if block]

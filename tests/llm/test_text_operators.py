@@ -177,3 +177,11 @@ def test_article_parts_with_telling_names_stay():
     """A made-up article whose parts have names that also occur in names of page furniture."""
     parts = "<div class='entry-header'><h1>Title</h1></div><section id='related-work'><h2 id='search-methods'>Search</h2><p>Text.</p></section>"
     assert main_text(f"<article>{parts}<div class='box comments'><p>Nice</div></article>") == "Title\n\nSearch\n\nText."
+
+
+def test_linked_headings_and_items_stay():
+    """A made-up article with a linked heading, single links, and a list of links to other pages."""
+    link = "<a href=x>%s</a>"
+    parts = f"<h2>{link % 'Title'}</h2><p>Some text of the article.<p>{link % 'One link'}<ul><li>{link % 'Item'}<li>Text</ul>"
+    more = f"<ul>{''.join(f'<li>{link % i}' for i in range(6))}</ul>"
+    assert main_text(f"<article>{parts}{more}</article>") == "Title\n\nSome text of the article.\n\nOne link\n\nItem\n\nText"
