@@ -26,6 +26,8 @@ URL_RULES = (
 
 #: Sources in name order weigh 3, 1, 2, 3, 1, 2, ...
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+#: Words of a mix, as a multiple of all words, and the most copies of a source that it takes.
+MIX_VOLUME, MIX_MAX_REPEATS = 1.5, 2.0
 
 
 def ratings(labels: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take from every document for a corpus of one and a half times its size."""
-    mixed = mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, volume=1.5, max_repeats=2.0)
+    mixed = mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, MIX_VOLUME, MIX_MAX_REPEATS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

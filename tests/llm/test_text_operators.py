@@ -142,7 +142,8 @@ def test_pipeline_mix_of_repeated_and_missing_ids(spark):
     rows = [(1, "a b c", "s"), (1, "a b c", "s"), (None, "d e f", "s"), (2, None, None)]
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
     mixed = corpus_pipeline.mix(spark, docs, "")
-    assert sorted(mixed.collect(), key=str) == sorted([(*row, 1) for row in rows], key=str)
+    assert sorted(mixed.where("copy = 1").collect(), key=str) == sorted([(*row, 1) for row in rows], key=str)
+    assert mixed.where("copy > 1 AND source = 's'").count() > 0  # the mix is larger than its sources
 
 
 def test_url_rules(spark):
