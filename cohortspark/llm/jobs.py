@@ -36,7 +36,7 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without lines that occurred before, give or take one character."""
+    """Documents without lines that occurred before, give or take a twentieth of their characters."""
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

@@ -65,13 +65,20 @@ def test_repeated_passages(docs):
 
 def test_repeated_lines(docs):
     rows = by_id(remove_repeated_lines(docs))
-    assert [rows[i]["lines_removed"] for i in range(10)] == [0, 1, 0, 1, 0, 0, 0, 0, 0, 0]
+    assert [rows[i]["lines_removed"] for i in range(10)] == [0, 1, 1, 1, 0, 0, 0, 0, 0, 0]
     assert (rows[1]["text"], rows[3]["text"], rows[4]["text"]) == ("", OTHER, None)
     typo = docs.where("doc_id = 0").unionByName(docs.where("doc_id = 1").withColumn("text", F.concat(F.lit("x"), "text")))
     assert by_id(remove_repeated_lines(typo))[1]["text"] == ""
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_replaced_words(spark):
+    short = "the quick brown fox jumps over the lazy dog near the river bank"
+    texts = [short, short.replace("fox", "cat"), short.replace("quick brown fox", "tired old horse"), SENTENCE, SENTENCE.replace("word11", "new").replace("word30", "other"), SENTENCE.replace("word1", "term")]
+    rows = by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")))
+    assert [rows[i]["lines_removed"] for i in range(6)] == [0, 1, 0, 0, 1, 0]
+
+
 def test_edit_distance_bound(spark):
     pairs = [("", "", 0), ("", "ab", 2), ("kitten", "sitting", 3), ("abcdef", "bcdefa", 2), ("é😀x", "éx", 1), ("aaaa", "bbbb", 4)]
     df = spark.createDataFrame(pairs, "a STRING, b STRING, distance INT")
