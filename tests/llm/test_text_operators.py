@@ -79,6 +79,13 @@ def test_lines_with_replaced_words(spark):
     assert [rows[i]["lines_removed"] for i in range(6)] == [0, 1, 0, 0, 1, 0]
 
 
+def test_copied_document_with_short_lines(spark):
+    text = f"Title\n{SENTENCE}\n\nShort.\n{OTHER}\nEnd."
+    texts = [text, text, f"Short.\n{SENTENCE[::-1]}\nEnd.", "Short."]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id INT, text STRING, n_chars BIGINT")
+    assert {i: row["text"] for i, row in by_id(corpus_pipeline.drop_repeated_lines(spark, docs, "")).items()} == {0: text, 2: texts[2], 3: texts[3]}
+
+
 def test_edit_distance_bound(spark):
     pairs = [("", "", 0), ("", "ab", 2), ("kitten", "sitting", 3), ("abcdef", "bcdefa", 2), ("é😀x", "éx", 1), ("aaaa", "bbbb", 4)]
     df = spark.createDataFrame(pairs, "a STRING, b STRING, distance INT")
