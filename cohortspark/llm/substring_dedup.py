@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.tables import saved
-from cohortspark.llm.words import NON_SPACE, Words, run_hashes, split_words, text_blocks, window_hashes, window_starts
+from cohortspark.llm.words import NON_SPACE, Words, join_words, run_hashes, split_words, text_blocks, window_hashes, window_starts
 
 _SECOND_HASH = 0x5851F42D4C957F2D
 
@@ -118,7 +118,7 @@ def _remove(marked: DataFrame, kind: str, span: int, anchor: int) -> DataFrame:
                         block.column("id"),
                         pa.array(words.counts, pa.int64()),
                         pa.array(words.counts - np.diff(np.concatenate(([0], np.cumsum(kept)))[words.first]), pa.int64()),
-                        pa.array(_joined(words, kept), pa.string()),
+                        pa.array(join_words(words, kept), pa.string()),
                     ],
                     names=["id", "n_words", "n_removed", "text"],
                 )
@@ -126,26 +126,6 @@ def _remove(marked: DataFrame, kind: str, span: int, anchor: int) -> DataFrame:
     return marked.mapInArrow(emit, f"id {kind}, n_words bigint, n_removed bigint, text string")
 
 
-def _joined(words: Words, kept: np.ndarray) -> list[str]:
-    """Kept words of each text with one space between them."""
-    texts = []
-    for first, end in zip(words.first[:-1], words.first[1:]):
-        places = np.arange(first, end)[kept[first:end]]
-        if not len(places):
-            texts.append("")
-            continue
-        low = words.starts[first]
-        data = words.data[low : words.ends[end - 1] + 1].copy()
-        inside = np.zeros(len(data) + 1, dtype=np.int8)
-        inside[words.starts[places] - low] += 1
-        inside[words.ends[places] - low] -= 1
-        chosen = np.cumsum(inside[:-1]) > 0
-        gaps = words.ends[places[:-1]] - low
-        data[gaps], chosen[gaps[gaps < len(data)]] = 0x20, True
-        texts.append(data[chosen[: len(data)]].tobytes().decode())
-    return texts
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span_words: int = 20, anchor_words: int = 6) -> DataFrame:
     """Every document without the passages that occurred before.
 

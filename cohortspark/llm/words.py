@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+#: Work arrays take about 80 bytes per byte of text, so this bounds a Python worker's memory.
+BLOCK_BYTES = 1 << 20
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD1342543DE82EF95)
@@ -148,3 +149,23 @@ def window_starts(words: Words, size: int) -> np.ndarray:
     starts = np.arange(max(len(words.starts) - size + 1, 0))
     last = np.repeat(words.first[1:], words.counts)[: len(starts)]
     return starts[starts + size <= last]
+
+
+def join_words(words: Words, kept: np.ndarray) -> list[str]:
+    """Kept words of each text with one space between them."""
+    texts = []
+    for first, end in zip(words.first[:-1], words.first[1:]):
+        places = np.arange(first, end)[kept[first:end]]
+        if not len(places):
+            texts.append("")
+            continue
+        low = words.starts[first]
+        data = words.data[low : words.ends[end - 1] + 1].copy()
+        inside = np.zeros(len(data) + 1, dtype=np.int8)
+        inside[words.starts[places] - low] += 1
+        inside[words.ends[places] - low] -= 1
+        chosen = np.cumsum(inside[:-1]) > 0
+        gaps = words.ends[places[:-1]] - low
+        data[gaps], chosen[gaps[gaps < len(data)]] = 0x20, True
+        texts.append(data[chosen[: len(data)]].tobytes().decode())
+    return texts
