@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from cohortspark.llm.decontamination import find_overlaps, is_contaminated
 from cohortspark.llm.host_rules import apply_host_rules, measure_texts
 from cohortspark.llm.html_text import extract_text
+from cohortspark.llm.lexical_search import rank_documents
 from cohortspark.llm.line_dedup import remove_repeated_lines
 from cohortspark.llm.mixing import mix_sources
 from cohortspark.llm.ngram_join import near_duplicates
+from cohortspark.llm.periodic_runs import collapse_runs
 from cohortspark.llm.quality import grade_documents, train
 from cohortspark.llm.substring_dedup import remove_repeats
 from cohortspark.llm.tables import read_table, saved
@@ -93,3 +98,47 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of twenty words or more that occurred before."""
     left = remove_repeats(read_table(spark, folder, "documents"), span_words=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's tokens, and of the text decoded from them.
+
+    ``tokenizers`` is the folder of the rank file, by default that in the environment variable
+    TOKENIZER_DIR; only the Spark driver reads it.
+    """
+    ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.floor(F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often phrases are repeated over and over in each document: the strongest run, and digests of
+    all runs and of the text without them.
+
+    The strongest run has most periods; of equal ones, the first counts.
+    """
+    found = collapse_runs(docs.select("doc_id", "text"))
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    kind = "struct<start:bigint,length:bigint,period:bigint>"
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", F.reduce("runs", F.lit(None).cast(kind), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
