@@ -24,7 +24,9 @@ from cohortspark.llm.tables import saved
 from cohortspark.llm.words import text_blocks
 
 #: Words at most that are sent to every task.
-MAX_SHARED_WORDS = 1 << 18
+MAX_SHARED_WORDS = 1 << 19
+#: Texts are looked up in the shared words in blocks of this size, as each lookup reads all of them.
+_LOOKUP_BYTES = 4 << 20
 #: Word counts are compared in steps of an eighth of a power of two.
 _STEPS = 8
 
@@ -105,6 +107,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             pieces = pa.chunked_array([split_pieces(block.column("text"))[0] for block in text_blocks(batch, "text")], pa.string())
             found = pieces.value_counts()
+            found = found.take(pc.sort_indices(found.field("values")))  # similar words side by side take less room
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "times"])
 
     return texts.mapInArrow(count, "word string, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
@@ -124,7 +127,7 @@ def _encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def _frequent(words: DataFrame, most: int) -> pa.Table:
-    """The most frequent words and their ids: ``most`` at the most, all of the same count or none."""
+    """The most frequent words and their ids, in that order: ``most`` at the most."""
     step = F.floor(F.log2("times") * _STEPS)
     left, lowest = most, None
     for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
@@ -133,12 +136,19 @@ def _frequent(words: DataFrame, most: int) -> pa.Table:
             break
         lowest = row["step"]
     chosen = words.where(step >= lowest) if lowest is not None else words.limit(0)
-    return chosen.select("word", "ids").toArrow().combine_chunks()
+    return chosen.toArrow().sort_by([("times", "descending"), ("word", "ascending")]).select(["word", "ids"]).combine_chunks()
 
 
 def _pack(codes: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """The codes of every text, compressed: first the low bytes of all, then the next ones, and so on."""
+    codec, parts = pa.Codec("zstd"), codes.astype("<u4").view(np.uint8).reshape(-1, 4)
+    return [codec.compress(parts[a:b].T.tobytes(), asbytes=True) if b > a else b"" for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _unpack(packed: pa.Array, sizes: np.ndarray) -> np.ndarray:
     codec = pa.Codec("zstd")
-    return [codec.compress(codes[a:b], asbytes=True) if b > a else b"" for a, b in zip(cuts[:-1], cuts[1:])]
+    parts = [np.frombuffer(codec.decompress(p.as_py(), int(n) * 4), np.uint8).reshape(4, -1).T for p, n in zip(packed, sizes) if n]
+    return np.ascontiguousarray(np.concatenate(parts)).view("<u4").reshape(-1) if parts else np.empty(0, np.uint32)
 
 
 def _joined(parts: pa.Array, picks: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -170,7 +180,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", _LOOKUP_BYTES):
                 pieces, first, _, rare = split(block.column("text"))
                 at = np.flatnonzero(rare)
                 owner = np.searchsorted(first, at, side="right") - 1
@@ -180,19 +190,18 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", _LOOKUP_BYTES):
                 _, first, known, rare = split(block.column("text"))
                 codes = np.where(rare, 0, known + 1).astype(np.uint32)
                 sizes = pa.array(np.diff(first), pa.int32())
                 yield pa.RecordBatch.from_arrays([*block.columns[1:], sizes, pa.array(_pack(codes, first), pa.binary())], names=[*block.schema.names[1:], "size", "codes"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, codec = frequent.value.column("ids").combine_chunks(), pa.Codec("zstd")
+        shared = frequent.value.column("ids").combine_chunks()
         for batch in batches:
             for block in text_blocks(batch, "codes", 1 << 19):
                 sizes = block.column("size").to_numpy()
-                coded = [codec.decompress(c.as_py(), int(n) * 4, asbytes=True) for c, n in zip(block.column("codes"), sizes) if n]
-                codes = np.frombuffer(b"".join(coded), dtype=np.uint32).astype(np.int64) - 1
+                codes = _unpack(block.column("codes"), sizes).astype(np.int64) - 1
                 others = block.column("others").flatten()
                 codes[codes < 0] = len(shared) + np.arange(len(others))
                 ids = _joined(pa.concat_arrays([shared, others]), codes, np.concatenate(([0], np.cumsum(sizes))))
