@@ -26,7 +26,7 @@ from cohortspark.llm.words import text_blocks
 #: Words at most that are sent to every task.
 MAX_SHARED_WORDS = 1 << 19
 #: Texts are looked up in the shared words in blocks of this size, as each lookup reads all of them.
-_LOOKUP_BYTES = 4 << 20
+_LOOKUP_BYTES = 2 << 20
 #: Word counts are compared in steps of an eighth of a power of two.
 _STEPS = 8
 
@@ -184,9 +184,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                 pieces, first, _, rare = split(block.column("text"))
                 at = np.flatnonzero(rare)
                 owner = np.searchsorted(first, at, side="right") - 1
-                place = at - first[owner]
+                place = (at - first[owner]).astype(">u4")  # high bytes first, so that bytes sort like numbers
                 columns = [block.column(k).take(pa.array(owner)) for k in ("key", "check")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(place, pa.int32()), pieces.take(pa.array(at))], names=["key", "check", "place", "word"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([*map(bytes, place.view("V4"))], pa.binary()), pieces.take(pa.array(at))], names=["key", "check", "place", "word"])
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,12 +208,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                 yield pa.RecordBatch.from_arrays([*block.columns[: len(rest)], ids], names=[*[f.name for f in rest], "ids"])
 
     keyed = [F.xxhash64(text).alias("key"), F.hash(text).alias("check")]
-    rare = docs.select(text.alias("text"), *keyed).mapInArrow(list_rare, "key bigint, check int, place int, word string")
+    rare = docs.select(text.alias("text"), *keyed).mapInArrow(list_rare, "key bigint, check int, place binary, word string")
     others = (
         rare.join(words.select("word", "ids"), "word")
         .groupBy("key", "check")
-        .agg(F.array_sort(F.collect_set(F.struct("place", "ids"))).alias("others"))  # copies of a text list the same
-        .select(F.col("key").alias("__key"), F.col("check").alias("__check"), F.col("others.ids").alias("__others"))
+        .agg(F.sort_array(F.collect_set(F.concat("place", "ids"))).alias("others"))  # copies of a text list the same
+        .select(F.col("key").alias("__key"), F.col("check").alias("__check"), F.transform("others", lambda other: F.substring(other, 5, 1 << 30)).alias("__others"))
     )
     names = [f"column_{i}" for i in range(len(rest))]
     kinds = [f.dataType.simpleString() for f in rest]
