@@ -78,15 +78,22 @@ class CohortParts:
     def code_rules(self) -> DataFrame:
         return diagnoses.disease_code_rules(self.tables["disease_codes"])
 
+    @cached_property
+    def history_facts(self) -> DataFrame:
+        return diagnoses.history_facts(self.history, self.tables["document_data"])
+
     @cached_property
     def diagnosis_features(self) -> DataFrame:
         """Disease flags and both scores of patients with history diagnoses, in one aggregation."""
-        facts = diagnoses.history_facts(self.history, self.tables["document_data"])
-        return scores.patient_diagnosis_features(facts, self.code_rules, self.tables["score_codes"])
+        return scores.patient_diagnosis_features(self.history_facts, self.code_rules, self.tables["score_codes"])
+
+    @cached_property
+    def score_features(self) -> DataFrame:
+        return scores.patient_diagnosis_features(self.history_facts, score_codes=self.tables["score_codes"])
 
     @cached_property
     def comorbidities(self) -> DataFrame:
-        flags = self.diagnosis_features.select("patient_id", *rules.DISEASES)
+        flags = scores.patient_diagnosis_features(self.history_facts, self.code_rules)
         return fill_flags(self.included.join(flags, "patient_id", "left"), rules.DISEASES)
 
     @cached_property
@@ -112,11 +119,11 @@ class CohortParts:
 
     @cached_property
     def charlson(self) -> DataFrame:
-        return scores.charlson_index(self.diagnosis_features, self.included, self.ages)
+        return scores.charlson_index(self.score_features, self.included, self.ages)
 
     @cached_property
     def frailty(self) -> DataFrame:
-        return scores.frailty_score(self.diagnosis_features, self.included)
+        return scores.frailty_score(self.score_features, self.included)
 
     @cached_property
     def therapy(self) -> DataFrame:

@@ -43,8 +43,7 @@ def diagnosis_facts(document_data: DataFrame) -> DataFrame:
 
 def history_diagnoses(history: DataFrame, document_data: DataFrame) -> DataFrame:
     """Distinct codes of each history hospitalisation; one null-code row when it has none."""
-    codes = diagnosis_facts(document_data).distinct()
-    return history.select(*HOSP_KEYS).join(codes, HOSP_KEYS, "left")
+    return history.select(*HOSP_KEYS).join(diagnosis_facts(document_data), HOSP_KEYS, "left").distinct()
 
 
 def disease_code_rules(disease_codes: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ summed as integer tenths so the total does not depend on row order.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark import rules
-from cohortspark.operators.common import any_of
+from cohortspark.operators.common import any_of, max_flag
 
 CODE_COLUMNS = ["patient_id", "concept_code"]
 
@@ -63,82 +66,108 @@ def charlson_age_contribution(index_scores: DataFrame) -> DataFrame:
     )
 
 
-def _charlson_rule_rows(score_codes: DataFrame) -> DataFrame:
-    """Charlson prefix rules joined to their condition's weights and overrides."""
-    charlson = score_codes.where(F.col("score") == "charlson")
-    weights = charlson.groupBy("condition").agg(
-        F.max("weight").alias("w1987"), F.max("weight_2011").alias("w2011"), F.max("overrides").alias("overrides")
-    )
-    return charlson.select("code_prefix", "condition").distinct().join(weights, "condition")
+@dataclass(frozen=True)
+class ScoreRules:
+    """Score rules read from the rule table: what each stands for, and the prefixes that set it.
 
+    Rules are numbered; a patient's rules are the bits set in a few whole numbers.
+    """
 
-def patient_diagnosis_features(codes: DataFrame, code_rules: DataFrame, score_codes: DataFrame, diseases=rules.DISEASES) -> DataFrame:
-    """Disease flags, Charlson 1987 and 2011 and HFRS per patient, in one aggregation.
+    conditions: dict[str, tuple[float, float, str | None]]
+    points: list[tuple[str, int]]
+    prefixes: dict[str, set[int]]
 
-    ``codes`` holds (patient_id, concept_code) rows, repeats allowed. Three lookups on the rule
-    tables (exact disease codes, Charlson prefixes, HFRS three-character codes) each tag the
-    rows, their union is grouped once by patient_id, and maxima and sets make repeats harmless.
-    The sets per patient are bounded by the rule tables (conditions and scored codes).
-    """
-    from cohortspark.operators.diagnoses import cancer_range_rule
+    @property
+    def words(self) -> range:
+        return range(-(-(len(self.conditions) + len(self.points)) // _WORD_BITS))
 
-    empty_str = F.lit(None).cast("string")
-    empty_dbl = F.lit(None).cast("double")
-    empty_long = F.lit(None).cast("long")
+    def holds(self, rule: int) -> Column:
+        return F.shiftright(f"__rules{rule // _WORD_BITS}", rule % _WORD_BITS).bitwiseAND(F.lit(1)) == 1
 
-    lookup = code_rules.select(F.col("code").alias("concept_code"), "disease")
-    disease_rows = codes.join(lookup, "concept_code", "left").select(
-        "patient_id", "concept_code", "disease",
-        empty_str.alias("condition"), empty_dbl.alias("w1987"), empty_dbl.alias("w2011"), empty_str.alias("overrides"),
-        empty_str.alias("code3"), empty_long.alias("tenths"),
-    )
 
-    charlson = score_codes.where(F.col("score") == "charlson")
-    longest = charlson.select(F.max(F.length("code_prefix"))).scalar()
-    prefixes = codes.select(
-        "patient_id",
-        F.explode(F.sequence(F.lit(1), F.least(F.length("concept_code"), longest))).alias("__n"),
-        "concept_code",
-    ).select("patient_id", F.expr("substring(concept_code, 1, __n)").alias("code_prefix"))
-    charlson_rows = prefixes.join(_charlson_rule_rows(score_codes), "code_prefix").select(
-        "patient_id", empty_str.alias("concept_code"), empty_str.alias("disease"),
-        "condition", "w1987", "w2011", "overrides", empty_str.alias("code3"), empty_long.alias("tenths"),
-    )
+#: Rules per whole number.
+_WORD_BITS = 62
 
-    points = (
-        score_codes.where(F.col("score") == "hfrs")
-        .select(F.col("code_prefix").alias("code3"), F.round(F.col("weight") * 10).cast("long").alias("tenths"))
-        .distinct()
-    )
-    hfrs_rows = codes.select("patient_id", F.substring("concept_code", 1, 3).alias("code3")).join(points, "code3").select(
-        "patient_id", empty_str.alias("concept_code"), empty_str.alias("disease"),
-        empty_str.alias("condition"), empty_dbl.alias("w1987"), empty_dbl.alias("w2011"), empty_str.alias("overrides"),
-        "code3", "tenths",
-    )
 
-    tagged = disease_rows.unionByName(charlson_rows).unionByName(hfrs_rows)
-    flags = []
-    for disease in diseases:
-        condition = F.col("disease") == disease
-        if disease == rules.CANCER_DISEASE:
-            condition = condition | cancer_range_rule(F.col("concept_code"))
-        flags.append(F.max(F.when(condition, 1).otherwise(0)).cast("tinyint").alias(disease))
-    grouped = tagged.groupBy("patient_id").agg(
-        *flags,
-        F.collect_set(F.when(F.col("condition").isNotNull(), F.struct("condition", "w1987", "w2011"))).alias("__conds"),
-        F.collect_set("overrides").alias("__cancelled"),
-        F.collect_set(F.when(F.col("code3").isNotNull(), F.struct("code3", "tenths"))).alias("__points"),
-    )
-    kept = F.filter("__conds", lambda c: ~F.array_contains(F.col("__cancelled"), c["condition"]))
-    total = lambda field: F.aggregate(kept, F.lit(0.0), lambda acc, c: acc + F.coalesce(c[field], F.lit(0.0)))
-    tenths = F.aggregate("__points", F.lit(0).cast("long"), lambda acc, p: acc + p["tenths"])
-    return grouped.select(
-        "patient_id",
-        *diseases,
-        F.round(total("w1987")).cast("int").alias("charlson_1987"),
-        F.round(total("w2011")).cast("int").alias("charlson_2011"),
-        (tenths / F.lit(10.0)).alias("hfrs_score"),
-    )
+def read_score_rules(score_codes: DataFrame) -> ScoreRules:
+    """The rules of both scores; the table holds a few hundred rows whatever the size of the cohort.
+
+    A condition has the largest weights that its rows give.
+    """
+    rows = [r for r in score_codes.select("score", "condition", "code_prefix", "weight", "weight_2011", "overrides").distinct().collect() if r["code_prefix"]]
+    conditions: dict[str, tuple[float, float, str | None]] = {}
+    for r in rows:
+        if r["score"] == "charlson" and r["condition"] is not None:
+            w1987, w2011, overrides = conditions.get(r["condition"], (0.0, 0.0, None))
+            conditions[r["condition"]] = max(w1987, r["weight"] or 0.0), max(w2011, r["weight_2011"] or 0.0), max(overrides or "", r["overrides"] or "") or None
+    conditions = dict(sorted(conditions.items()))
+    points = sorted({(r["code_prefix"], int((r["weight"] or 0.0) * 10 + 0.5)) for r in rows if r["score"] == "hfrs"})
+    prefixes: dict[str, set[int]] = {}
+    numbers = {condition: i for i, condition in enumerate(conditions)}
+    for r in rows:
+        if r["score"] == "charlson" and r["condition"] is not None:
+            prefixes.setdefault(r["code_prefix"], set()).add(numbers[r["condition"]])
+    for i, (prefix, _) in enumerate(points, len(conditions)):
+        prefixes.setdefault(prefix, set()).add(i)
+    return ScoreRules(conditions, points, prefixes)
+
+
+def _with_score_rules(codes: DataFrame, found: ScoreRules) -> DataFrame:
+    """``codes`` with the rules that each code sets: one lookup per length of prefix."""
+    words = {k: [] for k in found.words}
+    for length in sorted({len(prefix) for prefix in found.prefixes}):
+        rows = []
+        for prefix, numbers in found.prefixes.items():
+            if len(prefix) == length:
+                rows.append((prefix, *[sum(1 << n % _WORD_BITS for n in numbers if n // _WORD_BITS == k) for k in words]))
+        names = [f"__{length}_{k}" for k in words]
+        lookup = codes.sparkSession.createDataFrame(rows, ", ".join(["__prefix STRING", *[f"{n} BIGINT" for n in names]]))
+        codes = codes.join(F.broadcast(lookup), F.substring("concept_code", 1, length) == F.col("__prefix"), "left").drop("__prefix")
+        for k, name in zip(words, names):
+            words[k].append(F.coalesce(name, F.lit(0)))
+    return codes.withColumns({f"__rules{k}": reduce(Column.bitwiseOR, parts, F.lit(0).cast("bigint")) for k, parts in words.items()})
+
+
+def _score_columns(found: ScoreRules) -> list[Column]:
+    """Charlson 1987 and 2011 and HFRS from a patient's rules."""
+
+    def total(parts: list[tuple[Column, float]]) -> Column:
+        values = F.array(F.lit(0.0), *[F.when(counts, F.lit(float(value))).otherwise(F.lit(0.0)) for counts, value in parts])
+        return F.aggregate(values, F.lit(0.0), lambda sum, value: sum + value)
+
+    names = list(found.conditions)
+    counting = []
+    for i, name in enumerate(names):
+        cancelling = [found.holds(j) for j, other in enumerate(names) if found.conditions[other][2] == name]
+        counting.append(reduce(lambda counts, cancelled: counts & ~cancelled, cancelling, found.holds(i)))
+    scores = [F.round(total([(c, found.conditions[n][year]) for c, n in zip(counting, names)])).cast("int") for year in (0, 1)]
+    tenths = total([(found.holds(i), value) for i, (_, value) in enumerate(found.points, len(names))])
+    return [scores[0].alias("charlson_1987"), scores[1].alias("charlson_2011"), (tenths / F.lit(10.0)).alias("hfrs_score")]
+
+
+def patient_diagnosis_features(codes: DataFrame, code_rules: DataFrame | None = None, score_codes: DataFrame | None = None, diseases=rules.DISEASES) -> DataFrame:
+    """Disease flags, Charlson 1987 and 2011 and HFRS per patient, from one pass over the codes.
+
+    ``codes`` holds (patient_id, concept_code) rows, repeats allowed. Each code is looked up in the
+    small rule tables, and maxima per patient do the rest. Without ``code_rules`` there are no
+    disease flags, without ``score_codes`` no scores.
+    """
+    from cohortspark.operators.diagnoses import cancer_range_rule
+
+    aggregates, columns = [], []
+    if code_rules is not None:
+        lookup = code_rules.groupBy(F.col("code").alias("__code")).agg(*[max_flag(F.col("disease") == d, f"__{d}") for d in diseases])
+        codes = codes.join(lookup, F.col("concept_code") == F.col("__code"), "left").drop("__code")
+        for disease in diseases:
+            found = F.col(f"__{disease}") == 1
+            aggregates.append(max_flag(found | cancer_range_rule(F.col("concept_code")) if disease == rules.CANCER_DISEASE else found, disease))
+        columns += diseases
+    if score_codes is not None:
+        score_rules = read_score_rules(score_codes)
+        codes = _with_score_rules(codes, score_rules)
+        aggregates += [F.bit_or(f"__rules{k}").alias(f"__rules{k}") for k in score_rules.words]
+        columns += _score_columns(score_rules)
+    return codes.groupBy("patient_id").agg(*aggregates).select("patient_id", *columns)
 
 
 def frailty_score(features: DataFrame, included: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def drug_record_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_treatments(spark: SparkSession, folder: str) -> DataFrame:
     """Five drug-class flags per included patient."""
-    return store.cohort_parts(spark, folder).treatments
+    t = store.load_tables(spark, folder, ["stay", "traitement"])
+    return treatments.patient_treatments(t["traitement"], episodes.included_patient_ids(t["stay"]))
 
 
 def patient_vital_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,9 @@ def patient_vital_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_at_index(spark: SparkSession, folder: str) -> DataFrame:
     """Age at the index admission per included patient."""
-    return store.cohort_parts(spark, folder).ages
+    t = store.load_tables(spark, folder, ["stay", "patient"])
+    stays = t["stay"].withColumn("icu_stay", F.lit(None))  # the index does not depend on units
+    return patients.age_at_index(episodes.index_hospitalisations(episodes.hospitalisations(stays)), t["patient"])
 
 
 def score_input_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,7 @@ def check_required_columns(spark: SparkSession, folder: str, tables=None, stored
     ``stored`` may hold footer schemas already read, by table name.
     """
     problems = []
-    for name in tables or CLINICAL_INPUTS:
+    for name in CLINICAL_INPUTS if tables is None else tables:
         schema = (stored or {}).get(name) or file_schema(spark, folder, name)
         found = {f.name: f.dataType for f in schema}
         declared = {f.name: f.dataType for f in _declared(name)}
