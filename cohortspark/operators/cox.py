@@ -46,10 +46,20 @@ def _pairs(p: int):
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
-def collapse_patterns(df: DataFrame, terms, duration: str = "time", event: str = "event") -> DataFrame:
-    """Distinct (time, event, covariates) with their row counts, checkpointed to cut lineage."""
+def collapse_patterns(df: DataFrame, terms, duration: str = "time", event: str = "event", start: str | None = None) -> DataFrame:
+    """Distinct (time, event, covariates) with their row counts, checkpointed to cut lineage.
+
+    Risk sets are sums over all later times. A row that enters at ``start`` is taken out of those up to
+    then by a pattern of that time with a negative count.
+    """
     xs = [F.col(t).cast("double").alias(f"x{i}") for i, t in enumerate(terms)]
     data = df.select(F.col(duration).cast("int").alias("time"), F.col(event).cast("int").alias("event"), *xs)
+    if start is not None:
+        entries = df.where(F.col(start).isNotNull()).select(F.col(start).cast("int").alias("time"), F.lit(0).alias("event"), *xs)
+        entries = entries.groupBy(*entries.columns).agg((-F.count(F.lit(1))).cast("double").alias("w"))
+        counted = data.groupBy(*data.columns).agg(F.count(F.lit(1)).cast("double").alias("w"))
+        checkpoint_dir(df.sparkSession)
+        return counted.unionByName(entries).checkpoint(eager=True)
     patterns = data.groupBy("time", "event", *[f"x{i}" for i in range(len(terms))]).agg(F.count(F.lit(1)).cast("double").alias("w"))
     checkpoint_dir(df.sparkSession)
     return patterns.checkpoint(eager=True)
@@ -60,7 +70,7 @@ def _moments(patterns: DataFrame, p: int):
     aggs = [F.sum(w).alias("n"), F.sum(w * F.col("event")).alias("d")]
     aggs += [F.sum(w * F.col(f"x{i}")).alias(f"m{i}") for i in range(p)]
     aggs += [F.sum(w * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"c{i}_{j}") for i, j in _pairs(p)]
-    row = patterns.agg(*aggs).first()
+    row = patterns.where(w > 0).agg(*aggs).first()
     n = row["n"] or 0.0
     if n == 0:
         raise ValueError("the Cox model has no rows")
@@ -134,16 +144,21 @@ class ConvergenceError(SingularDesignError):
     """The likelihood has no finite maximum, or Newton steps did not reach it."""
 
 
-def cox_fit(df: DataFrame, terms, duration: str = "time", event: str = "event", max_iter: int = 50, tol: float = 1e-10) -> CoxFit:
+def cox_fit(
+    df: DataFrame, terms, duration: str = "time", event: str = "event", max_iter: int = 50, tol: float = 1e-10, start: str | None = None
+) -> CoxFit:
     """Maximum partial likelihood fit by Newton-Raphson with step halving.
 
+    With ``start``, a row is an interval: at risk after ``start`` up to ``duration``, or from the
+    beginning when ``start`` is null. A patient whose covariates change has one row per interval.
+
     Raises SingularDesignError when the covariates are collinear and ConvergenceError when no finite
     maximum is reached. Results do not depend on row order or partitioning: every sum runs over the
     same collapsed patterns.
     """
     terms = list(terms)
     p = len(terms)
-    patterns = collapse_patterns(df, terms, duration, event)
+    patterns = collapse_patterns(df, terms, duration, event, start)
     rows, events, means, cov = _moments(patterns, p)
     _check_rank(cov, terms)
     beta = np.zeros(p)

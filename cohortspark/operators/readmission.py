@@ -9,11 +9,11 @@ from cohortspark import rules
 from cohortspark.operators.episodes import HOSP_KEYS
 
 
-def readmission_followup(index: DataFrame, hosps: DataFrame, deaths: DataFrame, horizon: int = rules.HORIZON_DAYS) -> DataFrame:
-    """Days from index discharge to the first of readmission, death and the horizon, and which it was.
+def _days_to_events(index: DataFrame, hosps: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Days from index discharge to the first ``readmission`` and to ``death``, null where there is none.
 
-    A readmission is another hospitalisation admitted after the index discharge; on the day of a
-    death it comes first. Patients without a discharge, or dead by its day, are left out.
+    A readmission is another hospitalisation admitted after the index discharge. Patients without a
+    discharge, or dead by its day, are left out.
     """
     left = index.join(deaths.select("patient_id", "death_date"), "patient_id", "left").withColumn("start", F.to_date("hosp_discharge_datetime"))
     left = left.where(F.col("start").isNotNull() & (F.col("death_date").isNull() | (F.col("death_date") > F.col("start"))))
@@ -21,12 +21,20 @@ def readmission_followup(index: DataFrame, hosps: DataFrame, deaths: DataFrame,
     itself = F.col("hosp_id").eqNullSafe(F.col("other_hosp_id")) & F.col("centre").eqNullSafe(F.col("other_centre"))
     later = left.join(other, "patient_id").where((F.col("readmitted") > F.col("hosp_discharge_datetime")) & ~itself)
     first = later.groupBy("patient_id").agg(F.to_date(F.min("readmitted")).alias("readmission_date"))
-    days = left.join(first, "patient_id", "left").select(
+    return left.join(first, "patient_id", "left").select(
         "patient_id",
         "icu_stay_flag",
         F.datediff("readmission_date", "start").alias("readmission"),
         F.datediff("death_date", "start").alias("death"),
     )
+
+
+def readmission_followup(index: DataFrame, hosps: DataFrame, deaths: DataFrame, horizon: int = rules.HORIZON_DAYS) -> DataFrame:
+    """Days from index discharge to the first of readmission, death and the horizon, and which it was.
+
+    On the day of a death a readmission comes first.
+    """
+    days = _days_to_events(index, hosps, deaths)
     time = F.least("readmission", "death", F.lit(horizon))
     event = F.when(time == horizon, "none").when(F.col("readmission") == time, "readmission").otherwise("death")
     return days.select("patient_id", "icu_stay_flag", time.alias("time"), event.alias("event"))
@@ -55,3 +63,21 @@ def cumulative_incidence(followup: DataFrame, group: str = "icu_stay_flag") -> D
         F.sum(F.col("free") * F.col("readmissions") / F.col("at_risk")).over(so_far).alias("readmission_incidence"),
         F.sum(F.col("free") * F.col("deaths") / F.col("at_risk")).over(so_far).alias("death_incidence"),
     )
+
+
+def readmission_intervals(index: DataFrame, hosps: DataFrame, deaths: DataFrame, horizon: int = rules.HORIZON_DAYS) -> DataFrame:
+    """Follow-up from index discharge to death or the horizon, cut at the first readmission.
+
+    One row per patient and state: ``readmitted`` is 0 up to the day of the readmission and 1 after it.
+    ``start`` is null in the first interval. A death on the day of the readmission belongs to the first.
+    """
+    days = _days_to_events(index, hosps, deaths).withColumn("end", F.least("death", F.lit(horizon)))
+    died = F.coalesce(F.col("death") <= horizon, F.lit(False)).cast("int")
+    changes = F.coalesce(F.col("readmission") < F.col("end"), F.lit(False))
+
+    def interval(start, end, event, readmitted: int):
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("time"), event.cast("int").alias("event"), F.lit(readmitted).alias("readmitted"))
+
+    whole = F.array(interval(F.lit(None), F.col("end"), died, 0))
+    cut = F.array(interval(F.lit(None), F.col("readmission"), F.lit(0), 0), interval(F.col("readmission"), F.col("end"), died, 1))
+    return days.select("patient_id", "icu_stay_flag", F.inline(F.when(changes, cut).otherwise(whole)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortspark import rules
 from cohortspark.operators import (
+    bootstrap,
     cox,
     describe,
     diagnoses,
@@ -18,6 +19,8 @@ from cohortspark.operators import (
     followup as fu,
     inference,
     labs,
+    leakage,
+    matching,
     patients,
     quality,
     readmission,
@@ -25,11 +28,16 @@ from cohortspark.operators import (
     survival,
     treatments,
     units,
+    weighting,
 )
 from cohortspark.plans import store, studies
 from cohortspark.sources import tables as sources
 
 COX_TERMS = ["omt_score", "furosemide", "omt_furosemide"]
+#: Matched patients differ in score by this share of its deviation at most.
+MATCHING_DEVIATIONS = 0.2
+#: Covariates that intensive-care and other patients are made to share.
+BALANCED_TERMS = ["age_at_admission", "gender_code", "charlson_score", "hfrs_score", "cv_history"]
 
 
 # Units, stays and hospitalisations
@@ -393,6 +401,18 @@ def chi_square_expected(spark: SparkSession, folder: str) -> DataFrame:
     return inference.chi_square_expected(_followup(spark, folder, "calendar"), ["icu_stay_flag", "cv_history"])
 
 
+def survival_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """One-year survival by intensive-care exposure with bootstrap intervals."""
+    return bootstrap.survival_intervals(_followup(spark, folder, "calendar"), "icu_stay_flag")
+
+
+def history_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose disease and drug flags rest only on records from the index admission onwards."""
+    parts = store.cohort_parts(spark, folder)
+    diseases = leakage.disease_evidence(parts.history, parts.tables["document_data"], parts.code_rules)
+    return leakage.leakage_audit(parts.index, diseases, leakage.drug_evidence(parts.tables["traitement"]))
+
+
 # Cox models
 
 
@@ -433,6 +453,13 @@ def cox_schoenfeld_check(spark: SparkSession, folder: str) -> DataFrame:
     return cox.proportional_hazards_test(spark, cox.cox_fit(_cox_rows(spark, folder, cv_only=True), COX_TERMS))
 
 
+def cox_readmission_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Hazard of death in the year after discharge once a patient was readmitted, given intensive care."""
+    parts = store.cohort_parts(spark, folder)
+    rows = readmission.readmission_intervals(parts.index, parts.saved_hospitalisations, parts.vital_status)
+    return cox.cox_summary(spark, cox.cox_fit(rows, ["readmitted", "icu_stay_flag"], start="start"))
+
+
 def study_cox_omt_furosemide(spark: SparkSession, folder: str) -> DataFrame:
     """Cox study among patients with cardiovascular history; model statistics are saved alongside."""
     fit = cox.cox_fit(_cox_rows(spark, folder, cv_only=True), COX_TERMS)
@@ -473,6 +500,42 @@ def study_icu(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, studies.icu_study(spark, _followup(spark, folder, "calendar")))
 
 
+def _comparable_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow-up of the patients whose balanced covariates are all known."""
+    cohort = store.saved_cohort(spark, folder).withColumn("gender_code", F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0))
+    rows = fu.followup(fu.with_study_groups(cohort), None, "calendar", carry=["icu_stay_flag", *BALANCED_TERMS])
+    return rows.na.drop(subset=["icu_stay_flag", *BALANCED_TERMS])
+
+
+def study_icu_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """One-year survival of intensive-care and other patients, weighted to the same covariates; the table
+    of covariate differences before and after weighting is saved alongside."""
+    rows = _comparable_rows(spark, folder)
+    weighted = weighting.with_weights(rows, "icu_stay_flag", weighting.logistic_fit(rows, "icu_stay_flag", BALANCED_TERMS))
+    report = studies.StudyReport("study_icu_weighted", weighting.weighted_survival(weighted, "icu_stay_flag"))
+    report.outputs["balance"] = weighting.balance_table(spark, weighted, "icu_stay_flag", BALANCED_TERMS)
+    return _study(spark, folder, report)
+
+
+def study_icu_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """One-year survival of intensive-care patients and of as many others like them.
+
+    Each intensive-care patient gets the nearest other one by the log-odds of intensive care, within a
+    fifth of their deviation. Pairs and covariate differences are saved alongside.
+    """
+    rows = _comparable_rows(spark, folder)
+    scored = rows.withColumn("score", weighting.logistic_fit(rows, "icu_stay_flag", BALANCED_TERMS).log_odds())
+    widest = MATCHING_DEVIATIONS * (scored.agg(F.stddev("score")).first()[0] or 0.0)
+    pairs = matching.matched_pairs(scored, "icu_stay_flag", "score", widest)
+    chosen = pairs.select(F.explode(F.array("patient_id", "control")).alias("patient_id"))
+    matched = rows.join(chosen, "patient_id", "left_semi").withColumn("weight", F.lit(1.0))
+    survived = weighting.weighted_survival(matched, "icu_stay_flag")
+    report = studies.StudyReport("study_icu_matched", survived.select("icu_stay_flag", "patients", "deaths", F.col("crude_survival_365").alias("survival_365")))
+    report.outputs["pairs"] = pairs
+    report.outputs["balance"] = weighting.balance_table(spark, matched, "icu_stay_flag", BALANCED_TERMS)
+    return _study(spark, folder, report)
+
+
 def study_icu_by_cv(spark: SparkSession, folder: str) -> DataFrame:
     """ICU patients by cardiovascular history."""
     return _study(spark, folder, studies.icu_by_cv_study(spark, _followup(spark, folder, "calendar"), icu=1))
