@@ -103,16 +103,18 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "sour
 def host_verdicts(judged: DataFrame, host_col: str, failed_col: str, max_failure_rate: float) -> DataFrame:
     """One row per host: documents, failures, the shrunk failure rate and whether the host passes.
 
-    The beta prior matches mean and variance of the hosts' own rates. Hosts that all fail alike
-    leave no variance; the prior then outweighs any host, and all get the common rate.
+    The beta prior matches mean and variance of the hosts' own rates, less the variance that chance
+    gives the rates of hosts with few documents. When nothing is left of it, hosts fail alike; the prior
+    then outweighs any host, and all get the common rate.
     """
     hosts = judged.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host")).agg(
         F.count(F.lit(1)).alias("documents"), F.count_if(failed_col).alias("failures")
     )
     rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"))
+    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"), F.avg(1 / F.col("documents")).alias("chance"))
     spread = F.col("mean") * (1 - F.col("mean"))
-    weight = F.when(F.col("variance") > 0, F.greatest(spread / F.col("variance") - 1, F.lit(0.0)))
+    alike = F.try_divide(F.try_divide("variance", spread) - F.col("chance"), 1 - F.col("chance"))  # share of the spread that lies between hosts
+    weight = F.when(alike > 0, F.greatest(1 / alike - 1, F.lit(0.0)))
     shrunk = F.coalesce((F.col("failures") + weight * F.col("mean")) / (F.col("documents") + weight), F.col("mean"))
     return hosts.join(F.broadcast(prior)).select(
         "host", "documents", "failures", shrunk.alias("failure_rate"), (shrunk <= max_failure_rate).alias("host_passes")

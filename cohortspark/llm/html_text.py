@@ -4,7 +4,10 @@ Every element of the page's tree gets a density: its characters per tag, lowered
 belong to links. The subtree whose children have the largest sum of densities holds the article;
 the title and further sections beside it belong to it too.
 Lists of links whose density falls below the smallest one on the way from there to the page's body
-are left out, as are elements that by their tag or class never hold article text.
+are left out, as are elements that by their tag never hold article text.
+
+Names say less than tags: a block named after comments or sharing may belong to the article's layout. So
+names only raise a suspicion, and what the block holds decides.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,11 +36,18 @@ _INLINE = frozenset(
     "time tt u var wbr".split()
 )
 _LEFT_OUT = frozenset("head nav footer aside form button select dialog menu svg object canvas audio video".split()) | _RAW
-#: Whole class names, roles and ids of page furniture. Longer names, such as entry-header, say nothing.
-_LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsored promo sidebar menu nav navbar navigation breadcrumb breadcrumbs "
-    "footer masthead cookies popup modal newsletter comment comments disqus sharing complementary contentinfo".split()
+#: Words in class names, roles and ids of blocks, by how surely they are no part of the article: when
+#: short or mostly links, unless most of the page, and always.
+_APART = (
+    frozenset("related recommended popular trending share sharing social follow notice alert banner promo subscribe menu footer widget tags".split()),
+    frozenset(
+        "ad ads advert adverts advertisement advertising sponsor sponsored sidebar nav navbar navigation breadcrumb breadcrumbs "
+        "masthead cookie cookies consent popup modal newsletter complementary contentinfo".split()
+    ),
+    frozenset("comment comments disqus".split()),
 )
+_SHORT_BLOCK = 200
+_NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PAGE = frozenset(("body", "html", "#page"))
 _CLOSED_BY = {tag: frozenset({tag}) for tag in ("li", "option", "tr")} | {
@@ -52,36 +63,42 @@ class Element:
     name: str
     parent: "Element | None" = None
     left_out: bool = False
+    suspicion: int = 0
     children: list = field(default_factory=list)
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    titles: int = 0
+    articles: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
 
-def _is_left_out(name: str, attributes: str, parent: Element) -> bool:
-    if name in _LEFT_OUT or name == "header" and parent.name in _PAGE:
-        return True
-    if name in _PAGE or name in _HEADINGS or name in _INLINE or name in ("article", "main", "p") or not attributes:
-        return False
-    named = [(kind.lower(), value.strip("\"'").lower().split()) for kind, value in _NAMES.findall(attributes)]
-    return any(not _LEFT_OUT_NAMES.isdisjoint(words) for kind, words in named if kind != "id" or name != "section")
-
+def _suspicion(name: str, attributes: str) -> int:
+    """How surely an element is apart from the article by its names: 0 not at all, up to 3.
 
-def _inside(element: Element | None, name: str) -> bool:
-    while element is not None:
-        if element.name == name:
-            return True
-        element = element.parent
-    return False
+    Ids of sections name their subject, so only their classes and roles count. Of articles, only
+    those that hold a reader's comment are suspicious.
+    """
+    if not attributes or name in _PAGE or name in _HEADINGS or name in _INLINE or name in ("main", "p"):
+        return 0
+    values = [value for kind, value in _NAMES.findall(attributes) if kind.lower() != "id" or name != "section"]
+    words = {part.lower() for value in values for part in _NAME_PARTS.findall(value)}
+    found = max((sure for sure, names in enumerate(_APART, 1) if not names.isdisjoint(words)), default=0)
+    return found if name != "article" or found == 3 else 0
 
 
 def parse(page: str) -> Element:
     """The page as a tree of elements and strings; unclosed and stray tags are tolerated."""
     root = current = Element("#page")
     at = 0
+    is_open = Counter()  # open elements by name, so that no tag has to look for them
+
+    def leave(element: Element) -> Element:
+        is_open[element.name] -= 1
+        return element.parent
+
     while match := _TOKEN.search(page, at):
         if match.start() > at:
             current.children.append(page[at : match.start()])
@@ -90,23 +107,24 @@ def parse(page: str) -> Element:
             continue
         name = match[2].lower()
         if match[1]:
-            node = current
-            while node is not None and node.name != name:
-                node = node.parent
-            current = node.parent if node is not None else current
+            if is_open[name]:
+                while current.name != name:
+                    current = leave(current)
+                current = leave(current)
             continue
         if name not in _INLINE:
-            while current.name == "p" or current.name in _INLINE and _inside(current, "p"):
-                current = current.parent
+            while current.name == "p" or current.name in _INLINE and is_open["p"]:
+                current = leave(current)
             if current.name in _CLOSED_BY.get(name, ()):
-                current = current.parent
-        element = Element(name, current, current.left_out or _is_left_out(name, match[3], current))
+                current = leave(current)
+        element = Element(name, current, name in _LEFT_OUT or name == "header" and current.name in _PAGE, _suspicion(name, match[3]))
         current.children.append(element)
         if name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|$)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in _VOID and not match[3].endswith("/"):
             current = element
+            is_open[name] += 1
     if at < len(page):
         current.children.append(page[at:])
     return root
@@ -129,6 +147,8 @@ def _parts(element: Element) -> list[Element]:
 def measure(elements: list[Element]) -> None:
     """Fill in the composite density of every element, and the sum over its children."""
     for element in reversed(elements):
+        element.chars = element.tags = element.link_chars = element.link_tags = element.titles = element.articles = 0
+        element.density = 0.0
         for child in element.children:
             if isinstance(child, str):
                 element.chars += len("".join(child.split()))
@@ -137,8 +157,12 @@ def measure(elements: list[Element]) -> None:
                 element.tags += child.tags + 1
                 element.link_chars += child.link_chars
                 element.link_tags += child.link_tags + (child.name == "a")
+                element.titles += child.titles
+                element.articles += child.articles
         if element.name == "a":
             element.link_chars = element.chars
+        element.titles += element.name == "h1" and element.chars > 0
+        element.articles += element.name in ("article", "main") and not element.suspicion
     page = elements[0]
     page_share = page.link_chars / page.chars if page.chars else 0.0
     for element in reversed(elements):
@@ -151,6 +175,27 @@ def measure(elements: list[Element]) -> None:
         element.density_sum = sum(c.density for c in _parts(element) if c.name not in _INLINE)
 
 
+def _leave_out_apart(elements: list[Element]) -> None:
+    """Leave out blocks that are apart from the article by their names and by what they hold.
+
+    A block with a title or an article inside is none of them. The page's own header stands outside
+    the article, and the page has a title elsewhere.
+    """
+    page, inside, headers = elements[0], set(), []
+    for element in elements:
+        if element.name == "header" and id(element.parent) not in inside:
+            headers.append(element)
+        if element.name in ("article", "main", "header") or id(element.parent) in inside:
+            inside.add(id(element))
+    if page.titles > sum(header.titles for header in headers):
+        for header in headers:
+            header.left_out = True
+    for element in elements:
+        if element.suspicion and not element.titles and not element.articles:
+            small = element.chars < _SHORT_BLOCK or 3 * element.link_chars > element.chars
+            element.left_out |= (small, small or 2 * element.chars < page.chars, True)[element.suspicion - 1]
+
+
 def _is_link_list(element: Element) -> bool:
     """Whether a block holds several links and nothing else; a linked heading is no list."""
     return element.name not in _INLINE and element.name not in _HEADINGS and element.link_tags > 1 and element.chars == element.link_chars
@@ -218,7 +263,11 @@ def main_text(page: str | None) -> str:
 
     Character references are decoded, and white space inside a block becomes one space.
     """
-    elements = _in_order(parse(page or ""))
+    root = parse(page or "")
+    elements = _in_order(root)
+    measure(elements)
+    _leave_out_apart(elements)
+    elements = _in_order(root)
     measure(elements)
     best = max(elements, key=lambda e: (e.density_sum, e.name == "article"))
     threshold, node = best.density, best.parent
