@@ -24,7 +24,7 @@ from cohortspark.llm.tables import saved
 from cohortspark.llm.words import text_blocks
 
 #: Words at most that are sent to every task.
-MAX_SHARED_WORDS = 1 << 19
+MAX_SHARED_WORDS = 1 << 20
 #: Texts are looked up in the shared words in blocks of this size, as each lookup reads all of them.
 _LOOKUP_BYTES = 2 << 20
 #: Word counts are compared in steps of an eighth of a power of two.
