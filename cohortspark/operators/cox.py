@@ -9,6 +9,7 @@ the Newton step is solved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +92,13 @@ def _check_rank(cov: np.ndarray, terms) -> None:
         )
 
 
+def design_moments(patterns: DataFrame, terms: list[str]):
+    """Rows, events, means and covariance of the terms, which must not depend linearly on each other."""
+    rows, events, means, cov = _moments(patterns, len(terms))
+    _check_rank(cov, terms)
+    return rows, events, means, cov
+
+
 def _weighed_deaths(patterns: DataFrame, beta: np.ndarray, means: np.ndarray) -> DataFrame:
     """One row per death with the sums of its risk set at ``beta`` (centred covariates).
 
@@ -144,25 +152,15 @@ class ConvergenceError(SingularDesignError):
     """The likelihood has no finite maximum, or Newton steps did not reach it."""
 
 
-def cox_fit(
-    df: DataFrame, terms, duration: str = "time", event: str = "event", max_iter: int = 50, tol: float = 1e-10, start: str | None = None
-) -> CoxFit:
-    """Maximum partial likelihood fit by Newton-Raphson with step halving.
-
-    With ``start``, a row is an interval: at risk after ``start`` up to ``duration``, or from the
-    beginning when ``start`` is null. A patient whose covariates change has one row per interval.
+def maximise(evaluate: Callable, terms: list[str], cov: np.ndarray, max_iter: int = 50, tol: float = 1e-10):
+    """Newton-Raphson with step halving from 0 on.
 
-    Raises SingularDesignError when the covariates are collinear and ConvergenceError when no finite
-    maximum is reached. Results do not depend on row order or partitioning: every sum runs over the
-    same collapsed patterns.
+    ``evaluate`` gives the log-likelihood, its gradient and the information at given coefficients;
+    ``cov`` is the covariance of the terms. Returns coefficients, their covariance, the log-likelihood
+    there and at 0, and the number of steps.
     """
-    terms = list(terms)
-    p = len(terms)
-    patterns = collapse_patterns(df, terms, duration, event, start)
-    rows, events, means, cov = _moments(patterns, p)
-    _check_rank(cov, terms)
-    beta = np.zeros(p)
-    ll, grad, info = _evaluate(patterns, beta, means)
+    beta = np.zeros(len(terms))
+    ll, grad, info = evaluate(beta)
     ll0 = ll
     iterations = 0
     for iterations in range(1, max_iter + 1):
@@ -172,12 +170,12 @@ def cox_fit(
             kind = SingularDesignError if iterations == 1 else ConvergenceError
             raise kind(f"singular information matrix for terms {terms} in step {iterations}") from exc
         candidate = beta + step
-        new_ll, new_grad, new_info = _evaluate(patterns, candidate, means)
+        new_ll, new_grad, new_info = evaluate(candidate)
         halvings = 0
         while (not np.isfinite(new_ll) or new_ll < ll - 1e-12) and halvings < 40:
             step = step / 2.0
             candidate = beta + step
-            new_ll, new_grad, new_info = _evaluate(patterns, candidate, means)
+            new_ll, new_grad, new_info = evaluate(candidate)
             halvings += 1
         change = abs(new_ll - ll)
         beta, ll, grad, info = candidate, new_ll, new_grad, new_info
@@ -191,7 +189,26 @@ def cox_fit(
         covariance = np.linalg.inv(info)
     except np.linalg.LinAlgError as exc:
         raise SingularDesignError(f"singular information matrix for terms {terms}") from exc
-    return CoxFit(terms, beta, covariance, ll, ll0, rows, events, iterations, patterns, means)
+    return beta, covariance, ll, ll0, iterations
+
+
+def cox_fit(
+    df: DataFrame, terms, duration: str = "time", event: str = "event", max_iter: int = 50, tol: float = 1e-10, start: str | None = None
+) -> CoxFit:
+    """Maximum partial likelihood fit by Newton-Raphson with step halving.
+
+    With ``start``, a row is an interval: at risk after ``start`` up to ``duration``, or from the
+    beginning when ``start`` is null. A patient whose covariates change has one row per interval.
+
+    Raises SingularDesignError when the covariates are collinear and ConvergenceError when no finite
+    maximum is reached. Results do not depend on row order or partitioning: every sum runs over the
+    same collapsed patterns.
+    """
+    terms = list(terms)
+    patterns = collapse_patterns(df, terms, duration, event, start)
+    rows, events, means, cov = design_moments(patterns, terms)
+    found = maximise(lambda beta: _evaluate(patterns, beta, means), terms, cov, max_iter, tol)
+    return CoxFit(terms, *found[:4], rows, events, found[4], patterns, means)
 
 
 def cox_summary(spark: SparkSession, fit: CoxFit, z: float = rules.Z_95) -> DataFrame:

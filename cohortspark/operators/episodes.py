@@ -66,6 +66,13 @@ def history_hospitalisations(hosps: DataFrame, included: DataFrame) -> DataFrame
     return history.join(included.select("patient_id"), "patient_id", "left_semi").select(*HOSP_COLUMNS)
 
 
+def before_index(history: DataFrame, index: DataFrame) -> DataFrame:
+    """History hospitalisations admitted before the index one; later ones tell what happened since."""
+    starts = index.select("patient_id", F.col("hosp_admission_datetime").alias("__index"))
+    earlier = history.join(starts, "patient_id").where(F.col("hosp_admission_datetime") < F.col("__index"))
+    return earlier.select(history.columns)
+
+
 def icu_episodes(stays_with_icu: DataFrame) -> DataFrame:
     """Continuous intensive-care episodes of each hospitalisation.
 

@@ -81,3 +81,13 @@ def readmission_intervals(index: DataFrame, hosps: DataFrame, deaths: DataFrame,
     whole = F.array(interval(F.lit(None), F.col("end"), died, 0))
     cut = F.array(interval(F.lit(None), F.col("readmission"), F.lit(0), 0), interval(F.col("readmission"), F.col("end"), died, 1))
     return days.select("patient_id", "icu_stay_flag", F.inline(F.when(changes, cut).otherwise(whole)))
+
+
+def censored_at_last_contact(followup: DataFrame, index: DataFrame, patient: DataFrame) -> DataFrame:
+    """``followup`` of patients without an event cut at their last contact, on the day of discharge at
+    the earliest."""
+    seen = patient.select("patient_id", "last_seen_date").dropDuplicates(["patient_id"])
+    dates = index.select("patient_id", F.to_date("hosp_discharge_datetime").alias("start")).join(seen, "patient_id", "left")
+    contact = F.when(F.col("last_seen_date").isNotNull(), F.greatest(F.datediff("last_seen_date", "start"), F.lit(0)))
+    time = F.when(F.col("event") == "none", F.least("time", contact)).otherwise(F.col("time"))
+    return followup.join(dates, "patient_id").withColumn("time", time).select(followup.columns)

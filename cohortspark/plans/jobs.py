@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from cohortspark import rules
 from cohortspark.operators import (
     bootstrap,
+    competing_risks,
     cox,
     describe,
     diagnoses,
+    diagnosis_scan,
     episodes,
     followup as fu,
     inference,
@@ -34,6 +36,7 @@ from cohortspark.plans import store, studies
 from cohortspark.sources import tables as sources
 
 COX_TERMS = ["omt_score", "furosemide", "omt_furosemide"]
+READMISSION_TERMS = ["icu_stay_flag", "age_at_admission", "male", "charlson_score", "hfrs_score"]
 #: Matched patients differ in score by this share of its deviation at most.
 MATCHING_DEVIATIONS = 0.2
 #: Covariates that intensive-care and other patients are made to share.
@@ -91,6 +94,12 @@ def index_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     return labs.first_lab_results(parts.index, parts.tables["document_data"])
 
 
+def last_lab_before_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient's last known result of every lab test from before each hospitalisation."""
+    parts = store.cohort_parts(spark, folder)
+    return labs.last_results_before_admission(parts.saved_hospitalisations, parts.tables["document_data"])
+
+
 # Rules, features and scores
 
 
@@ -121,6 +130,11 @@ def drug_record_flags(spark: SparkSession, folder: str) -> DataFrame:
     return treatments.drug_record_flags(store.load_table(spark, folder, "traitement"))
 
 
+def missed_drug_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Drug mentions that count for no class because of their code, with the patients affected."""
+    return treatments.missed_drug_codes(store.load_table(spark, folder, "traitement"))
+
+
 def patient_treatments(spark: SparkSession, folder: str) -> DataFrame:
     """Five drug-class flags per included patient."""
     t = store.load_tables(spark, folder, ["stay", "traitement"])
@@ -391,6 +405,15 @@ def logrank_by_cv_stratum(spark: SparkSession, folder: str) -> DataFrame:
     return inference.stratified_logrank(spark, rows, "omt_score", "cv_history")
 
 
+def diagnosis_survival_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-rank test of one-year survival for every diagnosis category from before the index."""
+    parts = store.cohort_parts(spark, folder)
+    deaths = parts.vital_status.select("patient_id", "death_date")
+    rows = fu.followup_raw(parts.index.join(deaths, "patient_id", "left").withColumn("cv_history", F.lit(None)), None, "calendar", carry=[])
+    past = episodes.before_index(parts.history, parts.index)
+    return diagnosis_scan.diagnosis_survival_scan(rows.where(fu.valid_time("calendar")), diagnoses.history_facts(past, parts.tables["document_data"]))
+
+
 def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square tests of one-year death against ICU exposure and cardiovascular history."""
     return inference.chi_square_test(_followup(spark, folder, "calendar"), ["icu_stay_flag", "cv_history"])
@@ -460,6 +483,15 @@ def cox_readmission_effect(spark: SparkSession, folder: str) -> DataFrame:
     return cox.cox_summary(spark, cox.cox_fit(rows, ["readmitted", "icu_stay_flag"], start="start"))
 
 
+def study_cox_therapy_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The Cox study among patients with cardiovascular history, each drug counting from the day it starts."""
+    rows = fu.followup(store.saved_cohort(spark, folder), None, "calendar", carry=["cv_history", "hosp_admission_datetime"])
+    drugs = leakage.drug_evidence(store.load_table(spark, folder, "traitement"))
+    fit = cox.cox_fit(treatments.therapy_intervals(rows.where(F.col("cv_history") == 1), drugs), COX_TERMS, start="start")
+    report = studies.StudyReport("study_cox_therapy_in_time", cox.cox_summary(spark, fit))
+    return _study(spark, folder, report)
+
+
 def study_cox_omt_furosemide(spark: SparkSession, folder: str) -> DataFrame:
     """Cox study among patients with cardiovascular history; model statistics are saved alongside."""
     fit = cox.cox_fit(_cox_rows(spark, folder, cv_only=True), COX_TERMS)
@@ -571,6 +603,30 @@ def study_readmission(spark: SparkSession, folder: str) -> DataFrame:
     return readmission.cumulative_incidence(rows)
 
 
+def study_readmission_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Traits that raise the chance of readmission within a year of discharge, death competing.
+
+    Both scores use only hospitalisations from before the index: later ones would reveal readmissions.
+    """
+    parts = store.cohort_parts(spark, folder)
+    rows = readmission.readmission_followup(parts.index, parts.saved_hospitalisations, parts.vital_status)
+    rows = readmission.censored_at_last_contact(rows, parts.index, parts.tables["patient"])
+    past = diagnoses.history_facts(episodes.before_index(parts.history, parts.index), parts.tables["document_data"])
+    found = scores.patient_diagnosis_features(past, score_codes=parts.tables["score_codes"])
+    traits = rows.join(parts.ages, "patient_id").join(parts.vital_status.select("patient_id", "gender"), "patient_id").join(found, "patient_id", "left")
+    model = traits.select(
+        "time",
+        F.when(F.col("event") == "readmission", 1).when(F.col("event") == "death", 2).otherwise(0).alias("event"),
+        "icu_stay_flag",
+        "age_at_admission",
+        F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0).alias("male"),
+        F.coalesce("charlson_1987", F.lit(0)).alias("charlson_score"),
+        F.coalesce("hfrs_score", F.lit(0.0)).alias("hfrs_score"),
+    ).na.drop(subset=["age_at_admission", "male"])
+    report = studies.StudyReport("study_readmission_factors", cox.cox_summary(spark, competing_risks.incidence_fit(model, READMISSION_TERMS)))
+    return _study(spark, folder, report)
+
+
 # Streaming
 
 
