@@ -70,20 +70,23 @@ def pair_scores(counts: dict[int, tuple[int, int]], widest: int) -> list[tuple[i
     return pairs
 
 
-def matched_pairs(rows: DataFrame, group: str, score: str, widest: float, id_col: str = "patient_id") -> DataFrame:
+def matched_pairs(
+    rows: DataFrame, group: str, score: str, widest: float, id_col: str = "patient_id", steps: int = SCORE_STEPS
+) -> DataFrame:
     """``pair``, the ``id_col`` of the patient in group 1 and ``control``, that in group 0, and their
     scores' ``difference``.
 
     Patients are paired without replacement, the nearest scores first, within ``widest``. Within a
-    score the smallest ids come first. Rows without a group or a score are left out; ids are expected
-    once.
+    score the smallest ids come first. Scores are rounded to ``steps`` per unit; the table of patients
+    per score, which the Spark driver pairs, has at most one row per step and combination of covariates.
+    Rows without a group or a score are left out; ids are expected once.
     """
     spark = rows.sparkSession
     placed = rows.where(F.col(group).isNotNull() & F.col(score).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(group).cast("int").alias("group"), F.round(F.col(score) * SCORE_STEPS).cast("bigint").alias("score")
+        F.col(id_col).alias("id"), F.col(group).cast("int").alias("group"), F.round(F.col(score) * steps).cast("bigint").alias("score")
     )
     table = placed.groupBy("score").agg(F.count_if(F.col("group") == 0).alias("others"), F.count_if(F.col("group") == 1).alias("ones")).collect()
-    pairs = pair_scores({r["score"]: (r["others"], r["ones"]) for r in table}, int(widest * SCORE_STEPS))
+    pairs = pair_scores({r["score"]: (r["others"], r["ones"]) for r in table}, int(widest * steps))
     schema = "block BIGINT, one BIGINT, other BIGINT, pairs BIGINT, ones_before BIGINT, others_before BIGINT"
     chosen = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], schema)
     numbered = placed.withColumn("number", F.row_number().over(Window.partitionBy("group", "score").orderBy("id")) - 1)
@@ -94,4 +97,4 @@ def matched_pairs(rows: DataFrame, group: str, score: str, widest: float, id_col
         return found.where((place >= 0) & (place < F.col("pairs"))).select("block", place.alias("place"), F.col("id").alias(name), F.col("score").alias(f"{name}_score"))
 
     both = side(1, "one", "ones_before", "case").join(side(0, "other", "others_before", "control"), ["block", "place"])
-    return both.select(F.col("case").alias(id_col), "control", ((F.col("case_score") - F.col("control_score")) / SCORE_STEPS).alias("difference"))
+    return both.select(F.col("case").alias(id_col), "control", ((F.col("case_score") - F.col("control_score")) / steps).alias("difference"))

@@ -24,6 +24,7 @@ from cohortspark.operators import (
     leakage,
     matching,
     patients,
+    prediction,
     quality,
     readmission,
     scores,
@@ -36,9 +37,11 @@ from cohortspark.plans import store, studies
 from cohortspark.sources import tables as sources
 
 COX_TERMS = ["omt_score", "furosemide", "omt_furosemide"]
-READMISSION_TERMS = ["icu_stay_flag", "age_at_admission", "male", "charlson_score", "hfrs_score"]
+TRAITS = ["icu_stay_flag", "age_at_admission", "male", "charlson_score", "hfrs_score"]
 #: Matched patients differ in score by this share of its deviation at most.
 MATCHING_DEVIATIONS = 0.2
+#: Steps per unit of score when single pairs matter: rounding then stays below a millionth.
+FINE_STEPS = 4_000_000
 #: Covariates that intensive-care and other patients are made to share.
 BALANCED_TERMS = ["age_at_admission", "gender_code", "charlson_score", "hfrs_score", "cv_history"]
 
@@ -313,6 +316,13 @@ def _followup(spark: SparkSession, folder: str, rule: str) -> DataFrame:
     return fu.followup(store.saved_cohort(spark, folder), patient, rule)
 
 
+def _index_followup(parts, carry: list[str]) -> DataFrame:
+    """Calendar follow-up of index patients, for jobs that need nothing else of the cohort."""
+    deaths = parts.vital_status.select("patient_id", "death_date")
+    rows = parts.index.join(deaths, "patient_id", "left").withColumn("cv_history", F.lit(None))
+    return fu.followup(rows, None, "calendar", carry=carry)
+
+
 def followup_unbounded(spark: SparkSession, folder: str) -> DataFrame:
     """Time to death or last contact, no horizon."""
     return _followup(spark, folder, "unbounded")
@@ -408,10 +418,8 @@ def logrank_by_cv_stratum(spark: SparkSession, folder: str) -> DataFrame:
 def diagnosis_survival_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Log-rank test of one-year survival for every diagnosis category from before the index."""
     parts = store.cohort_parts(spark, folder)
-    deaths = parts.vital_status.select("patient_id", "death_date")
-    rows = fu.followup_raw(parts.index.join(deaths, "patient_id", "left").withColumn("cv_history", F.lit(None)), None, "calendar", carry=[])
     past = episodes.before_index(parts.history, parts.index)
-    return diagnosis_scan.diagnosis_survival_scan(rows.where(fu.valid_time("calendar")), diagnoses.history_facts(past, parts.tables["document_data"]))
+    return diagnosis_scan.diagnosis_survival_scan(_index_followup(parts, []), diagnoses.history_facts(past, parts.tables["document_data"]))
 
 
 def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -549,22 +557,51 @@ def study_icu_weighted(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, report)
 
 
+def _matched(spark: SparkSession, folder: str, steps: int) -> tuple[DataFrame, DataFrame]:
+    """Comparable patients with their score, the log-odds of intensive care, and ``weight`` 1 if matched,
+    else 0; and the pairs."""
+    rows = _comparable_rows(spark, folder)
+    scored = rows.withColumn("score", weighting.logistic_fit(rows, "icu_stay_flag", BALANCED_TERMS).log_odds())
+    widest = MATCHING_DEVIATIONS * (scored.agg(F.stddev("score")).first()[0] or 0.0)
+    pairs = matching.matched_pairs(scored, "icu_stay_flag", "score", widest, steps=steps).checkpoint()
+    chosen = pairs.select(F.explode(F.array("patient_id", "control")).alias("patient_id"), F.lit(1.0).alias("weight"))
+    return scored.join(chosen, "patient_id", "left").na.fill(0.0, ["weight"]), pairs
+
+
+def _matched_survival(rows: DataFrame) -> DataFrame:
+    survived = weighting.weighted_survival(rows.where("weight = 1"), "icu_stay_flag")
+    return survived.select("icu_stay_flag", "patients", "deaths", F.col("crude_survival_365").alias("survival_365"))
+
+
 def study_icu_matched(spark: SparkSession, folder: str) -> DataFrame:
     """One-year survival of intensive-care patients and of as many others like them.
 
     Each intensive-care patient gets the nearest other one by the log-odds of intensive care, within a
-    fifth of their deviation. Pairs and covariate differences are saved alongside.
+    fifth of their deviation. Pairs and covariate differences before and after matching are saved alongside.
     """
-    rows = _comparable_rows(spark, folder)
-    scored = rows.withColumn("score", weighting.logistic_fit(rows, "icu_stay_flag", BALANCED_TERMS).log_odds())
-    widest = MATCHING_DEVIATIONS * (scored.agg(F.stddev("score")).first()[0] or 0.0)
-    pairs = matching.matched_pairs(scored, "icu_stay_flag", "score", widest)
-    chosen = pairs.select(F.explode(F.array("patient_id", "control")).alias("patient_id"))
-    matched = rows.join(chosen, "patient_id", "left_semi").withColumn("weight", F.lit(1.0))
-    survived = weighting.weighted_survival(matched, "icu_stay_flag")
-    report = studies.StudyReport("study_icu_matched", survived.select("icu_stay_flag", "patients", "deaths", F.col("crude_survival_365").alias("survival_365")))
+    rows, pairs = _matched(spark, folder, matching.SCORE_STEPS)
+    report = studies.StudyReport("study_icu_matched", _matched_survival(rows))
     report.outputs["pairs"] = pairs
-    report.outputs["balance"] = weighting.balance_table(spark, matched, "icu_stay_flag", BALANCED_TERMS)
+    report.outputs["balance"] = weighting.balance_table(spark, rows, "icu_stay_flag", BALANCED_TERMS)
+    return _study(spark, folder, report)
+
+
+def icu_matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs behind such a comparison, for chart review: scores and one-year outcome of both patients.
+
+    Survival of both groups and covariate differences before and after matching are saved alongside.
+    """
+    rows, pairs = _matched(spark, folder, FINE_STEPS)
+    side = lambda name: rows.select(*[F.col(c).alias(f"{name}_{label}") for c, label in (("patient_id", "patient_id"), ("score", "score"), ("time", "time"), ("event", "death"))])
+    both = pairs.select(F.col("patient_id").alias("icu_patient_id"), F.col("control").alias("other_patient_id"))
+    both = both.join(side("icu"), "icu_patient_id").join(side("other"), "other_patient_id")
+    result = both.select(
+        "icu_patient_id", "other_patient_id", "icu_score", "other_score", F.abs(F.col("icu_score") - F.col("other_score")).alias("difference"),
+        "icu_time", "icu_death", "other_time", "other_death",
+    )
+    report = studies.StudyReport("icu_matched_pairs", result)
+    report.outputs["survival"] = _matched_survival(rows)
+    report.outputs["balance"] = weighting.balance_table(spark, rows, "icu_stay_flag", BALANCED_TERMS)
     return _study(spark, folder, report)
 
 
@@ -603,27 +640,37 @@ def study_readmission(spark: SparkSession, folder: str) -> DataFrame:
     return readmission.cumulative_incidence(rows)
 
 
-def study_readmission_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Traits that raise the chance of readmission within a year of discharge, death competing.
-
-    Both scores use only hospitalisations from before the index: later ones would reveal readmissions.
-    """
-    parts = store.cohort_parts(spark, folder)
-    rows = readmission.readmission_followup(parts.index, parts.saved_hospitalisations, parts.vital_status)
-    rows = readmission.censored_at_last_contact(rows, parts.index, parts.tables["patient"])
+def _earlier_traits(parts) -> DataFrame:
+    """Age, sex and both scores of index patients whose age and sex are known. The scores use only
+    hospitalisations from before the index: later ones tell what happened since."""
     past = diagnoses.history_facts(episodes.before_index(parts.history, parts.index), parts.tables["document_data"])
     found = scores.patient_diagnosis_features(past, score_codes=parts.tables["score_codes"])
-    traits = rows.join(parts.ages, "patient_id").join(parts.vital_status.select("patient_id", "gender"), "patient_id").join(found, "patient_id", "left")
-    model = traits.select(
-        "time",
-        F.when(F.col("event") == "readmission", 1).when(F.col("event") == "death", 2).otherwise(0).alias("event"),
-        "icu_stay_flag",
+    people = parts.ages.join(parts.vital_status.select("patient_id", "gender"), "patient_id").join(found, "patient_id", "left")
+    return people.select(
+        "patient_id",
         "age_at_admission",
         F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0).alias("male"),
         F.coalesce("charlson_1987", F.lit(0)).alias("charlson_score"),
         F.coalesce("hfrs_score", F.lit(0.0)).alias("hfrs_score"),
     ).na.drop(subset=["age_at_admission", "male"])
-    report = studies.StudyReport("study_readmission_factors", cox.cox_summary(spark, competing_risks.incidence_fit(model, READMISSION_TERMS)))
+
+
+def death_prediction_by_centre(spark: SparkSession, folder: str) -> DataFrame:
+    """How well age, sex, intensive care and past illness predict one-year death at each centre, by a
+    model of the patients of all other centres."""
+    parts = store.cohort_parts(spark, folder)
+    rows = _index_followup(parts, ["centre", "icu_stay_flag"]).join(_earlier_traits(parts), "patient_id")
+    return _study(spark, folder, studies.StudyReport("death_prediction_by_centre", prediction.tested_elsewhere(rows, "centre", "event", TRAITS)))
+
+
+def study_readmission_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Traits that raise the chance of readmission within a year of discharge, death competing."""
+    parts = store.cohort_parts(spark, folder)
+    rows = readmission.readmission_followup(parts.index, parts.saved_hospitalisations, parts.vital_status)
+    rows = readmission.censored_at_last_contact(rows, parts.index, parts.tables["patient"])
+    event = F.when(F.col("event") == "readmission", 1).when(F.col("event") == "death", 2).otherwise(0)
+    model = rows.withColumn("event", event).join(_earlier_traits(parts), "patient_id")
+    report = studies.StudyReport("study_readmission_factors", cox.cox_summary(spark, competing_risks.incidence_fit(model, TRAITS)))
     return _study(spark, folder, report)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators import competing_risks, diagnosis_scan, inference, leakage, readmission, treatments
+from cohortspark.operators import competing_risks, diagnosis_scan, inference, leakage, prediction, readmission, treatments, weighting
 from cohortspark.operators.cohort import COHORT_COLUMNS, build_cohort
 from cohortspark.operators.cox import SingularDesignError
 from cohortspark.plans.refresh import GROWING, KeptCohort
@@ -99,3 +99,20 @@ def test_kept_cohort_equals_a_new_one(spark):
     assert {p for p, change in changes.items() if change == "new"} == set(changes) - set(before) == set("bdfg")
     assert {p for p, change in changes.items() if change == "changed"} == {"a", "h"}
     assert {r.change for r in kept.refresh(second).collect()} == {"same"}
+
+
+def test_predictions_are_tested_at_the_other_places(spark):
+    pick = np.random.default_rng(4)
+    rows = [(p, int(pick.random() < a / 100), int(a), int(pick.integers(0, 2))) for p, n in (("x", 60), ("y", 50), ("z", 4)) for a in pick.integers(20, 90, n)]
+    data = spark.createDataFrame([r if r[0] != "z" else ("z", 0, *r[2:]) for r in rows], "centre STRING, event INT, age INT, sex INT")
+    found = {r.centre: r for r in prediction.tested_elsewhere(data, "centre", "event", ["age", "sex"]).collect()}
+    for centre, row in found.items():
+        odds = weighting.logistic_fit(data.where(F.col("centre") != centre), "event", ["age", "sex"]).log_odds()
+        own = data.where(F.col("centre") == centre).select("event", (1 / (1 + F.exp(-odds))).alias("p")).collect()
+        pairs = [(d.p > s.p) + (d.p == s.p) / 2 for d in own if d.event for s in own if not s.event]
+        assert (row.patients, row.deaths) == (len(own), sum(r.event for r in own))
+        assert row.expected_deaths == pytest.approx(sum(r.p for r in own))
+        assert row.brier == pytest.approx(np.mean([(r.event - r.p) ** 2 for r in own]))
+        assert row.auc == (pytest.approx(np.mean(pairs)) if pairs else None)
+    without = prediction.tested_elsewhere(data.where("centre != 'y'"), "centre", "event", ["age", "sex"]).collect()
+    assert {r.centre: r.expected_deaths is None for r in without} == {"x": True, "z": False}
