@@ -172,16 +172,17 @@ def maximise(evaluate: Callable, terms: list[str], cov: np.ndarray, max_iter: in
         candidate = beta + step
         new_ll, new_grad, new_info = evaluate(candidate)
         halvings = 0
-        while (not np.isfinite(new_ll) or new_ll < ll - 1e-12) and halvings < 40:
+        rounding = max(1.0, abs(ll))  # sums over more rows carry larger rounding errors
+        while (not np.isfinite(new_ll) or new_ll < ll - 1e-12 * rounding) and halvings < 40:
             step = step / 2.0
             candidate = beta + step
             new_ll, new_grad, new_info = evaluate(candidate)
             halvings += 1
         change = abs(new_ll - ll)
         beta, ll, grad, info = candidate, new_ll, new_grad, new_info
-        if change < tol and float(np.max(np.abs(step))) < 1e-8:
+        if change < tol * rounding and float(np.max(np.abs(step))) < 1e-8:
             break
-        if change < tol and float(np.max(np.abs(step) * np.sqrt(np.diag(cov)))) > 0.1:
+        if change < tol * rounding and float(np.max(np.abs(step) * np.sqrt(np.diag(cov)))) > 0.1:
             raise ConvergenceError(f"no finite maximum for terms {terms}: coefficients grow while the likelihood stays the same")
     else:
         raise ConvergenceError(f"no finite maximum found for terms {terms} in {max_iter} steps")
