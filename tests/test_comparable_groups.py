@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import bootstrap, cox, leakage, matching, readmission, weighting
 from cohortspark.operators.cox import ConvergenceError, SingularDesignError
+from cohortspark.plans import jobs
 
 TERMS = ["age", "sex"]
 
@@ -72,6 +73,25 @@ def test_pairs_are_the_nearest_ones_first(spark):
         assert {(row["patient_id"], row["control"]) for row in found.collect()} == expected
 
 
+def test_no_closer_pair_is_left_out(spark, tables_medium):
+    """For every allowed pair not chosen, one of the two has a partner about as near, or nearer."""
+    rows = {r["patient_id"]: r for r in jobs._matched(spark, tables_medium, jobs.FINE_STEPS)[0].collect()}
+    found = jobs.icu_matched_pairs(spark, tables_medium).collect()
+    away = {p: r["difference"] for r in found for p in (r["icu_patient_id"], r["other_patient_id"])}
+    assert found and len(away) == 2 * len(found)
+    widest = 0.2 * np.std([r["score"] for r in rows.values()], ddof=1)
+    for r in found:
+        icu, other = rows[r["icu_patient_id"]], rows[r["other_patient_id"]]
+        assert (icu["icu_stay_flag"], other["icu_stay_flag"], icu["weight"], other["weight"]) == (1, 0, 1, 1)
+        assert r["difference"] == pytest.approx(abs(icu["score"] - other["score"])) and r["difference"] <= widest + 1e-6
+        assert (r["icu_time"], r["icu_death"], r["other_time"], r["other_death"]) == (icu["time"], icu["event"], other["time"], other["event"])
+    for p, one in rows.items():
+        for q, other in rows.items():
+            apart = abs(one["score"] - other["score"])
+            if one["icu_stay_flag"] == 1 and other["icu_stay_flag"] == 0 and apart <= widest - 1e-6:
+                assert min(away.get(p, np.inf), away.get(q, np.inf)) <= apart + 1e-6
+
+
 def test_intervals_do_not_depend_on_partitions(patients):
     one = {tuple(row) for row in bootstrap.survival_intervals(patients, "icu").collect()}
     assert one == {tuple(row) for row in bootstrap.survival_intervals(patients.repartition(7), "icu").collect()}
