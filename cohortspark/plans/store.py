@@ -8,12 +8,10 @@ of a file, not a rebuild.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators.cohort import CohortParts
-from cohortspark.session import work_path
+from cohortspark.session import source_key, work_path
 from cohortspark.sources.tables import CLINICAL_INPUTS, INPUT_SCHEMAS, read_input, read_inputs
 
 _saved: dict[tuple[str, str], str] = {}
@@ -30,7 +28,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(folder)
+    return spark.sparkContext.applicationId, source_key(folder)
 
 
 class _Inputs(dict):

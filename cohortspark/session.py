@@ -45,12 +45,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def source_key(source: str) -> str:
+    """The folder ``source`` by a name that does not depend on the working directory; addresses with a scheme keep theirs."""
+    return source.rstrip("/") if "://" in source else os.path.abspath(source)
+
+
 def work_path(spark: SparkSession, kind: str, source: str) -> str:
     """A folder under the shared checkpoint folder for tables derived from the inputs at ``source``.
 
     It is the same one for every application with this ``spark.checkpoint.dir``, so that a later one
     can go on from what an earlier one left.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(source_key(source).encode("utf-8")).hexdigest()[:16]
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{root.rstrip('/')}/cohortspark/{kind}/{digest}"

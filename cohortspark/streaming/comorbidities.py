@@ -6,12 +6,13 @@ folds them into a stateful per-patient maximum of every disease flag. Flags only
 and a maximum ignores repeated facts, so re-running a batch after a failure changes nothing.
 
 Progress (source offsets and aggregation state) lives in a checkpoint under the cluster's shared
-checkpoint folder, so a stopped stream restarts where it left off. After every micro-batch the
-complete flag table is rewritten in place at the table path.
+checkpoint folder, so a stopped stream restarts where it left off. Every micro-batch adds the flags of
+the patients it touched to the table; readers take the maximum per patient.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,21 +67,35 @@ def run_comorbidity_stream(spark: SparkSession, folder: str, table: str | None =
     flags = comorbidity_stream(spark, table_path(folder, "document_data"), history, code_rules)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("append").parquet(table)
 
     query = (
-        flags.writeStream.outputMode("complete")
+        flags.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = spark.read.schema(flags.schema).parquet(table) if _exists(spark, table) else None
-    result = included.join(current, "patient_id", "left") if current is not None else included
+    result = included.join(current_flags(spark, table), "patient_id", "left")
     return fill_flags(result, rules.DISEASES).select("patient_id", *rules.DISEASES)
 
 
+def current_flags(spark: SparkSession, table: str) -> DataFrame:
+    """One row of flags per patient in the table that the stream adds to; none before the first batch.
+
+    A batch that was written twice after a failure changes no maximum.
+    """
+    columns = ", ".join(["patient_id STRING", *[f"{disease} TINYINT" for disease in rules.DISEASES]])
+    try:
+        rows = spark.read.schema(columns).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], columns)
+    return rows.groupBy("patient_id").agg(*[F.max(disease).alias(disease) for disease in rules.DISEASES])
+
+
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads a folder: a table stored as one file is read as its folder, filtered by name."""
     files = spark.read.parquet(path).inputFiles()
@@ -90,10 +105,3 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
         return parent or "/", name
     return path, None
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
