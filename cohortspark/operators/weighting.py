@@ -108,22 +108,22 @@ def with_weights(rows: DataFrame, group: str, fit: LogisticFit) -> DataFrame:
     return rows.withColumn("weight", 1 + F.exp(away))
 
 
-def weighted_survival(weighted: DataFrame, group: str) -> DataFrame:
-    """Per group: patients, deaths, survival at the end with and without weights, and how many equally
+def weighted_survival(weighted: DataFrame, *groups: str) -> DataFrame:
+    """Per group, a value of each column in ``groups``: patients, deaths, survival at the end with and without weights, and how many equally
     weighted patients would tell as much."""
     died = F.col("event") == 1
-    days = weighted.groupBy(group, "time").agg(
+    days = weighted.groupBy(*groups, "time").agg(
         F.count(F.lit(1)).alias("patients"),
         F.count_if(died).alias("deaths"),
         F.sum("weight").alias("weight"),
         F.coalesce(F.sum(F.when(died, F.col("weight"))), F.lit(0.0)).alias("weight_died"),
         F.sum(F.col("weight") * F.col("weight")).alias("square"),
     )
-    later = Window.partitionBy(group).orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy(*groups).orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left = days.withColumn("at_risk", F.sum("patients").over(later)).withColumn("weight_at_risk", F.sum("weight").over(later))
     # On the last day everybody may die; rounding must not leave a trace of weight then.
     share = F.when(F.col("deaths") == F.col("at_risk"), 1.0).otherwise(F.col("weight_died") / F.col("weight_at_risk"))
-    return left.groupBy(group).agg(
+    return left.groupBy(*groups).agg(
         F.sum("patients").cast("bigint").alias("patients"),
         F.sum("deaths").cast("bigint").alias("deaths"),
         F.product(1 - F.col("deaths") / F.col("at_risk")).alias("crude_survival_365"),

@@ -27,6 +27,7 @@ from cohortspark.operators import (
     prediction,
     quality,
     readmission,
+    resampling,
     scores,
     survival,
     treatments,
@@ -557,6 +558,17 @@ def study_icu_weighted(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder, report)
 
 
+def icu_survival_difference_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted one-year survival of intensive-care patients less that of others, with an interval that
+    includes the uncertainty of the weights."""
+    rows = _comparable_rows(spark, folder)
+    fit = weighting.logistic_fit(rows, "icu_stay_flag", BALANCED_TERMS)
+    own = weighting.weighted_survival(weighting.with_weights(rows, "icu_stay_flag", fit), "icu_stay_flag")
+    survival_365 = F.col("weighted_survival_365")
+    difference = own.agg(F.sum(F.when(F.col("icu_stay_flag") == 1, survival_365).otherwise(-survival_365))).first()[0]
+    return resampling.weighted_difference(rows, "icu_stay_flag", fit).select(F.lit(difference).alias("difference"), "*")
+
+
 def _matched(spark: SparkSession, folder: str, steps: int) -> tuple[DataFrame, DataFrame]:
     """Comparable patients with their score, the log-odds of intensive care, and ``weight`` 1 if matched,
     else 0; and the pairs."""

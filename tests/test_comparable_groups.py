@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators import bootstrap, cox, leakage, matching, readmission, weighting
+from cohortspark.operators import bootstrap, cox, leakage, matching, readmission, resampling, weighting
 from cohortspark.operators.cox import ConvergenceError, SingularDesignError
 from cohortspark.plans import jobs
 
@@ -103,6 +103,40 @@ def test_intervals_do_not_depend_on_partitions(patients):
     assert mean == pytest.approx(1, abs=0.02) and variance == pytest.approx(1, abs=0.03)
 
 
+def test_interval_of_a_weighted_difference(spark, patients):
+    """Every resample fitted and weighted on its own by plain numpy, with the same draws."""
+    fit = weighting.logistic_fit(patients, "icu", TERMS)
+    found = resampling.weighted_difference(patients, "icu", fit, resamples=40).first()
+    drawn = patients.withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(40)))).withColumn("n", bootstrap.poisson_count(F.col("patient_id"), F.col("r"))).toPandas()
+    differences = []
+    for _, data in drawn.groupby("r"):
+        x, y, n, slopes = np.column_stack([np.ones(300), data["age"] / 50, data["sex"]]), data["icu"].to_numpy(), data["n"].to_numpy(), np.zeros(3)
+        for _ in range(30):
+            chance = 1 / (1 + np.exp(-x @ slopes))
+            slopes += np.linalg.solve((x * (n * chance * (1 - chance))[:, None]).T @ x, x.T @ (n * (y - chance)))
+        data["weight"] = n / np.where(y == 1, chance, 1 - chance)
+        ends = []
+        for icu in (1, 0):
+            group = data[data["icu"] == icu]
+            left = [1 - group[(group["time"] == t) & (group["event"] == 1)]["weight"].sum() / group[group["time"] >= t]["weight"].sum() for t in set(group["time"][group["n"] > 0])]
+            ends.append(np.prod(left))
+        differences.append(ends[0] - ends[1])
+    assert found["resamples"] == 40
+    expected = [np.std(differences, ddof=1), *np.percentile(differences, [2.5, 97.5])]
+    assert list(found)[:3] == pytest.approx(expected, rel=1e-6)
+
+
+def test_resamples_without_a_model_are_left_out(spark):
+    """One of four patients is in intensive care: resamples without them, or without all of the others who
+    share their trait, have no model."""
+    rows = [("a", 1, 1, 10, 1), ("b", 0, 1, 20, 0), ("c", 0, 0, 30, 1), ("d", 1, 0, 30, 0), ("e", 0, 1, 365, 0)]
+    few = spark.createDataFrame(rows, "patient_id STRING, icu INT, sex INT, time INT, event INT")
+    found = resampling.weighted_difference(few, "icu", weighting.logistic_fit(few, "icu", ["sex"]), resamples=60).first()
+    counts = few.withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(60)))).withColumn("n", bootstrap.poisson_count(F.col("patient_id"), F.col("r"))).where("n > 0")
+    cells = counts.groupBy("r").agg(F.count_distinct("icu", "sex").alias("cells")).where("cells = 4")
+    assert 0 < found["resamples"] == cells.count() < 60
+
+
 def test_cut_intervals_give_the_fit_of_whole_ones(patients):
     """Nothing changes at the cut, so neither does the fit; a covariate that changes does count."""
     whole = cox.cox_fit(patients, TERMS)
