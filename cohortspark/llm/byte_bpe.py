@@ -174,6 +174,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
         """Words, the first of each text, their place among the shared ones, and whether they have none."""
         pieces, first = split_pieces(texts)
         known = pc.index_in(pieces, value_set=frequent.value.column("word").combine_chunks())
+        pa.default_memory_pool().release_unused()  # the lookup table that was built for this block
         return pieces, first, known.fill_null(0).to_numpy(zero_copy_only=False), known.is_null().to_numpy(zero_copy_only=False)
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +205,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                 codes[codes < 0] = len(shared) + np.arange(len(others))
                 ids = _joined(pa.concat_arrays([shared, others]), codes, np.concatenate(([0], np.cumsum(sizes))))
                 yield pa.RecordBatch.from_arrays([*block.columns[: len(rest)], ids], names=[*[f.name for f in rest], "ids"])
+                pa.default_memory_pool().release_unused()
 
     keyed = [F.xxhash64(text).alias("key"), F.hash(text).alias("check")]
     rare = docs.select(text.alias("text"), *keyed).mapInArrow(list_rare, "key bigint, check int, place binary, word string")
