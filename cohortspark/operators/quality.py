@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The keys checked by default: (table, key columns).
 CHECKED_KEYS = [
@@ -16,19 +17,37 @@ CHECKED_KEYS = [
 ]
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A column as text that differs whenever the values do; null stays null."""
+    value, kind = F.col(f"`{column}`"), df.schema[column].dataType
+    if isinstance(kind, (T.ArrayType, T.StructType, T.MapType)):
+        micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        return F.to_json(value, {"ignoreNullFields": "false", "timestampFormat": f"{micros}XXX", "timestampNTZFormat": micros})
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        value = F.when(value == 0, F.lit(0).cast(kind)).otherwise(value)  # 0.0 and -0.0 are equal
+    if isinstance(kind, T.TimestampType):
+        value = F.unix_micros(value)  # an hour that the clock repeats has the same text twice
+    return F.hex(value) if isinstance(kind, T.BinaryType) else value.cast("string")
+
+
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 digest of a whole row, so that rows are told apart without keeping their texts in memory."""
+    texts = [_as_text(df, c) for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]), 256))
+
+
 def key_counts(df: DataFrame, table_name: str, keys) -> DataFrame:
     """Rows, distinct fully non-null keys, rows with a null key part, and distinct whole rows."""
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     return df.agg(
         F.lit(table_name).alias("table_name"),
         F.lit(",".join(keys)).alias("key_columns"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct(*[F.col(k) for k in keys]).cast("bigint").alias("distinct_keys"),
         F.count_if(any_null).cast("bigint").alias("null_keys"),
-        F.count_distinct(whole_row).cast("bigint").alias("distinct_rows"),
+        F.count_distinct(_row_digest(df)).cast("bigint").alias("distinct_rows"),
     )
 
 

@@ -67,3 +67,10 @@ def assert_same_rows(spark_df, folder: str, sql: str) -> None:
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n  spark     {g}\n  reference {w}"
+
+
+def shuffle_bytes(spark) -> int:
+    """Bytes of shuffle files that a local session has on disk."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return sum(file.length() for file in files if file.getName().startswith("shuffle_"))
