@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from cohortspark.llm.tables import saved
 from cohortspark.operators.quality import key_counts
 
 from .compare import shuffle_bytes
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    before = shuffle_bytes(spark)
+    table = saved(spark.range(200_000).groupBy(F.xxhash64("id").alias("key")).count())
+    assert table.count() == 200_000
+    assert shuffle_bytes(spark) - before < 100_000
+
+
 def test_distinct_rows_are_counted_without_shuffling_texts(spark):
     pick = random.Random(3)
     rows = [(i, pick.randbytes(10_000).hex(), None, ["a"]) for i in range(200)]
