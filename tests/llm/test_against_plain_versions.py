@@ -18,6 +18,7 @@ from cohortspark.llm.chat import format_conversations, learned_text, read_turns
 from cohortspark.llm.decontamination import find_overlaps
 from cohortspark.llm.host_rules import apply_host_rules, measure_texts
 from cohortspark.llm.html_text import main_text
+from cohortspark.llm.line_dedup import repeated_lines
 from cohortspark.llm.mixing import mix_sources
 from cohortspark.llm.ngram_join import near_duplicates
 from cohortspark.llm.substring_dedup import remove_repeats
@@ -79,6 +80,37 @@ def test_passages_that_occurred_before(docs):
     assert {row["doc_id"]: (row["n_removed"], row["text"]) for row in remove_repeats(docs, span_words=12).collect()} == expected
 
 
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def _spread_typos() -> list[tuple[int, str]]:
+    """Random lines, and copies with as many typos as allowed or one more, as far apart as they can be: made up for the test."""
+    rng, lines = random.Random(3), []
+    for length in (45, 59, 60, 80, 119, 121, 199, 205, 280, 301):
+        line = "".join(rng.choice("abcdefghij klmnopé") for _ in range(length))
+        for more in (0, 1):
+            typos, copy = length // 20 + more, list(line)
+            for i in range(1, typos + 1):
+                at = i * length // (typos + 1)
+                copy[at] = rng.choice(("#", "", copy[at] + "#"))
+            lines.append("".join(copy))
+        lines.insert(0, line)
+    return list(enumerate(lines))
+
+
+def test_lines_with_typos_all_over(spark):
+    lines = _spread_typos()
+    near = {j for j, b in lines for i, a in lines[:j] if abs(len(a) - len(b)) <= 20 and _edits(a, b) <= max(len(a), len(b)) // 20}
+    assert len(near) >= 10
+    assert {row["doc_id"] for row in repeated_lines(spark.createDataFrame(lines, "doc_id INT, text STRING")).collect()} == near
+
+
 def test_words_shared_with_benchmark_items(spark, docs):
     items = {"a": TEXTS[30], "b": "word5 word6", "c": None, "d": " ".join(TEXTS[24].split()[:40]), "e": "", "f": TEXTS[30]}
     windows = defaultdict(set)
