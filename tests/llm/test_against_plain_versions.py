@@ -111,6 +111,13 @@ def test_lines_with_typos_all_over(spark):
     assert {row["doc_id"] for row in repeated_lines(spark.createDataFrame(lines, "doc_id INT, text STRING")).collect()} == near
 
 
+def test_stage_drops_lines_with_typos_all_over(spark):
+    docs = spark.createDataFrame([(i, line, len(line)) for i, line in _spread_typos()], "doc_id INT, text STRING, n_chars BIGINT")
+    kept = {row["doc_id"] for row in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert kept == {i for i, _ in _spread_typos()} - {row["doc_id"] for row in repeated_lines(docs).collect()}
+    assert len(kept) <= 20
+
+
 def test_words_shared_with_benchmark_items(spark, docs):
     items = {"a": TEXTS[30], "b": "word5 word6", "c": None, "d": " ".join(TEXTS[24].split()[:40]), "e": "", "f": TEXTS[30]}
     windows = defaultdict(set)
