@@ -15,7 +15,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cohortspark.llm.byte_bpe import decode_ids, encode_texts, read_ranks, split_pieces
+from cohortspark.llm import byte_bpe
+from cohortspark.llm.byte_bpe import decode_ids, encode_texts, find_pieces, read_ranks, split_pieces
 from cohortspark.llm.lexical_search import rank_documents
 from cohortspark.llm.periodic_runs import collapse_runs, runs_of
 
@@ -60,6 +61,20 @@ def test_words_split_as_the_pattern_says(encoding, ranks):
         assert sum(ids[begin:end], []) == encoding.encode_ordinary(text), text
 
 
+def test_shared_words_are_looked_up_for_many_blocks_at_once(monkeypatch):
+    lookups, index_in = [], byte_bpe.pc.index_in
+    monkeypatch.setattr(byte_bpe.pc, "index_in", lambda *a, **b: lookups.append(1) or index_in(*a, **b))
+    texts = ["", "one two" * 100_000, None, "two", "two one " * 200_000, ""]
+    words = pa.array([" two", "one", "two"])
+    blocks = list(find_pieces(pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"]), words))
+    assert len(blocks) > 1 and len(lookups) == 1
+    assert sum(block.num_rows for block, *_ in blocks) == len(texts)
+    for block, pieces, first, places in blocks:
+        assert len(first) == block.num_rows + 1 and len(pieces) == len(places)
+        known = {word: place for place, word in enumerate(words.to_pylist())}
+        assert [known.get(piece, -1) for piece in pieces.to_pylist()] == places.tolist()
+
+
 @pytest.mark.parametrize("shared", [0, 7, 1 << 19])
 def test_tokens_are_those_of_the_library_and_decode_to_the_text(spark, encoding, ranks, shared):
     """Whether all words are sent to every task, some, or none."""
